@@ -120,21 +120,31 @@ def repair_messages_text(text) -> str | None:
         return None
 
 
+# The UDFs are declared non-deterministic only to keep the optimizer from
+# inlining their results into every later expression that reads them: the
+# JSON rules below reference a parsed cell many times, and inlining would
+# copy the whole upstream expression into each reference.
+
 @pandas_udf("string")
-def _repair_udf(texts: pd.Series) -> pd.Series:
+def _repair(texts: pd.Series) -> pd.Series:
     return texts.map(repair_text, na_action="ignore")
 
 
 @pandas_udf("string")
-def _strict_udf(texts: pd.Series) -> pd.Series:
+def _strict(texts: pd.Series) -> pd.Series:
     return texts.map(strict_text, na_action="ignore")
 
 
 @pandas_udf("string")
-def _messages_udf(texts: pd.Series) -> pd.Series:
+def _messages(texts: pd.Series) -> pd.Series:
     return texts.map(repair_messages_text, na_action="ignore")
 
 
+_repair_udf = _repair.asNondeterministic()
+_strict_udf = _strict.asNondeterministic()
+_messages_udf = _messages.asNondeterministic()
+
+
 def repair_json_value(col: Column) -> Column:
     """Lenient parse of a text column; canonical JSON, 'null' for a JSON null.
 

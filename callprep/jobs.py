@@ -135,13 +135,13 @@ def query_from_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def query_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _read(spark, tables_dir, CHAT_RECORDS)
-    return raw.select("record_id", X.query_from_messages(X.message_view(raw)).alias("query"))
+    raw = X.with_message_view(_read(spark, tables_dir, CHAT_RECORDS), "view")
+    return raw.select("record_id", X.query_from_messages(F.col("view")).alias("query"))
 
 
 def tools_from_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _read(spark, tables_dir, FC_RECORDS)
-    return raw.select("record_id", X.tools_from_aliases(raw).alias("tools"))
+    return X.with_tools_from_aliases(raw, "tools_out").select("record_id", F.col("tools_out").alias("tools"))
 
 
 def tools_from_map(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,31 +153,32 @@ def tools_from_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tools_from_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _read(spark, tables_dir, FC_RECORDS)
-    shaped = F.lit(False)
-    for alias in ("tools", "tool_defs"):
-        shaped = shaped | F.coalesce(F.substring(repair_json(F.col(alias)), 1, 1).isin("[", "{"), F.lit(False))
-    return raw.filter(~shaped).select("record_id", X.tools_from_name(raw).alias("tools"))
+    kinds = raw.withColumns({f"_{a}": F.substring(repair_json(F.col(a)), 1, 1) for a in ("tools", "tool_defs")})
+    shaped = F.coalesce(F.col("_tools").isin("[", "{"), F.lit(False)) | F.coalesce(
+        F.col("_tool_defs").isin("[", "{"), F.lit(False))
+    return kinds.filter(~shaped).select("record_id", X.tools_from_name(raw).alias("tools"))
 
 
 def normalize_call(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _read(spark, tables_dir, FC_RECORDS)
-    offered = X.offered_call(repair_json(F.col("answers")))
-    return raw.select("record_id", X.normalize_call(offered).alias("call"))
+    raw = _read(spark, tables_dir, FC_RECORDS).withColumn("_answers", repair_json(F.col("answers")))
+    offered = raw.withColumn("_offered", X.offered_call(F.col("_answers")))
+    return X.with_normalized_call(offered, "_offered", "call").select("record_id", "call")
 
 
 def gold_from_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _read(spark, tables_dir, FC_RECORDS)
-    return raw.select("record_id", X.gold_from_answers(raw).alias("gold_call"))
+    return X.with_gold_from_answers(raw, "gold_out").select("record_id", F.col("gold_out").alias("gold_call"))
 
 
 def gold_from_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _read(spark, tables_dir, FC_RECORDS)
-    return raw.select("record_id", X.gold_from_fields(raw).alias("gold_call"))
+    return X.with_gold_from_fields(raw, "gold_out").select("record_id", F.col("gold_out").alias("gold_call"))
 
 
 def gold_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _read(spark, tables_dir, CHAT_RECORDS)
-    return raw.select("record_id", X.gold_from_messages(X.message_view(raw)).alias("gold_call"))
+    raw = X.with_message_view(_read(spark, tables_dir, CHAT_RECORDS), "view")
+    return X.with_gold_from_messages(raw, "view", "gold_out").select(
+        "record_id", F.col("gold_out").alias("gold_call"))
 
 
 # ------------------------------------------------------------ normalization
@@ -256,8 +257,9 @@ def raw_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         for f in raw.schema.fields
     ])).alias("_c")
     return totals.select(F.col("_rows").alias("rows"), per_column).select(
-        "_c.column", F.col("rows").cast("long"), F.col("_c.non_null").cast("long"),
-        F.col("_c.non_blank").cast("long"),
+        F.col("_c.column").alias("column"), F.col("rows").cast("long").alias("rows"),
+        F.col("_c.non_null").cast("long").alias("non_null"),
+        F.col("_c.non_blank").cast("long").alias("non_blank"),
     )
 
 
@@ -507,6 +509,11 @@ def raw_to_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ streaming
 
+def _table_stream(tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file filter that stream one table's files."""
+    return tables_dir, f"{name}*.parquet"
+
+
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     return session.work_dir(spark, "streams", name, "output"), session.work_dir(spark, "streams", name, "checkpoint")
 
@@ -514,17 +521,20 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = _read(spark, tables_dir, CALL_RECORDS)
     _, checkpoint = _stream_dirs(spark, "label_counts")
-    return STR.running_label_counts(spark, table_path(tables_dir, CALL_RECORDS), source.schema, checkpoint)
+    folder, pattern = _table_stream(tables_dir, CALL_RECORDS)
+    return STR.running_label_counts(spark, folder, source.schema, checkpoint, file_pattern=pattern)
 
 
 def stream_normalize_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.prepare(spark)
     output, checkpoint = _stream_dirs(spark, "normalize_records")
-    return STR.append_normalized(spark, table_path(tables_dir, FC_RECORDS), IO.RAW_SCHEMA, output, checkpoint)
+    folder, pattern = _table_stream(tables_dir, FC_RECORDS)
+    return STR.append_normalized(spark, folder, IO.RAW_SCHEMA, output, checkpoint, file_pattern=pattern)
 
 
 def streaming_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = _read(spark, tables_dir, CALL_RECORDS)
     output, checkpoint = _stream_dirs(spark, "test_split")
-    return STR.assign_split_stream(spark, table_path(tables_dir, CALL_RECORDS), source.schema, output,
-                                   checkpoint, STREAM_TEST_FRACTION, SEED)
+    folder, pattern = _table_stream(tables_dir, CALL_RECORDS)
+    return STR.assign_split_stream(spark, folder, source.schema, output, checkpoint, STREAM_TEST_FRACTION,
+                                   SEED, file_pattern=pattern)

@@ -66,6 +66,19 @@ def wrap_raw(value: Column) -> Column:
     return J.build_object([("_raw", value)])
 
 
+class _Temp:
+    """Names for intermediate columns of one staged extraction, dropped at the end."""
+
+    def __init__(self, out: str):
+        self.prefix = f"__{out}_"
+        self.names: list[str] = []
+
+    def __call__(self, name: str) -> str:
+        full = self.prefix + name
+        self.names.append(full)
+        return full
+
+
 # ---------------------------------------------------------------- query
 
 def query_from_aliases(df: DataFrame) -> Column:
@@ -83,7 +96,8 @@ def tools_from_map(tools: Column) -> Column:
 
     Each entry becomes ``{"name": key, ...spec}``; a spec's own ``name`` keeps
     the first position but overrides the key, and a spec that is not an object
-    contributes only the name.  ``{}`` gives ``[]``.
+    contributes only the name.  ``{}`` gives ``[]``.  ``tools`` should be a
+    column reference: it is used more than once.
     """
     staged = F.transform(
         J.entries(tools),
@@ -117,28 +131,31 @@ def tools_from_name(df: DataFrame) -> Column:
     return F.when(name.isNotNull(), F.concat(F.lit('[{"name":'), J.quote(name), F.lit("}]")))
 
 
-def tools_from_aliases(df: DataFrame) -> Column:
-    """Tool list from the first alias column holding a JSON array or object.
+def with_tools_from_aliases(df: DataFrame, out: str = "tools") -> DataFrame:
+    """Add the tool list from the first alias column holding a JSON array or object.
 
     An array is returned unchanged even when empty; an object is reshaped by
     :func:`tools_from_map`; otherwise fall back to :func:`tools_from_name`.
     """
-    cells = [json_cell(df, n) for n in _present(df, TOOLS_ALIASES)]
-    chosen = F.coalesce(
-        *[F.when(J.kind(c).isin(J.ARRAY, J.OBJECT), c) for c in cells],
+    tmp = _Temp(out)
+    cells = {tmp(f"cell{i}"): json_cell(df, n) for i, n in enumerate(_present(df, TOOLS_ALIASES))}
+    staged = df.withColumns(cells) if cells else df
+    chosen = tmp("chosen")
+    staged = staged.withColumn(chosen, F.coalesce(
+        *[F.when(J.kind(F.col(c)).isin(J.ARRAY, J.OBJECT), F.col(c)) for c in cells],
         F.lit(None).cast("string"),
-    )
-    return (
-        F.when(J.kind(chosen) == J.ARRAY, chosen)
-        .when(J.kind(chosen) == J.OBJECT, tools_from_map(chosen))
-        .otherwise(tools_from_name(df))
-    )
+    ))
+    c = F.col(chosen)
+    staged = staged.withColumn(out, F.when(J.kind(c) == J.ARRAY, c)
+                               .when(J.kind(c) == J.OBJECT, tools_from_map(c))
+                               .otherwise(tools_from_name(df)))
+    return staged.drop(*tmp.names)
 
 
 # ---------------------------------------------------------------- calls
 
-def normalize_call(call: Column) -> Column:
-    """Map a JSON call object to ``{"name": text, "arguments": object}``.
+def with_normalized_call(df: DataFrame, call: str, out: str) -> DataFrame:
+    """Add ``out``: the JSON call object in column ``call`` as ``{"name", "arguments"}``.
 
     The name is the first truthy of ``tool_name``, ``name``, ``function_name``
     rendered as text.  Arguments are the first truthy of ``arguments``,
@@ -146,72 +163,84 @@ def normalize_call(call: Column) -> Column:
     a strict JSON object is parsed, anything else is wrapped as ``{"_raw": v}``.
     NULL when the value is not an object or has no truthy name.
     """
-    fields = J.object_map(call)
-    name = J.first_truthy([F.try_element_at(fields, F.lit(k)) for k in CALL_NAME_KEYS])
-    args = J.first_truthy([F.try_element_at(fields, F.lit(k)) for k in CALL_ARGUMENT_KEYS])
-    args_kind = J.kind(args)
-    parsed = strict_json_value(F.when(args_kind == J.STRING, J.unquote(args)))
+    tmp = _Temp(out)
+    fields, name, args, parsed = tmp("fields"), tmp("name"), tmp("args"), tmp("parsed")
+    staged = df.withColumn(fields, J.object_map(F.col(call)))
+    m = F.col(fields)
+    staged = staged.withColumns({
+        name: J.first_truthy([F.try_element_at(m, F.lit(k)) for k in CALL_NAME_KEYS]),
+        args: J.first_truthy([F.try_element_at(m, F.lit(k)) for k in CALL_ARGUMENT_KEYS]),
+    })
+    a = F.col(args)
+    staged = staged.withColumn(parsed, strict_json_value(F.when(J.kind(a) == J.STRING, J.unquote(a))))
+    p = F.col(parsed)
     arguments = (
-        F.when(args.isNull(), F.lit(EMPTY_OBJECT))
-        .when(args_kind == J.OBJECT, args)
-        .when(args_kind == J.STRING,
-              F.when(J.kind(parsed) == J.OBJECT, parsed)
-              .when(parsed.isNotNull(), wrap_raw(parsed))
-              .otherwise(wrap_raw(args)))
-        .otherwise(wrap_raw(args))
-    )
-    return F.when(
-        name.isNotNull(),
-        J.build_object([("name", J.quote(J.as_text(name))), ("arguments", arguments)]),
+        F.when(a.isNull(), F.lit(EMPTY_OBJECT))
+        .when(J.kind(a) == J.OBJECT, a)
+        .when(J.kind(a) == J.STRING,
+              F.when(J.kind(p) == J.OBJECT, p).when(p.isNotNull(), wrap_raw(p)).otherwise(wrap_raw(a)))
+        .otherwise(wrap_raw(a))
     )
+    staged = staged.withColumn(out, F.when(
+        F.col(name).isNotNull(),
+        J.build_object([("name", J.quote(J.as_text(F.col(name)))), ("arguments", arguments)]),
+    ))
+    return staged.drop(*tmp.names)
 
 
 def offered_call(answer: Column) -> Column:
-    """The call an answer cell offers: first element of a non-empty array, or the object."""
+    """The call an answer cell offers: first element of a non-empty array, or the object.
+
+    ``answer`` should be a column reference.
+    """
     k = J.kind(answer)
     return F.when(k == J.ARRAY, J.first_item(answer)).when(k == J.OBJECT, answer)
 
 
-def gold_from_answers(df: DataFrame) -> Column:
-    """Gold call from the first answer column whose offered call normalizes.
+def with_gold_from_answers(df: DataFrame, out: str = "gold_call") -> DataFrame:
+    """Add the gold call from the first answer column whose offered call normalizes.
 
     Only the first call of a list is examined; an unusable one moves on to
     the next column, not to the next call.  ``{"function": ...}`` wrappers are
     not unwrapped.
     """
-    calls = [normalize_call(offered_call(json_cell(df, n))) for n in _present(df, ANSWER_ALIASES)]
-    return F.coalesce(*calls, F.lit(None).cast("string"))
+    tmp = _Temp(out)
+    staged, calls = df, []
+    for i, n in enumerate(_present(df, ANSWER_ALIASES)):
+        cell, offered, call = tmp(f"cell{i}"), tmp(f"offered{i}"), tmp(f"call{i}")
+        staged = staged.withColumn(cell, json_cell(df, n))
+        staged = staged.withColumn(offered, offered_call(F.col(cell)))
+        staged = with_normalized_call(staged, offered, call)
+        calls.append(F.col(call))
+    staged = staged.withColumn(out, F.coalesce(*calls, F.lit(None).cast("string")))
+    return staged.drop(*tmp.names)
 
 
-def flat_arguments(text: Column) -> Column:
-    """Arguments from flat or message fields given as text.
-
-    Parsed leniently; an object is used, falsy or unparsable values give
-    ``{}``; the caller decides what a truthy non-object becomes.
-    """
-    return repair_json_value(text)
-
-
-def gold_from_fields(df: DataFrame, only_if: Column | None = None) -> Column:
-    """Gold call from flat tool-name and argument columns.
+def with_gold_from_fields(df: DataFrame, out: str = "gold_call", only_if: Column | None = None) -> DataFrame:
+    """Add the gold call built from flat tool-name and argument columns.
 
     Name: first truthy of ``tool_name``, ``function_name``, ``name``, kept as
     is.  Arguments: first truthy of ``arguments``, ``args``, ``parameters``,
     parsed leniently; falsy or unparsable gives ``{}``, a truthy non-object
-    gives ``{"_raw": value}``.  ``only_if`` limits the parsing to rows that
-    still need this tier.
+    gives ``{"_raw": value}``.  ``only_if`` limits the work to rows that still
+    need this fallback.
     """
-    name = first_truthy_text([F.col(n) for n in _present(df, FLAT_NAME_COLUMNS, strings_only=True)])
-    if only_if is not None:
-        name = F.when(only_if, name)
+    tmp = _Temp(out)
+    name, parsed = tmp("name"), tmp("parsed")
+    candidate = first_truthy_text([F.col(n) for n in _present(df, FLAT_NAME_COLUMNS, strings_only=True)])
     arg_text = first_truthy_text([F.col(n) for n in _present(df, FLAT_ARGUMENT_COLUMNS, strings_only=True)])
-    parsed = flat_arguments(F.when(name.isNotNull(), arg_text))
+    staged = df.withColumn(name, candidate if only_if is None else F.when(only_if, candidate))
+    staged = staged.withColumn(parsed, repair_json_value(F.when(F.col(name).isNotNull(), arg_text)))
+    p = F.col(parsed)
     arguments = (
-        F.when(J.kind(parsed) == J.OBJECT, parsed)
-        .when(J.is_truthy(parsed), wrap_raw(parsed))
+        F.when(J.kind(p) == J.OBJECT, p)
+        .when(J.is_truthy(p), wrap_raw(p))
         .otherwise(F.lit(EMPTY_OBJECT))
     )
-    return F.when(name.isNotNull(), J.build_object([("name", J.quote(name)), ("arguments", arguments)]))
+    staged = staged.withColumn(out, F.when(
+        F.col(name).isNotNull(), J.build_object([("name", J.quote(F.col(name))), ("arguments", arguments)])
+    ))
+    return staged.drop(*tmp.names)
 
 
 # ---------------------------------------------------------------- messages
@@ -276,18 +305,24 @@ def _json_message_view(messages_json: Column) -> Column:
     )
 
 
-def message_view(df: DataFrame, name: str = MESSAGES_COLUMN) -> Column:
-    """Per-turn ``role``, ``content`` and first-call ``name``/``args`` as exact JSON.
+def with_message_view(df: DataFrame, out: str = "view", name: str = MESSAGES_COLUMN) -> DataFrame:
+    """Add per-turn ``role``, ``content`` and first-call ``name``/``args`` as exact JSON.
 
     Typed transcripts are read directly; text transcripts are repaired first
     (text ``tool_calls`` parsed too).
     """
     dtype = df.schema[name].dataType
     if isinstance(dtype, T.StringType):
-        return _json_message_view(repair_messages(F.col(name)))
+        tmp = _Temp(out)
+        repaired = tmp("json")
+        staged = df.withColumn(repaired, repair_messages(F.col(name)))
+        return staged.withColumn(out, _json_message_view(F.col(repaired))).drop(*tmp.names)
     if _is_standard_typed(dtype):
-        return _typed_message_view(F.col(name))
-    return _json_message_view(F.to_json(F.col(name)))
+        return df.withColumn(out, _typed_message_view(F.col(name)))
+    tmp = _Temp(out)
+    as_json = tmp("json")
+    staged = df.withColumn(as_json, F.to_json(F.col(name)))
+    return staged.withColumn(out, _json_message_view(F.col(as_json))).drop(*tmp.names)
 
 
 def _is_standard_typed(dtype: T.DataType) -> bool:
@@ -313,21 +348,29 @@ def query_from_messages(view: Column) -> Column:
     return non_blank(J.unquote(first["content"]))
 
 
-def gold_from_messages(view: Column) -> Column:
-    """Gold call of the last assistant turn whose first tool call has a truthy name.
+def with_gold_from_messages(df: DataFrame, view: str, out: str = "gold_call",
+                            only_if: Column | None = None) -> DataFrame:
+    """Add the gold call of the last assistant turn whose first tool call has a truthy name.
 
-    The name is kept as its JSON value (not cast).  Text arguments are parsed
-    leniently, falsy or unparsable ones give ``{}``; a truthy non-object is
-    kept as it is.
+    ``view`` names a :func:`message_view` column.  The name is kept as its JSON
+    value (not cast).  Text arguments are parsed leniently, falsy or
+    unparsable ones give ``{}``; a truthy non-object is kept as it is.
     """
-    last = F.try_element_at(
-        F.filter(view, lambda v: (v["role"] == '"assistant"') & J.is_truthy(v["name"])), F.lit(-1)
+    tmp = _Temp(out)
+    last, parsed = tmp("last"), tmp("parsed")
+    chosen = F.try_element_at(
+        F.filter(F.col(view), lambda v: (v["role"] == '"assistant"') & J.is_truthy(v["name"])), F.lit(-1)
     )
-    args = last["args"]
-    parsed = repair_json_value(F.when(J.kind(args) == J.STRING, J.unquote(args)))
+    staged = df.withColumn(last, chosen if only_if is None else F.when(only_if, chosen))
+    args = F.col(last)["args"]
+    staged = staged.withColumn(parsed, repair_json_value(F.when(J.kind(args) == J.STRING, J.unquote(args))))
+    p = F.col(parsed)
     arguments = (
-        F.when(J.kind(args) == J.STRING, F.when(J.is_truthy(parsed), parsed).otherwise(F.lit(EMPTY_OBJECT)))
+        F.when(J.kind(args) == J.STRING, F.when(J.is_truthy(p), p).otherwise(F.lit(EMPTY_OBJECT)))
         .when(J.is_truthy(args), args)
         .otherwise(F.lit(EMPTY_OBJECT))
     )
-    return F.when(last.isNotNull(), J.build_object([("name", last["name"]), ("arguments", arguments)]))
+    staged = staged.withColumn(out, F.when(
+        F.col(last).isNotNull(), J.build_object([("name", F.col(last)["name"]), ("arguments", arguments)])
+    ))
+    return staged.drop(*tmp.names)

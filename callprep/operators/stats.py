@@ -55,12 +55,6 @@ def coverage(counts: DataFrame, group: str, label: str = "label") -> DataFrame:
     )
 
 
-def percent_text(ratio: Column) -> Column:
-    """``ratio`` as a percentage with 2 decimals, rounded half-even like Python's ``:.2%``."""
-    exact = (ratio * F.lit(100.0)).cast("decimal(38,18)")
-    return F.format_string("%.2f%%", F.bround(exact, 2))
-
-
 def fixed6_text(x: Column) -> Column:
-    """A share already rounded to 6 places, printed with 6 decimals."""
-    return F.format_string("%.6f", F.bround(x.cast("decimal(38,18)"), 6))
+    """A share already rounded to 6 places, printed with exactly 6 decimals."""
+    return F.bround(x.cast("decimal(38,18)"), 6).cast("decimal(24,6)").cast("string")

@@ -21,34 +21,26 @@ def normalize_all(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
     Query: alias columns, then the first user message.  Tools: alias columns,
     then the flat tool name.  Gold call: answer columns, then the last usable
-    assistant call, then the flat name and arguments columns.
+    assistant call, then the flat name and arguments columns.  Each fallback
+    only works on rows the earlier tiers left empty.
     """
     keep = [c for c in (keep if keep is not None else ["record_id"]) if c in raw.columns]
-    has_messages = X.MESSAGES_COLUMN in raw.columns
-    staged = raw
-    if has_messages:
-        staged = staged.withColumn("_view", X.message_view(raw))
-    staged = staged.withColumns({
-        "_q": X.query_from_aliases(raw),
-        "_t": X.tools_from_aliases(raw),
-        "_ga": X.gold_from_answers(raw),
-    })
-    if has_messages:
-        staged = staged.withColumns({
-            "_q": F.coalesce(F.col("_q"), X.query_from_messages(F.col("_view"))),
-            "_ga": F.coalesce(
-                F.col("_ga"),
-                F.when(F.col("_ga").isNull(), X.gold_from_messages(F.col("_view"))),
-            ),
-        })
-    staged = staged.withColumn(
-        "_g", F.coalesce(F.col("_ga"), X.gold_from_fields(raw, only_if=F.col("_ga").isNull()))
-    )
+    staged = raw.withColumn("__query", X.query_from_aliases(raw))
+    staged = X.with_tools_from_aliases(staged, "__tools")
+    staged = X.with_gold_from_answers(staged, "__gold")
+    if X.MESSAGES_COLUMN in raw.columns:
+        staged = X.with_message_view(staged, "__view")
+        staged = staged.withColumn(
+            "__query", F.coalesce(F.col("__query"), X.query_from_messages(F.col("__view")))
+        )
+        staged = X.with_gold_from_messages(staged, "__view", "__gold_m", only_if=F.col("__gold").isNull())
+        staged = staged.withColumn("__gold", F.coalesce(F.col("__gold"), F.col("__gold_m")))
+    staged = X.with_gold_from_fields(staged, "__gold_f", only_if=F.col("__gold").isNull())
     return staged.select(
         *keep,
-        F.col("_q").alias("query"),
-        F.col("_t").alias("tools"),
-        F.col("_g").alias("gold_call"),
+        F.col("__query").alias("query"),
+        F.col("__tools").alias("tools"),
+        F.coalesce(F.col("__gold"), F.col("__gold_f")).alias("gold_call"),
     )
 
 

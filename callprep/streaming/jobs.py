@@ -19,9 +19,12 @@ from ..plans.normalize import NORMALIZED, normalize_records
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files under ``path`` (a folder or glob) as a stream."""
+                max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
+    """Parquet files arriving in folder ``path`` (optionally only names matching
+    ``file_pattern``) as a stream."""
     reader = spark.readStream.schema(schema)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -39,7 +42,7 @@ def _run(writer) -> None:
 
 def running_label_counts(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str,
                          name: str = "label_counts", tool_key: str = "tool_name",
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
     """Per-label record counts kept as streaming state.
 
     The counts live in the checkpoint's state store, so a restarted stream
@@ -47,7 +50,7 @@ def running_label_counts(spark: SparkSession, source: str, schema: T.StructType,
     complete result (one row per label) is published to the in-memory table
     ``name``.
     """
-    stream = read_stream(spark, source, schema, max_files_per_trigger)
+    stream = read_stream(spark, source, schema, max_files_per_trigger, file_pattern)
     counts = with_label(stream, tool_key=tool_key).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     _run(
         counts.writeStream.outputMode("complete").format("memory").queryName(name)
@@ -58,7 +61,7 @@ def running_label_counts(spark: SparkSession, source: str, schema: T.StructType,
 
 def append_normalized(spark: SparkSession, source: str, schema: T.StructType, output: str,
                       checkpoint: str, keep: list[str] | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
     """Normalize arriving raw records and append them to ``output``.
 
     The file sink commits each batch once, so a restart neither loses nor
@@ -66,7 +69,7 @@ def append_normalized(spark: SparkSession, source: str, schema: T.StructType, ou
     normalized like any other, because nothing here waits on event time.
     """
     keep = keep if keep is not None else ["record_id"]
-    stream = read_stream(spark, source, schema, max_files_per_trigger)
+    stream = read_stream(spark, source, schema, max_files_per_trigger, file_pattern)
     _run(
         normalize_records(stream, keep).writeStream.format("parquet").outputMode("append")
         .option("path", output).option("checkpointLocation", checkpoint)
@@ -79,7 +82,7 @@ def append_normalized(spark: SparkSession, source: str, schema: T.StructType, ou
 def assign_split_stream(spark: SparkSession, source: str, schema: T.StructType, output: str,
                         checkpoint: str, test_fraction: float, seed: int = 2025,
                         id_col: str = "record_id", tool_key: str = "tool_name",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
     """Assign arriving records to ``test`` or ``train_pool`` as they arrive.
 
     Exact per-label quotas need the final counts, which a stream never has;
@@ -88,7 +91,7 @@ def assign_split_stream(spark: SparkSession, source: str, schema: T.StructType,
     test set is stratified in expectation, and a record's split depends only
     on the seed and its id, never on arrival order or batching.
     """
-    stream = with_label(read_stream(spark, source, schema, max_files_per_trigger), tool_key=tool_key)
+    stream = with_label(read_stream(spark, source, schema, max_files_per_trigger, file_pattern), tool_key=tool_key)
     u = uniform_of(order_hash(seed, SPLIT_STAGE, id_col))
     assigned = stream.select(
         id_col, "label",
