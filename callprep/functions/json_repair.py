@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from .text import py_strip
 
@@ -125,17 +126,17 @@ def repair_messages_text(text) -> str | None:
 # JSON rules below reference a parsed cell many times, and inlining would
 # copy the whole upstream expression into each reference.
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _repair(texts: pd.Series) -> pd.Series:
     return texts.map(repair_text, na_action="ignore")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _strict(texts: pd.Series) -> pd.Series:
     return texts.map(strict_text, na_action="ignore")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _messages(texts: pd.Series) -> pd.Series:
     return texts.map(repair_messages_text, na_action="ignore")
 
