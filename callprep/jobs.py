@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from . import session
 from .functions.json_repair import repair_json, repair_messages
-from .functions.text import py_strip
 from .operators import allocation as A
 from .operators import extract as X
 from .operators import sampling as S
@@ -243,24 +242,7 @@ def chat_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, non-null and non-blank values per raw column, in one pass."""
-    raw = _read(spark, tables_dir, FC_RECORDS)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in raw.schema.fields:
-        filled = F.col(f.name).isNotNull()
-        aggs.append(F.count_if(filled).alias(f"nn_{f.name}"))
-        blankless = filled & (py_strip(F.col(f.name)) != "") if isinstance(f.dataType, T.StringType) else filled
-        aggs.append(F.count_if(blankless).alias(f"nb_{f.name}"))
-    totals = raw.agg(*aggs)
-    per_column = F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column"), F.col(f"nn_{f.name}").alias("non_null"),
-                 F.col(f"nb_{f.name}").alias("non_blank"))
-        for f in raw.schema.fields
-    ])).alias("_c")
-    return totals.select(F.col("_rows").alias("rows"), per_column).select(
-        F.col("_c.column").alias("column"), F.col("rows").cast("long").alias("rows"),
-        F.col("_c.non_null").cast("long").alias("non_null"),
-        F.col("_c.non_blank").cast("long").alias("non_blank"),
-    )
+    return St.column_profile(_read(spark, tables_dir, FC_RECORDS))
 
 
 def duplicate_id_check(spark: SparkSession, tables_dir: str) -> DataFrame:

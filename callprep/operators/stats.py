@@ -9,6 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..functions.text import py_strip
+from ..sources.readers import RAW_SCHEMA
 
 FULL = "full"
 TEST = "test"
@@ -58,3 +62,44 @@ def coverage(counts: DataFrame, group: str, label: str = "label") -> DataFrame:
 def fixed6_text(x: Column) -> Column:
     """A share already rounded to 6 places, printed with exactly 6 decimals."""
     return F.bround(x.cast("decimal(38,18)"), 6).cast("decimal(24,6)").cast("string")
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """``(column, rows, non_null, non_blank)`` for every column of ``df``.
+
+    One aggregation computes all counts; text counts as blank when nothing is
+    left after stripping Python white space, other types when null.
+    """
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for f in df.schema.fields:
+        filled = F.col(f.name).isNotNull()
+        blankless = filled & (py_strip(F.col(f.name)) != "") if isinstance(f.dataType, T.StringType) else filled
+        aggs.append(F.count_if(filled).alias(f"nn_{f.name}"))
+        aggs.append(F.count_if(blankless).alias(f"nb_{f.name}"))
+    per_column = F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("column"), F.col(f"nn_{f.name}").alias("non_null"),
+                 F.col(f"nb_{f.name}").alias("non_blank"))
+        for f in df.schema.fields
+    ])).alias("_c")
+    return df.agg(*aggs).select(F.col("_rows").alias("rows"), per_column).select(
+        F.col("_c.column").alias("column"), F.col("rows").cast("long").alias("rows"),
+        F.col("_c.non_null").cast("long").alias("non_null"),
+        F.col("_c.non_blank").cast("long").alias("non_blank"),
+    )
+
+
+# Python white space (str.isspace) as an RE2 class, for SQL engines using RE2.
+_RE2_PY_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _profile_select(name: str, text: bool) -> str:
+    blank = (f"regexp_replace({name}, '^{_RE2_PY_SPACE}+|{_RE2_PY_SPACE}+$', '', 'g') <> ''" if text
+             else f"{name} IS NOT NULL")
+    return (f"SELECT '{name}' AS \"column\", count(*) AS rows, count({name}) AS non_null, "
+            f"count(*) FILTER (WHERE {name} IS NOT NULL AND {blank}) AS non_blank FROM fc_records")
+
+
+# Fill profile of every raw column, one SELECT per column of the raw schema.
+RAW_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_select(f.name, isinstance(f.dataType, T.StringType)) for f in RAW_SCHEMA.fields
+)

@@ -14,6 +14,13 @@ from ..operators import extract as X
 
 NORMALIZED = ["query", "tools", "gold_call"]
 
+# Normalized records holding all three parts; blank or unparsable text counts as present.
+COMPLETE_CALL_RECORDS_SQL = """
+SELECT record_id, query, tools, gold_call
+FROM call_records
+WHERE query IS NOT NULL AND tools IS NOT NULL AND gold_call IS NOT NULL
+"""
+
 
 def normalize_all(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every raw row with its extracted ``query``, ``tools`` and ``gold_call``

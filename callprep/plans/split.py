@@ -14,6 +14,14 @@ from ..sources.readers import check_columns
 
 DEFAULT_TEST_SIZE = 2000
 
+# The record ids of a raw snapshot that cannot serve as row identity.
+DUPLICATE_RECORD_IDS_SQL = """
+SELECT record_id, count(*) AS n
+FROM fc_records
+GROUP BY record_id
+HAVING count(*) > 1 OR record_id IS NULL
+"""
+
 
 def duplicate_ids(df: DataFrame, id_col: str = "record_id") -> DataFrame:
     """``(id, n)`` for ids that occur more than once; a NULL id is one row too."""
