@@ -37,6 +37,7 @@ FC_RECORDS = "fc_records"
 CALL_RECORDS = "call_records"
 CHAT_RECORDS = "chat_records"
 CHAT_EXPORTS = "chat_exports"
+RAW_TABLES = (FC_RECORDS, CHAT_RECORDS, CHAT_EXPORTS)
 TEST_SIZE = SP.DEFAULT_TEST_SIZE
 SEED = S.DEFAULT_SEED
 SIZES = list(SB.DEFAULT_SIZES)
@@ -50,8 +51,10 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of the folder; raw tables are spread over every core for parsing."""
     session.prepare(spark)
-    return IO.read_records(spark, table_path(tables_dir, name))
+    df = IO.read_records(spark, table_path(tables_dir, name))
+    return IO.spread(df) if name in RAW_TABLES else df
 
 
 def _materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -184,7 +187,7 @@ def gold_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _normalize_and_write(spark: SparkSession, raw: DataFrame, name: str) -> DataFrame:
     """Normalize, count loaded and kept rows while writing, and read the table back."""
-    flags = N.normalize_all(raw)
+    flags = N.normalize_all(IO.spread(raw))
     counted = Observation(f"yield_{name}")
     complete = F.col("query").isNotNull() & F.col("tools").isNotNull() & F.col("gold_call").isNotNull()
     observed = flags.observe(counted, F.count(F.lit(1)).alias("loaded"), F.count_if(complete).alias("kept"))
@@ -452,7 +455,7 @@ def split_then_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _normalized_with_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = IO.read_records(spark, table_path(tables_dir, FC_RECORDS), schema=IO.RAW_SCHEMA)
     session.prepare(spark)
-    normalized = N.normalize_records(raw)
+    normalized = N.normalize_records(IO.spread(raw))
     numbered = assign_row_id(normalized, ["record_id"])
     return _materialize(numbered, session.work_dir(spark, "normalized", "fc_records_numbered"))
 

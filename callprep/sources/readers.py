@@ -75,6 +75,21 @@ def load_source(spark: SparkSession, primary: str, fallback: str, fmt: str = "pa
     raise FileNotFoundError(f"no raw records at {primary} or {fallback}")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows round-robin over at least ``min_partitions`` partitions
+    (default: the cluster's default parallelism) when the scan yields fewer.
+
+    Parsing raw records is CPU-bound, so a table stored as a few large row
+    groups would otherwise keep most cores idle.  Large inputs already scan
+    into many partitions and pass through untouched, so no shuffle is added
+    where it would not pay.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def check_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
     """Fail unless every required column exists (exact, case-sensitive names)."""
     missing = [c for c in required if c not in df.columns]
