@@ -19,7 +19,7 @@ from ..functions.json_repair import (
     repair_messages,
     strict_json_value,
 )
-from ..functions.text import first_non_blank, first_truthy_text, non_blank
+from ..functions.text import first_non_blank, first_truthy_text, is_truthy_text, non_blank
 
 # Column names that may carry each field, in priority order.
 QUERY_ALIASES = ["query", "prompt", "question", "input", "instruction", "user_query", "inputs", "task"]
@@ -51,8 +51,16 @@ def _present(df: DataFrame, names: list[str], *, strings_only: bool = False) ->
     return found
 
 
+PARSED_PREFIX = "__json_"
+
+
 def json_cell(df: DataFrame, name: str) -> Column:
-    """A raw cell as canonical JSON: text parsed leniently, nested values serialized."""
+    """A raw cell as canonical JSON: text parsed leniently, nested values serialized.
+
+    Uses the column added by :func:`with_parsed_cells` when there is one.
+    """
+    if PARSED_PREFIX + name in df.columns:
+        return F.col(PARSED_PREFIX + name)
     dtype = df.schema[name].dataType
     if isinstance(dtype, T.StringType):
         return repair_json(F.col(name))
@@ -61,6 +69,26 @@ def json_cell(df: DataFrame, name: str) -> Column:
     return F.lit(None).cast("string")
 
 
+def with_parsed_cells(df: DataFrame) -> DataFrame:
+    """Parse every alias text column (and a text transcript) leniently in one step.
+
+    All cells go through one batch of the Python parser per partition instead
+    of one batch per extraction rule, which keeps the number of Python round
+    trips per row at two (lenient cells, then strict argument texts).  The
+    added ``__json_<name>`` columns are picked up by the extraction rules.
+    """
+    names = _present(df, TOOLS_ALIASES + ANSWER_ALIASES + FLAT_ARGUMENT_COLUMNS, strings_only=True)
+    cells = {PARSED_PREFIX + n: repair_json(F.col(n)) for n in names}
+    if MESSAGES_COLUMN in df.columns and isinstance(df.schema[MESSAGES_COLUMN].dataType, T.StringType):
+        cells[PARSED_PREFIX + MESSAGES_COLUMN] = repair_messages(F.col(MESSAGES_COLUMN))
+    return df.withColumns(cells) if cells else df
+
+
+def parsed_columns(df: DataFrame) -> list[str]:
+    """The columns added by :func:`with_parsed_cells`."""
+    return [c for c in df.columns if c.startswith(PARSED_PREFIX)]
+
+
 def wrap_raw(value: Column) -> Column:
     """``{"_raw": value}`` for arguments that are not an object."""
     return J.build_object([("_raw", value)])
@@ -163,29 +191,43 @@ def with_normalized_call(df: DataFrame, call: str, out: str) -> DataFrame:
     a strict JSON object is parsed, anything else is wrapped as ``{"_raw": v}``.
     NULL when the value is not an object or has no truthy name.
     """
-    tmp = _Temp(out)
-    fields, name, args, parsed = tmp("fields"), tmp("name"), tmp("args"), tmp("parsed")
-    staged = df.withColumn(fields, J.object_map(F.col(call)))
-    m = F.col(fields)
+    return with_normalized_calls(df, [(call, out)])
+
+
+def with_normalized_calls(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """:func:`with_normalized_call` for several ``(call, out)`` columns at once.
+
+    Each stage is one projection over all calls, so the strict parses of
+    argument texts share a single Python batch.
+    """
+    tmp = _Temp("calls")
+    names = [(tmp(f"fields{i}"), tmp(f"name{i}"), tmp(f"args{i}"), tmp(f"parsed{i}")) for i in range(len(pairs))]
+    staged = df.withColumns({f: J.object_map(F.col(call)) for (call, _), (f, _, _, _) in zip(pairs, names)})
+    stage2 = {}
+    for f, name, args, _ in names:
+        m = F.col(f)
+        stage2[name] = J.first_truthy([F.try_element_at(m, F.lit(k)) for k in CALL_NAME_KEYS])
+        stage2[args] = J.first_truthy([F.try_element_at(m, F.lit(k)) for k in CALL_ARGUMENT_KEYS])
+    staged = staged.withColumns(stage2)
     staged = staged.withColumns({
-        name: J.first_truthy([F.try_element_at(m, F.lit(k)) for k in CALL_NAME_KEYS]),
-        args: J.first_truthy([F.try_element_at(m, F.lit(k)) for k in CALL_ARGUMENT_KEYS]),
+        parsed: strict_json_value(F.when(J.kind(F.col(args)) == J.STRING, J.unquote(F.col(args))))
+        for _, _, args, parsed in names
     })
-    a = F.col(args)
-    staged = staged.withColumn(parsed, strict_json_value(F.when(J.kind(a) == J.STRING, J.unquote(a))))
-    p = F.col(parsed)
-    arguments = (
-        F.when(a.isNull(), F.lit(EMPTY_OBJECT))
-        .when(J.kind(a) == J.OBJECT, a)
-        .when(J.kind(a) == J.STRING,
-              F.when(J.kind(p) == J.OBJECT, p).when(p.isNotNull(), wrap_raw(p)).otherwise(wrap_raw(a)))
-        .otherwise(wrap_raw(a))
-    )
-    staged = staged.withColumn(out, F.when(
-        F.col(name).isNotNull(),
-        J.build_object([("name", J.quote(J.as_text(F.col(name)))), ("arguments", arguments)]),
-    ))
-    return staged.drop(*tmp.names)
+    outputs = {}
+    for (_, out), (_, name, args, parsed) in zip(pairs, names):
+        a, p = F.col(args), F.col(parsed)
+        arguments = (
+            F.when(a.isNull(), F.lit(EMPTY_OBJECT))
+            .when(J.kind(a) == J.OBJECT, a)
+            .when(J.kind(a) == J.STRING,
+                  F.when(J.kind(p) == J.OBJECT, p).when(p.isNotNull(), wrap_raw(p)).otherwise(wrap_raw(a)))
+            .otherwise(wrap_raw(a))
+        )
+        outputs[out] = F.when(
+            F.col(name).isNotNull(),
+            J.build_object([("name", J.quote(J.as_text(F.col(name)))), ("arguments", arguments)]),
+        )
+    return staged.withColumns(outputs).drop(*tmp.names)
 
 
 def offered_call(answer: Column) -> Column:
@@ -205,14 +247,15 @@ def with_gold_from_answers(df: DataFrame, out: str = "gold_call") -> DataFrame:
     not unwrapped.
     """
     tmp = _Temp(out)
-    staged, calls = df, []
-    for i, n in enumerate(_present(df, ANSWER_ALIASES)):
-        cell, offered, call = tmp(f"cell{i}"), tmp(f"offered{i}"), tmp(f"call{i}")
-        staged = staged.withColumn(cell, json_cell(df, n))
-        staged = staged.withColumn(offered, offered_call(F.col(cell)))
-        staged = with_normalized_call(staged, offered, call)
-        calls.append(F.col(call))
-    staged = staged.withColumn(out, F.coalesce(*calls, F.lit(None).cast("string")))
+    present = _present(df, ANSWER_ALIASES)
+    cells = {tmp(f"cell{i}"): json_cell(df, n) for i, n in enumerate(present)}
+    staged = df.withColumns(cells) if cells else df
+    offered = {tmp(f"offered{i}"): offered_call(F.col(c)) for i, c in enumerate(cells)}
+    staged = staged.withColumns(offered) if offered else staged
+    pairs = [(o, tmp(f"call{i}")) for i, o in enumerate(offered)]
+    if pairs:
+        staged = with_normalized_calls(staged, pairs)
+    staged = staged.withColumn(out, F.coalesce(*[F.col(c) for _, c in pairs], F.lit(None).cast("string")))
     return staged.drop(*tmp.names)
 
 
@@ -230,7 +273,15 @@ def with_gold_from_fields(df: DataFrame, out: str = "gold_call", only_if: Column
     candidate = first_truthy_text([F.col(n) for n in _present(df, FLAT_NAME_COLUMNS, strings_only=True)])
     arg_text = first_truthy_text([F.col(n) for n in _present(df, FLAT_ARGUMENT_COLUMNS, strings_only=True)])
     staged = df.withColumn(name, candidate if only_if is None else F.when(only_if, candidate))
-    staged = staged.withColumn(parsed, repair_json_value(F.when(F.col(name).isNotNull(), arg_text)))
+    arg_columns = _present(df, FLAT_ARGUMENT_COLUMNS, strings_only=True)
+    if all(PARSED_PREFIX + n in df.columns for n in arg_columns):
+        # the first truthy text, as parsed up front (NULL and JSON null both give {})
+        chosen = F.lit(None).cast("string")
+        for n in reversed(arg_columns):
+            chosen = F.when(is_truthy_text(F.col(n)), F.col(PARSED_PREFIX + n)).otherwise(chosen)
+        staged = staged.withColumn(parsed, F.when(F.col(name).isNotNull(), chosen))
+    else:
+        staged = staged.withColumn(parsed, repair_json_value(F.when(F.col(name).isNotNull(), arg_text)))
     p = F.col(parsed)
     arguments = (
         F.when(J.kind(p) == J.OBJECT, p)
@@ -312,6 +363,8 @@ def with_message_view(df: DataFrame, out: str = "view", name: str = MESSAGES_COL
     (text ``tool_calls`` parsed too).
     """
     dtype = df.schema[name].dataType
+    if PARSED_PREFIX + name in df.columns:
+        return df.withColumn(out, _json_message_view(F.col(PARSED_PREFIX + name)))
     if isinstance(dtype, T.StringType):
         tmp = _Temp(out)
         repaired = tmp("json")

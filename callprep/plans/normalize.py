@@ -32,11 +32,13 @@ def normalize_all(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     only works on rows the earlier tiers left empty.
     """
     keep = [c for c in (keep if keep is not None else ["record_id"]) if c in raw.columns]
-    staged = raw.withColumn("__query", X.query_from_aliases(raw))
+    staged = X.with_parsed_cells(raw)
+    staged = staged.withColumn("__query", X.query_from_aliases(raw))
     staged = X.with_tools_from_aliases(staged, "__tools")
     staged = X.with_gold_from_answers(staged, "__gold")
     if X.MESSAGES_COLUMN in raw.columns:
         staged = X.with_message_view(staged, "__view")
+        staged = staged.drop(*X.parsed_columns(staged))
         staged = staged.withColumn(
             "__query", F.coalesce(F.col("__query"), X.query_from_messages(F.col("__view")))
         )
