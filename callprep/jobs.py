@@ -455,7 +455,9 @@ def split_then_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _normalized_with_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = IO.read_records(spark, table_path(tables_dir, FC_RECORDS), schema=IO.RAW_SCHEMA)
     session.prepare(spark)
-    normalized = N.normalize_records(IO.spread(raw))
+    # written first: numbering samples and scans its input more than once
+    normalized = _materialize(N.normalize_records(IO.spread(raw)),
+                              session.work_dir(spark, "normalized", "fc_records_unnumbered"))
     numbered = assign_row_id(normalized, ["record_id"])
     return _materialize(numbered, session.work_dir(spark, "normalized", "fc_records_numbered"))
 
