@@ -35,16 +35,27 @@ def kind(c: Column) -> Column:
     )
 
 
+# Compact JSON texts are told apart by their first character alone; these
+# tests keep generated code small where a value's kind is checked many times.
+
+def is_object(c: Column) -> Column:
+    return c.startswith("{")
+
+
+def is_array(c: Column) -> Column:
+    return c.startswith("[")
+
+
+def is_string(c: Column) -> Column:
+    return c.startswith('"')
+
+
 def is_truthy(c: Column) -> Column:
     """Python truthiness of a JSON value: not null, false, 0, "", [] or {}."""
-    k = kind(c)
     return (
         F.when(c.isNull(), F.lit(False))
-        .when(k == OBJECT, c != "{}")
-        .when(k == ARRAY, c != "[]")
-        .when(k == STRING, c != '""')
-        .when(k == BOOLEAN, c == "true")
-        .when(k == NULL, F.lit(False))
+        .when(c.isin("{}", "[]", '""', "false", "null"), F.lit(False))
+        .when(c.startswith("{") | c.startswith("[") | c.startswith('"') | c.startswith("t"), F.lit(True))
         .otherwise(F.coalesce(c.try_cast("double") != 0, F.lit(True)))
     )
 
@@ -69,7 +80,7 @@ def unquote(c: Column) -> Column:
 
 def as_text(c: Column) -> Column:
     """A JSON value as text: strings unquoted, anything else as its JSON."""
-    return F.when(kind(c) == STRING, unquote(c)).otherwise(c)
+    return F.when(is_string(c), unquote(c)).otherwise(c)
 
 
 def _exact(raw: Column, typed: Column) -> Column:

@@ -131,7 +131,7 @@ def tools_from_map(tools: Column) -> Column:
         J.entries(tools),
         lambda e: F.struct(
             e["key"].alias("key"),
-            F.when(J.kind(e["value"]) == J.OBJECT, J.entries(e["value"])).alias("fields"),
+            F.when(J.is_object(e["value"]), J.entries(e["value"])).alias("fields"),
         ),
     )
 
@@ -170,12 +170,12 @@ def with_tools_from_aliases(df: DataFrame, out: str = "tools") -> DataFrame:
     staged = df.withColumns(cells) if cells else df
     chosen = tmp("chosen")
     staged = staged.withColumn(chosen, F.coalesce(
-        *[F.when(J.kind(F.col(c)).isin(J.ARRAY, J.OBJECT), F.col(c)) for c in cells],
+        *[F.when((J.is_array(F.col(c)) | J.is_object(F.col(c))), F.col(c)) for c in cells],
         F.lit(None).cast("string"),
     ))
     c = F.col(chosen)
-    staged = staged.withColumn(out, F.when(J.kind(c) == J.ARRAY, c)
-                               .when(J.kind(c) == J.OBJECT, tools_from_map(c))
+    staged = staged.withColumn(out, F.when(J.is_array(c), c)
+                               .when(J.is_object(c), tools_from_map(c))
                                .otherwise(tools_from_name(df)))
     return staged.drop(*tmp.names)
 
@@ -210,7 +210,7 @@ def with_normalized_calls(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFr
         stage2[args] = J.first_truthy([F.try_element_at(m, F.lit(k)) for k in CALL_ARGUMENT_KEYS])
     staged = staged.withColumns(stage2)
     staged = staged.withColumns({
-        parsed: strict_json_value(F.when(J.kind(F.col(args)) == J.STRING, J.unquote(F.col(args))))
+        parsed: strict_json_value(F.when(J.is_string(F.col(args)), J.unquote(F.col(args))))
         for _, _, args, parsed in names
     })
     outputs = {}
@@ -218,9 +218,9 @@ def with_normalized_calls(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFr
         a, p = F.col(args), F.col(parsed)
         arguments = (
             F.when(a.isNull(), F.lit(EMPTY_OBJECT))
-            .when(J.kind(a) == J.OBJECT, a)
-            .when(J.kind(a) == J.STRING,
-                  F.when(J.kind(p) == J.OBJECT, p).when(p.isNotNull(), wrap_raw(p)).otherwise(wrap_raw(a)))
+            .when(J.is_object(a), a)
+            .when(J.is_string(a),
+                  F.when(J.is_object(p), p).when(p.isNotNull(), wrap_raw(p)).otherwise(wrap_raw(a)))
             .otherwise(wrap_raw(a))
         )
         outputs[out] = F.when(
@@ -235,8 +235,7 @@ def offered_call(answer: Column) -> Column:
 
     ``answer`` should be a column reference.
     """
-    k = J.kind(answer)
-    return F.when(k == J.ARRAY, J.first_item(answer)).when(k == J.OBJECT, answer)
+    return F.when(J.is_array(answer), J.first_item(answer)).when(J.is_object(answer), answer)
 
 
 def with_gold_from_answers(df: DataFrame, out: str = "gold_call") -> DataFrame:
@@ -284,7 +283,7 @@ def with_gold_from_fields(df: DataFrame, out: str = "gold_call", only_if: Column
         staged = staged.withColumn(parsed, repair_json_value(F.when(F.col(name).isNotNull(), arg_text)))
     p = F.col(parsed)
     arguments = (
-        F.when(J.kind(p) == J.OBJECT, p)
+        F.when(J.is_object(p), p)
         .when(J.is_truthy(p), wrap_raw(p))
         .otherwise(F.lit(EMPTY_OBJECT))
     )
@@ -318,13 +317,13 @@ def _json_message_view(messages_json: Column) -> Column:
     Each step is its own ``transform`` so that every nested object is parsed
     once per message.
     """
-    maps = F.transform(J.items(messages_json), lambda t: F.when(J.kind(t) == J.OBJECT, J.object_map(t)))
+    maps = F.transform(J.items(messages_json), lambda t: F.when(J.is_object(t), J.object_map(t)))
     first_call = F.transform(
         maps,
         lambda mm: F.struct(
             F.try_element_at(mm, F.lit("role")).alias("role"),
             F.try_element_at(mm, F.lit("content")).alias("content"),
-            F.when(J.kind(F.try_element_at(mm, F.lit("tool_calls"))) == J.ARRAY,
+            F.when(J.is_array(F.try_element_at(mm, F.lit("tool_calls"))),
                    J.first_item(F.try_element_at(mm, F.lit("tool_calls")))).alias("call"),
         ),
     )
@@ -333,7 +332,7 @@ def _json_message_view(messages_json: Column) -> Column:
         lambda s: F.struct(
             s["role"].alias("role"),
             s["content"].alias("content"),
-            F.when(J.kind(s["call"]) == J.OBJECT,
+            F.when(J.is_object(s["call"]),
                    F.try_element_at(J.object_map(s["call"]), F.lit("function"))).alias("function"),
         ),
     )
@@ -342,7 +341,7 @@ def _json_message_view(messages_json: Column) -> Column:
         lambda s: F.struct(
             s["role"].alias("role"),
             s["content"].alias("content"),
-            F.when(J.kind(s["function"]) == J.OBJECT, J.object_map(s["function"])).alias("fm"),
+            F.when(J.is_object(s["function"]), J.object_map(s["function"])).alias("fm"),
         ),
     )
     return F.transform(
@@ -393,7 +392,7 @@ def query_from_messages(view: Column) -> Column:
     """Stripped content of the first turn whose role is exactly ``user`` and whose
     content is non-blank text; blank user turns are passed over."""
     def usable(v: Column) -> Column:
-        return (v["role"] == '"user"') & (J.kind(v["content"]) == J.STRING) & non_blank(
+        return (v["role"] == '"user"') & (J.is_string(v["content"])) & non_blank(
             J.unquote(v["content"])
         ).isNotNull()
 
@@ -416,10 +415,10 @@ def with_gold_from_messages(df: DataFrame, view: str, out: str = "gold_call",
     )
     staged = df.withColumn(last, chosen if only_if is None else F.when(only_if, chosen))
     args = F.col(last)["args"]
-    staged = staged.withColumn(parsed, repair_json_value(F.when(J.kind(args) == J.STRING, J.unquote(args))))
+    staged = staged.withColumn(parsed, repair_json_value(F.when(J.is_string(args), J.unquote(args))))
     p = F.col(parsed)
     arguments = (
-        F.when(J.kind(args) == J.STRING, F.when(J.is_truthy(p), p).otherwise(F.lit(EMPTY_OBJECT)))
+        F.when(J.is_string(args), F.when(J.is_truthy(p), p).otherwise(F.lit(EMPTY_OBJECT)))
         .when(J.is_truthy(args), args)
         .otherwise(F.lit(EMPTY_OBJECT))
     )
