@@ -22,6 +22,7 @@ from .operators import sampling as S
 from .operators import sketches as K
 from .operators import stats as St
 from .operators.labels import UNKNOWN_LABEL, with_label
+from .operators.joins import join_bounded
 from .operators.rowid import ROW_ID, assign_row_id
 from .plans import normalize as N
 from .plans import reports as R
@@ -372,20 +373,22 @@ def split_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _subsets(spark: SparkSession, tables_dir: str):
     records = _read(spark, tables_dir, CALL_RECORDS)
     IO.check_columns(records)
-    labelled = with_label(records)
-    plan, clamped, total = SB.subset_plan(labelled, SIZES)
-    return labelled, plan, clamped, total
+    keys = SP.label_keys(with_label(records))
+    plan, clamped, total = SB.subset_plan(keys, SIZES)
+    return keys, plan, clamped, total
 
 
 def training_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nested subsets of call_records as pool; one output per size and the report."""
-    labelled, plan, clamped, _ = _subsets(spark, tables_dir)
-    members = _materialize(SB.nested_members(labelled, plan, clamped, SEED),
+    keys, plan, clamped, _ = _subsets(spark, tables_dir)
+    members = _materialize(SB.nested_members(keys, plan, clamped, SEED),
                            session.work_dir(spark, "subsets", "members"))
-    rows = members.join(labelled, ["record_id", "label"]).select("size", *W.NORMALIZED_COLUMNS)
+    records = _read(spark, tables_dir, CALL_RECORDS)
+    rows = join_bounded(records, members, "record_id", "inner", members.count()).select(
+        "size", *W.NORMALIZED_COLUMNS)
     W.write_partitions(rows, session.work_dir(spark, "subsets", "outputs"), "size")
     subset_counts = St.group_label_counts(members, "size")
-    W.write_report(R.subset_report(A.label_counts(labelled), subset_counts, clamped),
+    W.write_report(R.subset_report(A.label_counts(keys), subset_counts, clamped),
                    session.work_dir(spark, "subsets", "report"))
     return members
 

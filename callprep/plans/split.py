@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import session
 from ..operators import allocation as A
 from ..operators import sampling as S
 from ..operators.joins import join_bounded
@@ -38,6 +39,17 @@ def ensure_unique_ids(df: DataFrame, id_col: str = "record_id") -> None:
         raise ValueError(f"{id_col} must be unique and non-null; offending ids: {[r[0] for r in bad]}")
 
 
+def label_keys(labelled: DataFrame, id_col: str = "record_id", label: str = "label") -> DataFrame:
+    """The narrow ``(id, label)`` table that every counting and drawing pass reads.
+
+    It is written once to the session's checkpoint folder, so gold calls are
+    parsed a single time however many passes follow, and a lost executor
+    re-reads the written copy instead of re-parsing the source.
+    """
+    session.ensure_checkpoint_dir(labelled.sparkSession)
+    return labelled.select(id_col, label).checkpoint(eager=True)
+
+
 def stratified_sample(labelled: DataFrame, k: int, seed: int = S.DEFAULT_SEED, label: str = "label",
                       id_col: str = "record_id", stage: str = S.SPLIT_STAGE) -> DataFrame:
     """``(id, label, rank)`` of exactly each label's quota of ``k`` rows.
@@ -46,10 +58,11 @@ def stratified_sample(labelled: DataFrame, k: int, seed: int = S.DEFAULT_SEED, l
     the first ``quota`` of its seeded order, so every subset of that size is
     equally likely and the draw depends only on ``seed`` and the ids.
     """
-    counts = A.label_counts(labelled, label)
+    keys = label_keys(labelled, id_col, label)
+    counts = A.label_counts(keys, label)
     quotas = A.allocate_quotas(counts, k, label)
-    limits = quotas.select(label, "n", F.col("quota").alias("limit"))
-    return S.draw_prefixes(labelled, limits, label, id_col, seed, stage, max_total=k)
+    limits = quotas.select(label, "n", F.col("quota").alias("limit")).checkpoint(eager=True)
+    return S.draw_prefixes(keys, limits, label, id_col, seed, stage, max_total=k)
 
 
 def train_test_split(records: DataFrame, test_size: int = DEFAULT_TEST_SIZE, seed: int = S.DEFAULT_SEED,
@@ -63,15 +76,16 @@ def train_test_split(records: DataFrame, test_size: int = DEFAULT_TEST_SIZE, see
     """
     check_columns(records)
     labelled = with_label(records, tool_key=tool_key, out=label)
+    keys = label_keys(labelled, id_col, label)
     if check_ids:
-        ensure_unique_ids(labelled, id_col)
-    counts = A.label_counts(labelled, label)
+        ensure_unique_ids(keys, id_col)
+    counts = A.label_counts(keys, label)
     total = A.total_rows(counts)
     if not 0 < test_size < total:
         raise ValueError(f"test size must be in (0, {total}), got {test_size}")
     quotas = A.allocate_quotas(counts, test_size, label, total=total)
-    limits = quotas.select(label, "n", F.col("quota").alias("limit"))
-    drawn = S.draw_prefixes(labelled, limits, label, id_col, seed, S.SPLIT_STAGE, max_total=test_size)
+    limits = quotas.select(label, "n", F.col("quota").alias("limit")).checkpoint(eager=True)
+    drawn = S.draw_prefixes(keys, limits, label, id_col, seed, S.SPLIT_STAGE, max_total=test_size)
     test_ids = drawn.select(id_col, F.lit(TEST).alias("split"))
     return join_bounded(labelled, test_ids, id_col, "left", test_size).withColumn(
         "split", F.coalesce(F.col("split"), F.lit(TRAIN_POOL))

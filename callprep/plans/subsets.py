@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import allocation as A
 from ..operators import sampling as S
 from ..operators.labels import with_label
+from .split import label_keys
 from ..sources.readers import check_columns
 
 DEFAULT_SIZES = (50, 200, 1000, 5000)
@@ -20,7 +21,8 @@ def subset_plan(labelled: DataFrame, sizes=DEFAULT_SIZES, label: str = "label")
     total = A.total_rows(counts)
     clamped = A.clamp_sizes(sizes, total)
     quotas = A.allocate_clamped(counts, clamped, label, total=total)
-    return A.nested_quotas(quotas, label), clamped, total
+    # one row per (size, label): small, and read by every later pass
+    return A.nested_quotas(quotas, label).checkpoint(eager=True), clamped, total
 
 
 def nested_members(labelled: DataFrame, plan: DataFrame, clamped: list[int], seed: int = S.DEFAULT_SEED,
@@ -48,9 +50,9 @@ def training_subsets(pool: DataFrame, sizes=DEFAULT_SIZES, seed: int = S.DEFAULT
     contains every smaller subset and may exceed its nominal size.
     """
     check_columns(pool)
-    labelled = with_label(pool, tool_key=tool_key, out=label)
-    plan, clamped, _ = subset_plan(labelled, sizes, label)
-    return nested_members(labelled, plan, clamped, seed, label, id_col)
+    keys = label_keys(with_label(pool, tool_key=tool_key, out=label), id_col, label)
+    plan, clamped, _ = subset_plan(keys, sizes, label)
+    return nested_members(keys, plan, clamped, seed, label, id_col)
 
 
 def overshoot(plan: DataFrame, members: DataFrame, sizes, total: int, label: str = "label") -> DataFrame:
