@@ -510,9 +510,9 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def stream_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = _read(spark, tables_dir, CALL_RECORDS)
-    _, checkpoint = _stream_dirs(spark, "label_counts")
+    output, checkpoint = _stream_dirs(spark, "label_counts")
     folder, pattern = _table_stream(tables_dir, CALL_RECORDS)
-    return STR.running_label_counts(spark, folder, source.schema, checkpoint, file_pattern=pattern)
+    return STR.running_label_counts(spark, folder, source.schema, checkpoint, output, file_pattern=pattern)
 
 
 def stream_normalize_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,22 +41,26 @@ def _run(writer) -> None:
 
 
 def running_label_counts(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str,
-                         name: str = "label_counts", tool_key: str = "tool_name",
+                         output: str, tool_key: str = "tool_name",
                          max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
-    """Per-label record counts kept as streaming state.
+    """Per-label record counts kept as streaming state, published to ``output``.
 
     The counts live in the checkpoint's state store, so a restarted stream
-    continues from the committed batches and never counts a file twice.  The
-    complete result (one row per label) is published to the in-memory table
-    ``name``.
+    continues from the committed batches and never counts a file twice.  Each
+    micro-batch carries the complete table (one row per label) and overwrites
+    ``output``, so a batch replayed after a failure rewrites the same result.
     """
     stream = read_stream(spark, source, schema, max_files_per_trigger, file_pattern)
     counts = with_label(stream, tool_key=tool_key).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+
+    def publish(batch: DataFrame, _epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(output)
+
     _run(
-        counts.writeStream.outputMode("complete").format("memory").queryName(name)
+        counts.writeStream.outputMode("complete").foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    return spark.table(name).select("label", F.col("n").cast("long"))
+    return spark.read.parquet(output).select("label", F.col("n").cast("long"))
 
 
 def append_normalized(spark: SparkSession, source: str, schema: T.StructType, output: str,

@@ -225,10 +225,19 @@ def test_streams_match_batch_and_restart(spark):
     first, second = records.randomSplit([0.5, 0.5], seed=1)
     first.write.mode("append").parquet(source)
     checkpoint = os.path.join(scratch, "ckpt")
-    STR.running_label_counts(spark, source, records.schema, checkpoint, name="t_counts",
-                             file_pattern="*.parquet")
+    output = os.path.join(scratch, "counts")
+    STR.running_label_counts(spark, source, records.schema, checkpoint, output, file_pattern="*.parquet")
     second.write.mode("append").parquet(source)
-    got = STR.running_label_counts(spark, source, records.schema, checkpoint, name="t_counts",
+    got = STR.running_label_counts(spark, source, records.schema, checkpoint, output,
                                    file_pattern="*.parquet")
     labels = [P.tool_label(r["gold_call"]) for r in rows_of(folder, "call_records")]
     assert {r["label"]: r["n"] for r in got.collect()} == P.label_counts(labels)
+
+
+def test_stream_normalize_matches_batch_and_reruns_once(spark):
+    folder = tables("sf0.01")
+    batch = Counter(tuple(r) for r in jobs.normalize_records(spark, folder).collect())
+    first = Counter(tuple(r) for r in jobs.stream_normalize_records(spark, folder).collect())
+    again = Counter(tuple(r) for r in jobs.stream_normalize_records(spark, folder).collect())
+    assert first == batch
+    assert again == batch
