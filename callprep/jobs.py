@@ -22,6 +22,7 @@ from .operators import sampling as S
 from .operators import sketches as K
 from .operators import stats as St
 from .operators.labels import UNKNOWN_LABEL, with_label
+from .operators.labels import label_name_collisions as spelling_collisions
 from .operators.joins import join_bounded
 from .operators.rowid import ROW_ID, assign_row_id
 from .plans import normalize as N
@@ -230,6 +231,11 @@ def shard_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.shard_yield(_read(spark, tables_dir, FC_RECORDS))
 
 
+def parallel_call_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalized raw records by how many calls their gold answer held (all but the first are dropped)."""
+    return N.parallel_call_counts(_read(spark, tables_dir, FC_RECORDS))
+
+
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _read(spark, tables_dir, CALL_RECORDS)
     return N.drop_incomplete(records).select("record_id", "query", "tools", "gold_call")
@@ -267,6 +273,11 @@ def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.label_counts(_labelled(spark, tables_dir))
 
 
+def label_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tool labels of call_records that differ only in case or outer white space."""
+    return spelling_collisions(_labelled(spark, tables_dir))
+
+
 def unknown_label_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     unknown = _labelled(spark, tables_dir).filter(F.col("label") == UNKNOWN_LABEL)
     return _materialize(unknown.select("record_id", "gold_call"),

@@ -238,12 +238,13 @@ def offered_call(answer: Column) -> Column:
     return F.when(J.is_array(answer), J.first_item(answer)).when(J.is_object(answer), answer)
 
 
-def with_gold_from_answers(df: DataFrame, out: str = "gold_call") -> DataFrame:
+def with_gold_from_answers(df: DataFrame, out: str = "gold_call", calls_out: str | None = None) -> DataFrame:
     """Add the gold call from the first answer column whose offered call normalizes.
 
     Only the first call of a list is examined; an unusable one moves on to
     the next column, not to the next call.  ``{"function": ...}`` wrappers are
-    not unwrapped.
+    not unwrapped.  With ``calls_out``, also add how many calls the chosen
+    answer held (its list length, or 1 for a single call object).
     """
     tmp = _Temp(out)
     present = _present(df, ANSWER_ALIASES)
@@ -255,6 +256,14 @@ def with_gold_from_answers(df: DataFrame, out: str = "gold_call") -> DataFrame:
     if pairs:
         staged = with_normalized_calls(staged, pairs)
     staged = staged.withColumn(out, F.coalesce(*[F.col(c) for _, c in pairs], F.lit(None).cast("string")))
+    if calls_out:
+        held = [
+            F.when(F.col(call).isNotNull(),
+                   F.when(J.is_array(F.col(cell)), F.size(F.from_json(F.col(cell), "array<string>")))
+                   .otherwise(F.lit(1)))
+            for cell, (_, call) in zip(cells, pairs)
+        ]
+        staged = staged.withColumn(calls_out, F.coalesce(*held, F.lit(None).cast("int")).cast("long"))
     return staged.drop(*tmp.names)
 
 

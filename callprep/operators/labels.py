@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import py_strip
+
 UNKNOWN_LABEL = "__UNKNOWN__"
 DEFAULT_TOOL_KEY = "tool_name"
 _SIMPLE_KEY = re.compile(r"^[A-Za-z0-9_\-]+$")
@@ -52,3 +54,19 @@ def with_label(df: DataFrame, gold_col: str = "gold_call", tool_key: str = DEFAU
                out: str = "label") -> DataFrame:
     """Add the tool label of ``gold_col`` as column ``out``."""
     return df.withColumn(out, tool_label(F.col(gold_col), tool_key))
+
+
+def label_name_collisions(labelled: DataFrame, label: str = "label") -> DataFrame:
+    """``(key, label, n)`` for labels that differ only in case or outer white space.
+
+    Sampling treats such labels as separate strata; listing them shows where a
+    tool is split across spellings.  ``key`` is the lower-cased, stripped label.
+    """
+    counts = labelled.groupBy(label).agg(F.count(F.lit(1)).cast("long").alias("n"))
+    keyed = counts.withColumn("key", F.lower(py_strip(F.col(label))))
+    spellings = Window.partitionBy("key")
+    return (
+        keyed.withColumn("_spellings", F.count(F.lit(1)).over(spellings))
+        .filter(F.col("_spellings") > 1)
+        .select("key", label, "n")
+    )

@@ -22,20 +22,22 @@ WHERE query IS NOT NULL AND tools IS NOT NULL AND gold_call IS NOT NULL
 """
 
 
-def normalize_all(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def normalize_all(raw: DataFrame, keep: list[str] | None = None, with_calls: bool = False) -> DataFrame:
     """Every raw row with its extracted ``query``, ``tools`` and ``gold_call``
     (NULL where extraction failed), plus the ``keep`` columns.
 
     Query: alias columns, then the first user message.  Tools: alias columns,
     then the flat tool name.  Gold call: answer columns, then the last usable
     assistant call, then the flat name and arguments columns.  Each fallback
-    only works on rows the earlier tiers left empty.
+    only works on rows the earlier tiers left empty.  ``with_calls`` adds
+    ``calls``: how many calls the answer that gave the gold call held (1 for
+    a call built from flat fields), of which only the first is kept.
     """
     keep = [c for c in (keep if keep is not None else ["record_id"]) if c in raw.columns]
     staged = X.with_parsed_cells(raw)
     staged = staged.withColumn("__query", X.query_from_aliases(raw))
     staged = X.with_tools_from_aliases(staged, "__tools")
-    staged = X.with_gold_from_answers(staged, "__gold")
+    staged = X.with_gold_from_answers(staged, "__gold", calls_out="__calls" if with_calls else None)
     if X.MESSAGES_COLUMN in raw.columns:
         staged = X.with_message_view(staged, "__view")
         staged = staged.drop(*X.parsed_columns(staged))
@@ -45,11 +47,16 @@ def normalize_all(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
         staged = X.with_gold_from_messages(staged, "__view", "__gold_m", only_if=F.col("__gold").isNull())
         staged = staged.withColumn("__gold", F.coalesce(F.col("__gold"), F.col("__gold_m")))
     staged = X.with_gold_from_fields(staged, "__gold_f", only_if=F.col("__gold").isNull())
+    extra = []
+    if with_calls:
+        from_fields = F.when(F.col("__gold").isNull() & F.col("__gold_f").isNotNull(), F.lit(1).cast("long"))
+        extra.append(F.coalesce(F.col("__calls"), from_fields).alias("calls"))
     return staged.select(
         *keep,
         F.col("__query").alias("query"),
         F.col("__tools").alias("tools"),
         F.coalesce(F.col("__gold"), F.col("__gold_f")).alias("gold_call"),
+        *extra,
     )
 
 
@@ -113,3 +120,13 @@ def serialize_records(records: DataFrame, keep: list[str] | None = None) -> Data
         return strict_json_value(F.col(name)).alias(name)
 
     return records.select(*keep, "query", compact("tools"), compact("gold_call"))
+
+
+def parallel_call_counts(raw: DataFrame) -> DataFrame:
+    """``(calls, records)``: kept records by how many calls their gold answer held.
+
+    Normalization keeps only the first call of a list, so every record with
+    ``calls > 1`` lost parallel calls.
+    """
+    kept = complete(normalize_all(raw, keep=[], with_calls=True))
+    return kept.groupBy("calls").agg(F.count(F.lit(1)).cast("long").alias("records"))

@@ -188,3 +188,47 @@ def test_tool_label_and_serialize(spark, folder):
     df = jobs.serialize_records(spark, d)
     _check(df, "tools", [(r["record_id"], compact(r["tools"])) for r in rows])
     _check(df, "gold_call", [(r["record_id"], compact(r["gold_call"])) for r in rows])
+
+
+def _calls_held(row: dict):
+    for k in P.ANSWERS_KEYS:
+        if k in row:
+            value = P.lenient_or_none(row[k])
+            if P.normalize_call(P.offered(row[k])):
+                return len(value) if isinstance(value, list) else 1
+    return 1
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_parallel_call_counts(spark, folder):
+    d = tables(folder)
+    want = Counter()
+    for r in rows_of(d, "fc_records"):
+        if all(x is not None for x in P.normalize_raw(r)):
+            want[_calls_held(r)] += 1
+    got = {r["calls"]: r["records"] for r in jobs.parallel_call_counts(spark, d).collect()}
+    assert got == dict(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_label_name_collisions(spark, folder):
+    d = tables(folder)
+    counts = Counter(P.tool_label(r["gold_call"]) for r in rows_of(d, "call_records"))
+    keys = {}
+    for label in counts:
+        keys.setdefault(label.strip().lower(), []).append(label)
+    want = {(k, label, counts[label]) for k, ls in keys.items() if len(ls) > 1 for label in ls}
+    got = {tuple(r) for r in jobs.label_name_collisions(spark, d).collect()}
+    assert got == want
+
+
+def test_label_name_collisions_on_built_rows(spark):
+    from callprep.operators.labels import label_name_collisions, with_label
+
+    # made-up gold calls: one tool under three spellings, one alone, one unparsable
+    calls = ['{"name":"get_weather"}', '{"name":"Get_Weather"}', '{"name":" get_weather\\t"}',
+             '{"name":"get_weather"}', '{"name":"search"}', "not json"]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(calls)], "record_id long, gold_call string")
+    got = {tuple(r) for r in label_name_collisions(with_label(df)).collect()}
+    assert got == {("get_weather", "get_weather", 2), ("get_weather", "Get_Weather", 1),
+                   ("get_weather", " get_weather\t", 1)}
