@@ -16,11 +16,16 @@ def assign_row_id(df: DataFrame, order_by: list[str], out: str = ROW_ID) -> Data
     partition and position come from ``monotonically_increasing_id`` (partition
     index in the upper bits, position below), and a partition's offset is the
     number of rows in earlier partitions, one small row per partition.  Rows
-    tying on ``order_by`` must be interchangeable for the ids to be stable.
+    tying on ``order_by`` must be interchangeable for the ids to be stable;
+    ties are ordered by input position, so a key held by a large share of the
+    rows still spreads over many partitions.
     """
     if out in df.columns:
         return df
-    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    # the input position breaks ties, so rows sharing one key (however many)
+    # are spread over several range partitions instead of landing in one task
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    ordered = tied.repartitionByRange(*order_by, "_tie").sortWithinPartitions(*order_by, "_tie")
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).withColumns({
         "_part": F.shiftright(F.col("_mid"), _POSITION_BITS),
         "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),

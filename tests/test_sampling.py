@@ -219,3 +219,22 @@ def test_train_pool_and_partitions(spark):
     assert Counter((r["query"], r["tools"], r["gold_call"]) for r in written) == Counter(
         (r["query"], r["tools"], r["gold_call"]) for r in records)
     assert Counter(r["split"] for r in written) == Counter({"test": 2000, "train_pool": len(records) - 2000})
+
+
+def test_assign_row_id_spreads_a_hot_key(spark):
+    from callprep.operators.rowid import assign_row_id
+
+    # one id held by a third of the rows, as repeated raw copies would be
+    rows = [(7, "copy")] * 400 + [(i, f"r{i}") for i in range(800)]
+    df = spark.createDataFrame(rows, "record_id long, text string").repartition(6)
+    numbered = assign_row_id(df, ["record_id"]).collect()
+    assert sorted(r["_row_id"] for r in numbered) == list(range(1200))
+    ordered = sorted(numbered, key=lambda r: r["_row_id"])
+    assert [r["record_id"] for r in ordered] == sorted(r[0] for r in rows)
+    # keep the range partitions as they are; adaptive execution would merge tiny ones
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = assign_row_id(df, ["record_id"]).rdd.glom().map(len).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(parts) < 400
