@@ -50,6 +50,21 @@ def label_keys(labelled: DataFrame, id_col: str = "record_id", label: str = "lab
     return labelled.select(id_col, label).checkpoint(eager=True)
 
 
+def checked_total(keys: DataFrame, id_col: str = "record_id") -> int:
+    """Row count of ``keys``, failing when ids are NULL or repeated (one pass).
+
+    Rows per id are counted once; their sum is the total, and their maximum
+    and the NULL group tell whether ids can serve as row identity.
+    """
+    per_id = keys.groupBy(id_col).agg(F.count(F.lit(1)).alias("n"))
+    stats = per_id.agg(
+        F.sum("n").alias("rows"), F.max("n").alias("most"), F.count_if(F.col(id_col).isNull()).alias("nulls")
+    ).first()
+    if (stats["most"] or 0) > 1 or stats["nulls"]:
+        ensure_unique_ids(keys, id_col)
+    return int(stats["rows"] or 0)
+
+
 def stratified_sample(labelled: DataFrame, k: int, seed: int = S.DEFAULT_SEED, label: str = "label",
                       id_col: str = "record_id", stage: str = S.SPLIT_STAGE) -> DataFrame:
     """``(id, label, rank)`` of exactly each label's quota of ``k`` rows.
@@ -77,10 +92,8 @@ def train_test_split(records: DataFrame, test_size: int = DEFAULT_TEST_SIZE, see
     check_columns(records)
     labelled = with_label(records, tool_key=tool_key, out=label)
     keys = label_keys(labelled, id_col, label)
-    if check_ids:
-        ensure_unique_ids(keys, id_col)
     counts = A.label_counts(keys, label)
-    total = A.total_rows(counts)
+    total = checked_total(keys, id_col) if check_ids else A.total_rows(counts)
     if not 0 < test_size < total:
         raise ValueError(f"test size must be in (0, {total}), got {test_size}")
     quotas = A.allocate_quotas(counts, test_size, label, total=total)

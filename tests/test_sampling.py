@@ -113,6 +113,12 @@ def test_train_test_split_rejects_bad_input(spark):
         SP.train_test_split(records, 1, 2025)
     with pytest.raises(ValueError):
         SP.train_test_split(records.drop("tools"), 1, 2025)
+    with_null = spark.createDataFrame(
+        [(None, "q", "[]", '{"name":"a"}'), (1, "q", "[]", '{"name":"b"}'), (2, "q", "[]", '{"name":"a"}')],
+        "record_id long, query string, tools string, gold_call string",
+    )
+    with pytest.raises(ValueError, match="unique and non-null"):
+        SP.train_test_split(with_null, 1, 2025)
 
 
 def test_training_subsets_nested_and_exact(spark):
