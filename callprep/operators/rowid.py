@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import session
+
 ROW_ID = "_row_id"
 _POSITION_BITS = 33
 
@@ -26,10 +28,13 @@ def assign_row_id(df: DataFrame, order_by: list[str], out: str = ROW_ID) -> Data
     # are spread over several range partitions instead of landing in one task
     tied = df.withColumn("_tie", F.monotonically_increasing_id())
     ordered = tied.repartitionByRange(*order_by, "_tie").sortWithinPartitions(*order_by, "_tie")
+    # Written once: the offsets and the rows must see the same partition
+    # numbers, and adaptive execution may coalesce a re-read shuffle differently.
+    session.ensure_checkpoint_dir(df.sparkSession)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).withColumns({
         "_part": F.shiftright(F.col("_mid"), _POSITION_BITS),
         "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
-    })
+    }).checkpoint(eager=True)
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"))

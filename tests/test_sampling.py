@@ -244,3 +244,12 @@ def test_assign_row_id_spreads_a_hot_key(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(parts) < 400
+
+
+def test_normalized_split_numbers_every_normalized_row(spark):
+    folder = tables("sf0.1")
+    kept = jobs.normalize_records(spark, folder).count()
+    split = jobs.normalized_split(spark, folder)
+    stats = split.agg(F.count(F.lit(1)).alias("n"), F.min("_row_id").alias("lo"), F.max("_row_id").alias("hi"),
+                      F.count_distinct("_row_id").alias("ids"), F.count_if(F.col("split") == "test").alias("test")).first()
+    assert (stats["n"], stats["lo"], stats["hi"], stats["ids"], stats["test"]) == (kept, 0, kept - 1, kept, 2000)
