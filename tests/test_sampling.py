@@ -253,3 +253,39 @@ def test_normalized_split_numbers_every_normalized_row(spark):
     stats = split.agg(F.count(F.lit(1)).alias("n"), F.min("_row_id").alias("lo"), F.max("_row_id").alias("hi"),
                       F.count_distinct("_row_id").alias("ids"), F.count_if(F.col("split") == "test").alias("test")).first()
     assert (stats["n"], stats["lo"], stats["hi"], stats["ids"], stats["test"]) == (kept, 0, kept - 1, kept, 2000)
+
+
+def _check_pipeline(rows, id_col, labels):
+    """Test and pool partition the rows; subsets are nested inside the pool with exact counts."""
+    roles = defaultdict(dict)
+    for r in rows:
+        roles[r["role"]][r[id_col]] = r["label"]
+    test, pool = roles.pop("test"), roles.pop("train_pool")
+    assert not set(test) & set(pool) and set(test) | set(pool) == set(labels)
+    quotas = P.largest_remainder(P.label_counts(labels.values()), 2000)
+    assert Counter(test.values()) == Counter({c: q for c, q in quotas.items() if q})
+    pool_counts = P.label_counts(pool.values())
+    want = P.nested_taken(pool_counts, jobs.SIZES)
+    sizes = sorted(int(r.removeprefix("train_")) for r in roles)
+    assert sizes == sorted(want)
+    for small, big in zip(sizes, sizes[1:]):
+        assert set(roles[f"train_{small}"]) <= set(roles[f"train_{big}"])
+    for size in sizes:
+        members = roles[f"train_{size}"]
+        assert set(members) <= set(pool)
+        assert Counter(members.values()) == Counter({c: t for c, t in want[size][1].items() if t})
+
+
+def test_split_then_subsets_laws(spark):
+    folder = tables("sf0.1")
+    rows = jobs.split_then_subsets(spark, folder).collect()
+    _check_pipeline(rows, "record_id", _labels("sf0.1"))
+
+
+def test_raw_to_subsets_laws(spark):
+    folder = tables("sf0.1")
+    kept = jobs.normalize_records(spark, folder)
+    labels = {i: P.tool_label(g) for i, g in enumerate(
+        r["gold_call"] for r in kept.orderBy("record_id").collect())}
+    rows = jobs.raw_to_subsets(spark, folder).collect()
+    _check_pipeline(rows, "_row_id", labels)
