@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from .. import session
 
 ROW_ID = "_row_id"
+
+# Row ids 0..n-1 of call_records in ascending record_id order.
+CALL_RECORD_ROW_IDS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY record_id) - 1 AS BIGINT) AS _row_id, record_id
+FROM call_records
+"""
 _POSITION_BITS = 33
 
 

@@ -11,6 +11,12 @@ log = logging.getLogger(__name__)
 
 REQUIRED_COLUMNS = ("query", "tools", "gold_call")
 
+# Normalized records exactly as stored.
+STORED_CALL_RECORDS_SQL = """
+SELECT record_id, query, tools, gold_call
+FROM call_records
+"""
+
 # Declared schema of a raw function-calling snapshot.
 RAW_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()),

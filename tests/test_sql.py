@@ -9,14 +9,18 @@ import pytest
 from conftest import tables
 
 from callprep import jobs
+from callprep.operators.rowid import CALL_RECORD_ROW_IDS_SQL
 from callprep.operators.stats import RAW_COLUMN_PROFILE_SQL
 from callprep.plans.normalize import COMPLETE_CALL_RECORDS_SQL
 from callprep.plans.split import DUPLICATE_RECORD_IDS_SQL
+from callprep.sources.readers import STORED_CALL_RECORDS_SQL
 
 CASES = [
     (jobs.duplicate_id_check, DUPLICATE_RECORD_IDS_SQL),
     (jobs.drop_incomplete, COMPLETE_CALL_RECORDS_SQL),
     (jobs.raw_column_profile, RAW_COLUMN_PROFILE_SQL),
+    (jobs.assign_row_id_job, CALL_RECORD_ROW_IDS_SQL),
+    (jobs.read_checked, STORED_CALL_RECORDS_SQL),
 ]
 
 
