@@ -470,23 +470,33 @@ def _normalized_with_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = IO.read_records(spark, table_path(tables_dir, FC_RECORDS), schema=IO.RAW_SCHEMA)
     session.prepare(spark)
     # written first: numbering samples and scans its input more than once
-    normalized = _materialize(N.normalize_records(IO.spread(raw)),
+    normalized = _materialize(N.normalize_records(IO.spread(raw), keep=["record_id", "shard"]),
                               session.work_dir(spark, "normalized", "fc_records_unnumbered"))
     numbered = assign_row_id(normalized, ["record_id"])
     return _materialize(numbered, session.work_dir(spark, "normalized", "fc_records_numbered"))
 
 
+def _normalized_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbered normalized raw records with their label and split, written once."""
+    normalized = _normalized_with_ids(spark, tables_dir)
+    return _materialize(SP.train_test_split(normalized, TEST_SIZE, SEED, id_col=ROW_ID),
+                        session.work_dir(spark, "normalized_split", "assignment"))
+
+
 def normalized_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalize raw records, number them by record_id, then split by tool."""
-    normalized = _normalized_with_ids(spark, tables_dir)
-    split = _materialize(SP.train_test_split(normalized, TEST_SIZE, SEED, id_col=ROW_ID),
-                         session.work_dir(spark, "normalized_split", "assignment"))
+    split = _normalized_assignment(spark, tables_dir)
     W.write_partitions(split, session.work_dir(spark, "normalized_split", "outputs"), "split")
     W.write_report(R.split_report(_split_counts(split)),
                    session.work_dir(spark, "normalized_split", "report"))
     return split.select(ROW_ID, "record_id", "label", "split")
 
 
+def split_coverage_by_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw shard: normalized rows, test rows and share, and tools covered by its test rows."""
+    return St.shard_test_coverage(_normalized_assignment(spark, tables_dir))
+
+
 def raw_to_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records to test set, train pool and nested training subsets."""
     normalized = _normalized_with_ids(spark, tables_dir)

@@ -59,6 +59,26 @@ def coverage(counts: DataFrame, group: str, label: str = "label") -> DataFrame:
     )
 
 
+def shard_test_coverage(split: DataFrame, shard: str = "shard", label: str = "label") -> DataFrame:
+    """``(shard, rows, test_rows, test_share, tools, test_tools)`` per source shard.
+
+    Shows whether the stratified test set draws evenly from every snapshot
+    file: the share of each shard's rows that went to test, and how many of
+    its distinct tools its test rows cover.  One pass over (shard, label)
+    counts, combined map-side before the shuffle.
+    """
+    per_label = split.groupBy(shard, label).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("split") == TEST).alias("_test")
+    )
+    return per_label.groupBy(shard).agg(
+        F.sum("_rows").cast("long").alias("rows"),
+        F.sum("_test").cast("long").alias("test_rows"),
+        (F.sum("_test") / F.sum("_rows")).cast("double").alias("test_share"),
+        F.count(F.lit(1)).cast("long").alias("tools"),
+        F.count_if(F.col("_test") > 0).cast("long").alias("test_tools"),
+    )
+
+
 def fixed6_text(x: Column) -> Column:
     """A share already rounded to 6 places, printed with exactly 6 decimals."""
     return F.bround(x.cast("decimal(38,18)"), 6).cast("decimal(24,6)").cast("string")

@@ -289,3 +289,20 @@ def test_raw_to_subsets_laws(spark):
         r["gold_call"] for r in kept.orderBy("record_id").collect())}
     rows = jobs.raw_to_subsets(spark, folder).collect()
     _check_pipeline(rows, "_row_id", labels)
+
+
+def test_split_coverage_by_shard(spark):
+    folder = tables("sf0.01")
+    rows, tools = Counter(), defaultdict(set)
+    for r in rows_of(folder, "fc_records"):
+        q, t, g = P.normalize_raw(r)
+        if q is not None and t is not None and g is not None:
+            rows[r["shard"]] += 1
+            tools[r["shard"]].add(P.tool_label(P.dump(g)))
+    got = {r["shard"]: r for r in jobs.split_coverage_by_shard(spark, folder).collect()}
+    assert set(got) == set(rows)
+    assert sum(r["test_rows"] for r in got.values()) == 2000
+    for shard, r in got.items():
+        assert (r["rows"], r["tools"]) == (rows[shard], len(tools[shard]))
+        assert r["test_share"] == r["test_rows"] / r["rows"]
+        assert r["test_tools"] <= r["tools"]
