@@ -187,9 +187,13 @@ def gold_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ normalization
 
-def _normalize_and_write(spark: SparkSession, raw: DataFrame, name: str) -> DataFrame:
-    """Normalize, count loaded and kept rows while writing, and read the table back."""
-    flags = N.normalize_all(IO.spread(raw))
+def _normalize_and_write(spark: SparkSession, raw: DataFrame, name: str,
+                         keep: list[str] | None = None) -> DataFrame:
+    """Normalize, count loaded and kept rows while writing, and read the table back.
+
+    The counts are written beside the table as ``<name>_yield``.
+    """
+    flags = N.normalize_all(IO.spread(raw), keep)
     counted = Observation(f"yield_{name}")
     complete = F.col("query").isNotNull() & F.col("tools").isNotNull() & F.col("gold_call").isNotNull()
     observed = flags.observe(counted, F.count(F.lit(1)).alias("loaded"), F.count_if(complete).alias("kept"))
@@ -469,9 +473,8 @@ def split_then_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _normalized_with_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = IO.read_records(spark, table_path(tables_dir, FC_RECORDS), schema=IO.RAW_SCHEMA)
     session.prepare(spark)
-    # written first: numbering samples and scans its input more than once
-    normalized = _materialize(N.normalize_records(IO.spread(raw), keep=["record_id", "shard"]),
-                              session.work_dir(spark, "normalized", "fc_records_unnumbered"))
+    # written first (with its yield): numbering samples and scans its input more than once
+    normalized = _normalize_and_write(spark, raw, "fc_records_unnumbered", keep=["record_id", "shard"])
     numbered = assign_row_id(normalized, ["record_id"])
     return _materialize(numbered, session.work_dir(spark, "normalized", "fc_records_numbered"))
 
