@@ -306,3 +306,22 @@ def test_split_coverage_by_shard(spark):
         assert (r["rows"], r["tools"]) == (rows[shard], len(tools[shard]))
         assert r["test_share"] == r["test_rows"] / r["rows"]
         assert r["test_tools"] <= r["tools"]
+
+
+def test_write_subset_partitions_laws(spark):
+    folder = tables("sf0.01")
+    written = jobs.write_subset_partitions(spark, folder).collect()
+    labels = _labels("sf0.01")
+    want = P.nested_taken(P.label_counts(labels.values()), jobs.SIZES)
+    by_size = defaultdict(Counter)
+    for r in written:
+        by_size[r["size"]][(r["query"], r["tools"], r["gold_call"])] += 1
+    assert sorted(by_size) == sorted(s for s, (_, taken) in want.items() if sum(taken.values()))
+    for size, rows in by_size.items():
+        got = Counter()
+        for (_, _, gold), n in rows.items():
+            got[P.tool_label(gold)] += n
+        assert got == Counter({c: t for c, t in want[size][1].items() if t})
+    sizes = sorted(by_size)
+    for small, big in zip(sizes, sizes[1:]):
+        assert not by_size[small] - by_size[big]
