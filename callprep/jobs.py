@@ -222,9 +222,16 @@ def normalize_chat_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows that normalization drops, with which parts were missing.
+
+    The quarantine table keeps each rejected raw row whole (as the ``raw``
+    struct) for inspection; the job returns the ids and flags.
+    """
     raw = _read(spark, tables_dir, FC_RECORDS)
-    rejects = N.normalize_rejects(raw)
-    return _materialize(rejects, session.work_dir(spark, "quarantine", "normalize_rejects"))
+    with_row = raw.withColumn("raw", F.struct(*[F.col(c) for c in raw.columns]))
+    rejects = N.normalize_rejects(with_row, keep=["record_id", "raw"])
+    quarantined = _materialize(rejects, session.work_dir(spark, "quarantine", "normalize_rejects"))
+    return quarantined.select("record_id", "no_query", "no_tools", "no_call")
 
 
 def normalize_yield(spark: SparkSession, tables_dir: str) -> DataFrame:

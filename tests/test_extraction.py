@@ -148,6 +148,11 @@ def test_normalize_rejects_and_yield(spark, folder):
             want[(r["record_id"], q is None, t is None, g is None)] += 1
     got = Counter(tuple(r) for r in jobs.normalize_rejects(spark, d).collect())
     assert got == want
+    from callprep import session
+
+    stored = spark.read.parquet(session.work_dir(spark, "quarantine", "normalize_rejects")).collect()
+    assert Counter(r["raw"]["record_id"] for r in stored) == Counter(k[0] for k in want.elements())
+    assert all(r["raw"]["shard"] is not None for r in stored)
     y = jobs.normalize_yield(spark, d).first()
     assert (y["loaded"], y["kept"], y["dropped"]) == (len(rows), len(rows) - sum(want.values()), sum(want.values()))
 
