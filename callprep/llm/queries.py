@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import html_text, language_id, mixing, packing, quality, sharding
+from . import cover_tree, html_text, language_id, mixing, packing, quality, sharding, suffix_dedup
 from .common import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -60,3 +60,16 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality measures of each document and whether it is kept."""
     return quality.judge(read_table(spark, tables_dir, "documents"))
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of each embedding within its label."""
+    return cover_tree.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur more than once."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = suffix_dedup.remove_repeats(docs, 400)
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
