@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import cover_tree, html_text, language_id, mixing, packing, quality, sharding, suffix_dedup
+from . import cover_tree, html_text, language_id, mixing, ngram_join, packing, quality, sharding, suffix_dedup
 from .common import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -73,3 +73,8 @@ def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = suffix_dedup.remove_repeats(docs, 400)
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose runs of three words agree by nine tenths."""
+    return ngram_join.near_copies(read_table(spark, tables_dir, "documents"), size=3, percent=90)

@@ -28,20 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import stored
+from .hashing import BYTE_NAMES, pair, text_bytes
 
 PIECE = 1 << 20
 PLACE_BITS = np.uint64(21)
 RUN = 16
-BYTE_NAMES = np.random.default_rng(2025).integers(0, 1 << 63, 256, dtype=np.uint64)
-LEFT, RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-
-
-def pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """One name for each pair of names."""
-    x = a * LEFT
-    x ^= x >> np.uint64(29)
-    x += b * RIGHT
-    return x
 
 
 def doubled(data: np.ndarray, length: int) -> np.ndarray:
@@ -104,10 +95,6 @@ def name_runs(data: np.ndarray, at: np.ndarray, low: np.ndarray, width: int, len
     return inner, outer, whole
 
 
-def _bytes(text: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(text.as_buffer() or b"", np.uint8) if text.is_valid else np.empty(0, np.uint8)
-
-
 def _signed(names: np.ndarray) -> pa.Array:
     return pa.array(names.view(np.int64))
 
@@ -120,7 +107,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                found = [marks_of(_bytes(t), length) for t in batch.column(1).slice(at, 256)]
+                found = [marks_of(text_bytes(t), length) for t in batch.column(1).slice(at, 256)]
                 owner = np.repeat(np.arange(len(found)) + at, [len(f[0]) for f in found])
                 name, place, first, last = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
@@ -140,7 +127,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                 for i in range(batch.num_rows):
                     asked = batch.column(2)[i].values
                     at, low = (asked.field(k).to_numpy().astype(np.int64) for k in (0, 1))
-                    inner, outer, whole = name_runs(_bytes(batch.column(1)[i]), at, low, width, length)
+                    inner, outer, whole = name_runs(text_bytes(batch.column(1)[i]), at, low, width, length)
                     yield pa.RecordBatch.from_arrays(
                         [pa.repeat(batch.column(0)[i], len(at)), *asked.flatten(), _signed(inner),
                          pa.array(outer.view(np.int64), mask=~whole)],
@@ -171,7 +158,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         single.select("doc_id", (F.col("at") - F.col("low")).alias("first"), (F.col("at") - F.col("low")).alias("last")))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``spans`` of removed bytes.
 
     Every byte of the UTF-8 text goes that lies in a string of ``length`` bytes,
@@ -179,7 +166,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     all occurrences go.  ``spans`` are the maximal removed stretches, as start and
     end.  ``docs`` needs a unique ``doc_id`` and ``text``; a null text counts as
     empty.  A repeated row is another document, so its long texts go entirely.
-    Columns of the added names are replaced.
+    Columns of the added names are replaced.  With ``whole_characters``, a
+    character of which only some bytes would go stays, so ``kept`` is valid text.
     """
     if length < 24:
         raise ValueError("length must be at least 24 bytes")
@@ -189,12 +177,15 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                data, found = _bytes(batch.column("text")[i]), batch.column("windows")[i]
+                data, found = text_bytes(batch.column("text")[i]), batch.column("windows")[i]
                 edge = np.zeros(len(data) + 1, np.int64)
                 if found.is_valid:
                     np.add.at(edge, found.values.field(0).to_numpy(), 1)
                     np.add.at(edge, found.values.field(1).to_numpy() + length, -1)
                 gone = np.cumsum(edge)[:-1] > 0
+                if whole_characters and gone.any():
+                    starts = np.flatnonzero(data & 0xC0 != 0x80)
+                    gone = np.repeat(np.logical_and.reduceat(gone, starts), np.diff(np.append(starts, len(data))))
                 turns = np.flatnonzero(np.diff(np.concatenate(([0], gone, [0]))))
                 spans = [{"start": a, "end": b} for a, b in turns.reshape(-1, 2).tolist()]
                 row = batch.slice(i, 1)
