@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import join_bounded
 from .common import stored
 from .components import components
 from .hashing import BYTE_NAMES, mixed, pair, text_bytes
@@ -178,7 +179,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         """The pairs ``a, b`` of sets that are linked."""
         pairs = stored(pairs)
         asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        holders = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(asked, "set_id")
+        holders = stored(rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(asked, "set_id"))
 
         def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -186,7 +187,9 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
                     found = np.unique(shingles(text_bytes(batch.column(1)[i]), size))
                     yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, 1), pa.array([found.tobytes()])], ["set_id", "tokens"])
 
-        whole = stored(docs.select("doc_id", "text").join(holders, "doc_id").select("set_id", "text")
+        # texts are only shuffled when too many documents are asked for to send out their ids
+        texts = join_bounded(docs.select("doc_id", "text"), holders, "doc_id", "inner", holders.count())
+        whole = stored(texts.select("set_id", "text")
                        .mapInArrow(tokens, "set_id long, tokens binary"))
         both = pairs.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
 
