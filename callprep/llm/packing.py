@@ -9,7 +9,6 @@ bucket needs no padding and no token attends to another document.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +24,6 @@ KEPT_WORDS = 200_000
 WHITE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 
 
-@cache
-def load_tokenizer(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
-
-
 class WordEncoder:
     """Token ids of texts, each distinct word encoded once.
 
@@ -38,7 +32,7 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        self.tokenizer = load_tokenizer(path)
+        self.tokenizer = Tokenizer.from_file(path)
         self.ids: dict[str, np.ndarray] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
