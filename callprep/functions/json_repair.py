@@ -34,6 +34,15 @@ def _no_constant(_: str):
     raise ValueError("NaN and Infinity are not JSON")
 
 
+def _key(key) -> str:
+    """The text of an object key as JSON spells it: Python literals may hold numbers, True or None."""
+    if isinstance(key, str):
+        return key
+    if key is None or isinstance(key, (bool, int, float)):
+        return json.dumps(key)
+    raise ValueError(f"{type(key).__name__} is not an object key")
+
+
 def _plain(value):
     """Recursively turn a parsed value into one JSON can express, or raise."""
     if value is None or isinstance(value, (bool, str, int)):
@@ -43,7 +52,8 @@ def _plain(value):
     if isinstance(value, (list, tuple)):
         return [_plain(v) for v in value]
     if isinstance(value, dict):
-        return {k: _plain(v) for k, v in value.items()}
+        # keys that become equal, such as 1 and '1', keep the last value
+        return {_key(k): _plain(v) for k, v in value.items()}
     raise ValueError(f"{type(value).__name__} is not a JSON value")
 
 

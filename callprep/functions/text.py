@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 # \t \n \v \f \r, U+001C..U+001F, space, U+0085, U+00A0, U+1680,
 # U+2000..U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
 PY_SPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
-_OUTER_SPACE = rf"^{PY_SPACE_CLASS}+|{PY_SPACE_CLASS}+$"
+# Each run of white space is tried once, from its start and without giving any back, so
+# long runs inside a text cost no more than reading them.
+_OUTER_SPACE = rf"^{PY_SPACE_CLASS}++|(?<!{PY_SPACE_CLASS}){PY_SPACE_CLASS}++\z"
 
 
 def py_strip(col: Column) -> Column:

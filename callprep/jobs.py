@@ -8,7 +8,9 @@ Jobs that write outputs put them under the shared work folder of
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,6 +54,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def output_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """Where jobs over ``tables_dir`` put an output; each source folder has its own place."""
+    source = tables_dir.rstrip("/")
+    tag = f"{source.rpartition('/')[2]}-{hashlib.md5(source.encode()).hexdigest()[:10]}"
+    return session.work_dir(spark, tag, *parts)
+
+
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table of the folder; raw tables are spread over every core for parsing."""
     session.prepare(spark)
@@ -76,14 +85,14 @@ def ingest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
         if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(f.name)
         for f in raw.schema.fields
     ])
-    return _materialize(flat, session.work_dir(spark, "raw", FC_RECORDS))
+    return _materialize(flat, output_dir(spark, tables_dir, "raw", FC_RECORDS))
 
 
 def load_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records from the primary location, falling back only when it is missing."""
     session.prepare(spark)
     primary = table_path(tables_dir, FC_RECORDS)
-    fallback = session.work_dir(spark, "raw", FC_RECORDS)
+    fallback = output_dir(spark, tables_dir, "raw", FC_RECORDS)
     df = IO.load_source(spark, primary, fallback)
     log.info("loaded %d raw rows; columns %s", df.count(), df.columns)
     return df
@@ -98,7 +107,7 @@ def read_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export raw records as CSV and read them back with the same schema."""
     raw = _read(spark, tables_dir, FC_RECORDS)
-    path = session.work_dir(spark, "export", "fc_records_csv")
+    path = output_dir(spark, tables_dir, "export", "fc_records_csv")
     W.write_csv(raw, path)
     return IO.read_records(spark, path, "csv", schema=raw.schema)
 
@@ -106,7 +115,7 @@ def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write test and train pool as three-column outputs partitioned by split; read back."""
     split = _split(spark, tables_dir)
-    path = session.work_dir(spark, "splits", "call_records")
+    path = output_dir(spark, tables_dir, "splits", "call_records")
     W.write_partitions(split, path, "split")
     return spark.read.parquet(path).select("split", *W.NORMALIZED_COLUMNS)
 
@@ -116,7 +125,7 @@ def write_subset_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _read(spark, tables_dir, CALL_RECORDS)
     members = SB.training_subsets(records, SIZES, SEED)
     rows = members.join(records, "record_id").select("size", *W.NORMALIZED_COLUMNS)
-    path = session.work_dir(spark, "subsets", "call_records")
+    path = output_dir(spark, tables_dir, "subsets", "call_records")
     W.write_partitions(rows, path, "size")
     return spark.read.parquet(path).select(F.col("size").cast("long"), *W.NORMALIZED_COLUMNS)
 
@@ -187,7 +196,7 @@ def gold_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ normalization
 
-def _normalize_and_write(spark: SparkSession, raw: DataFrame, name: str,
+def _normalize_and_write(spark: SparkSession, tables_dir: str, raw: DataFrame, name: str,
                          keep: list[str] | None = None) -> DataFrame:
     """Normalize, count loaded and kept rows while writing, and read the table back.
 
@@ -197,28 +206,28 @@ def _normalize_and_write(spark: SparkSession, raw: DataFrame, name: str,
     counted = Observation(f"yield_{name}")
     complete = F.col("query").isNotNull() & F.col("tools").isNotNull() & F.col("gold_call").isNotNull()
     observed = flags.observe(counted, F.count(F.lit(1)).alias("loaded"), F.count_if(complete).alias("kept"))
-    path = session.work_dir(spark, "normalized", name)
+    path = output_dir(spark, tables_dir, "normalized", name)
     W.write_table(N.complete(observed), path)
     stats = counted.get
     log.info("normalized %s: loaded %s rows, kept %s", name, stats.get("loaded"), stats.get("kept"))
     spark.createDataFrame(
         [(int(stats.get("loaded", 0)), int(stats.get("kept", 0)))], "loaded long, kept long"
-    ).write.mode("overwrite").json(session.work_dir(spark, "normalized", f"{name}_yield"))
+    ).write.mode("overwrite").json(output_dir(spark, tables_dir, "normalized", f"{name}_yield"))
     return spark.read.parquet(path)
 
 
 def normalize_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = IO.read_records(spark, table_path(tables_dir, FC_RECORDS), schema=IO.RAW_SCHEMA)
     session.prepare(spark)
-    return _normalize_and_write(spark, raw, FC_RECORDS)
+    return _normalize_and_write(spark, tables_dir, raw, FC_RECORDS)
 
 
 def normalize_chat_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _normalize_and_write(spark, _read(spark, tables_dir, CHAT_RECORDS), CHAT_RECORDS)
+    return _normalize_and_write(spark, tables_dir, _read(spark, tables_dir, CHAT_RECORDS), CHAT_RECORDS)
 
 
 def normalize_chat_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _normalize_and_write(spark, _read(spark, tables_dir, CHAT_EXPORTS), CHAT_EXPORTS)
+    return _normalize_and_write(spark, tables_dir, _read(spark, tables_dir, CHAT_EXPORTS), CHAT_EXPORTS)
 
 
 def normalize_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,7 +239,7 @@ def normalize_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _read(spark, tables_dir, FC_RECORDS)
     with_row = raw.withColumn("raw", F.struct(*[F.col(c) for c in raw.columns]))
     rejects = N.normalize_rejects(with_row, keep=["record_id", "raw"])
-    quarantined = _materialize(rejects, session.work_dir(spark, "quarantine", "normalize_rejects"))
+    quarantined = _materialize(rejects, output_dir(spark, tables_dir, "quarantine", "normalize_rejects"))
     return quarantined.select("record_id", "no_query", "no_tools", "no_call")
 
 
@@ -292,7 +301,7 @@ def label_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unknown_label_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     unknown = _labelled(spark, tables_dir).filter(F.col("label") == UNKNOWN_LABEL)
     return _materialize(unknown.select("record_id", "gold_call"),
-                        session.work_dir(spark, "quarantine", "unknown_label"))
+                        output_dir(spark, tables_dir, "quarantine", "unknown_label"))
 
 
 def approx_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,7 +357,8 @@ def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default split of call_records, written once and read back."""
     records = _read(spark, tables_dir, CALL_RECORDS)
     split = SP.train_test_split(records, TEST_SIZE, SEED)
-    return _materialize(split, session.work_dir(spark, "split", "assignment"))
+    # a place of its own, so that no later job replaces a split that is still in use
+    return _materialize(split, output_dir(spark, tables_dir, "split", "assignment", uuid.uuid4().hex))
 
 
 def _split_counts(split: DataFrame) -> DataFrame:
@@ -358,8 +368,8 @@ def _split_counts(split: DataFrame) -> DataFrame:
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assign every record to test or train pool; write both outputs and the report."""
     split = _split(spark, tables_dir)
-    W.write_partitions(split, session.work_dir(spark, "split", "outputs"), "split")
-    W.write_report(R.split_report(_split_counts(split)), session.work_dir(spark, "split", "report"))
+    W.write_partitions(split, output_dir(spark, tables_dir, "split", "outputs"), "split")
+    W.write_report(R.split_report(_split_counts(split)), output_dir(spark, tables_dir, "split", "report"))
     return split.select("record_id", "label", "split")
 
 
@@ -386,7 +396,7 @@ def approx_tool_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = R.split_report(_split_counts(_split(spark, tables_dir)))
-    W.write_report(lines, session.work_dir(spark, "split", "report"))
+    W.write_report(lines, output_dir(spark, tables_dir, "split", "report"))
     return lines
 
 
@@ -404,14 +414,14 @@ def training_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nested subsets of call_records as pool; one output per size and the report."""
     keys, plan, clamped, _ = _subsets(spark, tables_dir)
     members = _materialize(SB.nested_members(keys, plan, clamped, SEED),
-                           session.work_dir(spark, "subsets", "members"))
+                           output_dir(spark, tables_dir, "subsets", "members"))
     records = _read(spark, tables_dir, CALL_RECORDS)
     rows = join_bounded(records, members, "record_id", "inner", members.count()).select(
         "size", *W.NORMALIZED_COLUMNS)
-    W.write_partitions(rows, session.work_dir(spark, "subsets", "outputs"), "size")
+    W.write_partitions(rows, output_dir(spark, tables_dir, "subsets", "outputs"), "size")
     subset_counts = St.group_label_counts(members, "size")
     W.write_report(R.subset_report(A.label_counts(keys), subset_counts, clamped),
-                   session.work_dir(spark, "subsets", "report"))
+                   output_dir(spark, tables_dir, "subsets", "report"))
     return members
 
 
@@ -452,7 +462,7 @@ def subset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled, plan, clamped, _ = _subsets(spark, tables_dir)
     members = SB.nested_members(labelled, plan, clamped, SEED)
     lines = R.subset_report(A.label_counts(labelled), St.group_label_counts(members, "size"), clamped)
-    W.write_report(lines, session.work_dir(spark, "subsets", "report"))
+    W.write_report(lines, output_dir(spark, tables_dir, "subsets", "report"))
     return lines
 
 
@@ -461,16 +471,16 @@ def subset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_then_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split call_records, then draw nested subsets from the train pool."""
     split = _split(spark, tables_dir)
-    W.write_partitions(split, session.work_dir(spark, "split", "outputs"), "split")
-    W.write_report(R.split_report(_split_counts(split)), session.work_dir(spark, "split", "report"))
+    W.write_partitions(split, output_dir(spark, tables_dir, "split_then_subsets", "outputs"), "split")
+    W.write_report(R.split_report(_split_counts(split)), output_dir(spark, tables_dir, "split_then_subsets", "report"))
     pool = SP.train_pool(split)
     plan, clamped, _ = SB.subset_plan(pool, SIZES)
     members = _materialize(SB.nested_members(pool, plan, clamped, SEED),
-                           session.work_dir(spark, "subsets_of_pool", "members"))
+                           output_dir(spark, tables_dir, "subsets_of_pool", "members"))
     rows = members.join(pool, ["record_id", "label"]).select("size", *W.NORMALIZED_COLUMNS)
-    W.write_partitions(rows, session.work_dir(spark, "subsets_of_pool", "outputs"), "size")
+    W.write_partitions(rows, output_dir(spark, tables_dir, "subsets_of_pool", "outputs"), "size")
     W.write_report(R.subset_report(A.label_counts(pool), St.group_label_counts(members, "size"), clamped),
-                   session.work_dir(spark, "subsets_of_pool", "report"))
+                   output_dir(spark, tables_dir, "subsets_of_pool", "report"))
     roles = split.select(F.col("split").alias("role"), "record_id", "label")
     subset_roles = members.select(F.concat(F.lit("train_"), F.col("size").cast("string")).alias("role"),
                                   "record_id", "label")
@@ -481,24 +491,24 @@ def _normalized_with_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = IO.read_records(spark, table_path(tables_dir, FC_RECORDS), schema=IO.RAW_SCHEMA)
     session.prepare(spark)
     # written first (with its yield): numbering samples and scans its input more than once
-    normalized = _normalize_and_write(spark, raw, "fc_records_unnumbered", keep=["record_id", "shard"])
+    normalized = _normalize_and_write(spark, tables_dir, raw, "fc_records_unnumbered", keep=["record_id", "shard"])
     numbered = assign_row_id(normalized, ["record_id"])
-    return _materialize(numbered, session.work_dir(spark, "normalized", "fc_records_numbered"))
+    return _materialize(numbered, output_dir(spark, tables_dir, "normalized", "fc_records_numbered"))
 
 
 def _normalized_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered normalized raw records with their label and split, written once."""
     normalized = _normalized_with_ids(spark, tables_dir)
     return _materialize(SP.train_test_split(normalized, TEST_SIZE, SEED, id_col=ROW_ID),
-                        session.work_dir(spark, "normalized_split", "assignment"))
+                        output_dir(spark, tables_dir, "normalized_split", "assignment", uuid.uuid4().hex))
 
 
 def normalized_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalize raw records, number them by record_id, then split by tool."""
     split = _normalized_assignment(spark, tables_dir)
-    W.write_partitions(split, session.work_dir(spark, "normalized_split", "outputs"), "split")
+    W.write_partitions(split, output_dir(spark, tables_dir, "normalized_split", "outputs"), "split")
     W.write_report(R.split_report(_split_counts(split)),
-                   session.work_dir(spark, "normalized_split", "report"))
+                   output_dir(spark, tables_dir, "normalized_split", "report"))
     return split.select(ROW_ID, "record_id", "label", "split")
 
 
@@ -511,17 +521,17 @@ def raw_to_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records to test set, train pool and nested training subsets."""
     normalized = _normalized_with_ids(spark, tables_dir)
     split = _materialize(SP.train_test_split(normalized, TEST_SIZE, SEED, id_col=ROW_ID),
-                         session.work_dir(spark, "raw_to_subsets", "assignment"))
-    W.write_partitions(split, session.work_dir(spark, "raw_to_subsets", "split_outputs"), "split")
-    W.write_report(R.split_report(_split_counts(split)), session.work_dir(spark, "raw_to_subsets", "split_report"))
+                         output_dir(spark, tables_dir, "raw_to_subsets", "assignment"))
+    W.write_partitions(split, output_dir(spark, tables_dir, "raw_to_subsets", "split_outputs"), "split")
+    W.write_report(R.split_report(_split_counts(split)), output_dir(spark, tables_dir, "raw_to_subsets", "split_report"))
     pool = SP.train_pool(split)
     plan, clamped, _ = SB.subset_plan(pool, SIZES)
     members = _materialize(SB.nested_members(pool, plan, clamped, SEED, id_col=ROW_ID),
-                           session.work_dir(spark, "raw_to_subsets", "members"))
+                           output_dir(spark, tables_dir, "raw_to_subsets", "members"))
     rows = members.join(pool, [ROW_ID, "label"]).select("size", *W.NORMALIZED_COLUMNS)
-    W.write_partitions(rows, session.work_dir(spark, "raw_to_subsets", "subset_outputs"), "size")
+    W.write_partitions(rows, output_dir(spark, tables_dir, "raw_to_subsets", "subset_outputs"), "size")
     W.write_report(R.subset_report(A.label_counts(pool), St.group_label_counts(members, "size"), clamped),
-                   session.work_dir(spark, "raw_to_subsets", "subset_report"))
+                   output_dir(spark, tables_dir, "raw_to_subsets", "subset_report"))
     roles = split.select(F.col("split").alias("role"), ROW_ID, "label")
     subset_roles = members.select(F.concat(F.lit("train_"), F.col("size").cast("string")).alias("role"),
                                   ROW_ID, "label")
@@ -530,32 +540,36 @@ def raw_to_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ streaming
 
-def _table_stream(tables_dir: str, name: str) -> tuple[str, str]:
-    """Folder and file filter that stream one table's files."""
-    return tables_dir, f"{name}*.parquet"
+def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file name that stream one table, stored as one file or as a folder of files."""
+    path = table_path(tables_dir, name)
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (path, None) if files.getFileStatus(at).isDirectory() else (tables_dir, f"{name}.parquet")
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    return session.work_dir(spark, "streams", name, "output"), session.work_dir(spark, "streams", name, "checkpoint")
+def _stream_dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    return (output_dir(spark, tables_dir, "streams", name, "output"),
+            output_dir(spark, tables_dir, "streams", name, "checkpoint"))
 
 
 def stream_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = _read(spark, tables_dir, CALL_RECORDS)
-    output, checkpoint = _stream_dirs(spark, "label_counts")
-    folder, pattern = _table_stream(tables_dir, CALL_RECORDS)
+    output, checkpoint = _stream_dirs(spark, tables_dir, "label_counts")
+    folder, pattern = _table_stream(spark, tables_dir, CALL_RECORDS)
     return STR.running_label_counts(spark, folder, source.schema, checkpoint, output, file_pattern=pattern)
 
 
 def stream_normalize_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.prepare(spark)
-    output, checkpoint = _stream_dirs(spark, "normalize_records")
-    folder, pattern = _table_stream(tables_dir, FC_RECORDS)
+    output, checkpoint = _stream_dirs(spark, tables_dir, "normalize_records")
+    folder, pattern = _table_stream(spark, tables_dir, FC_RECORDS)
     return STR.append_normalized(spark, folder, IO.RAW_SCHEMA, output, checkpoint, file_pattern=pattern)
 
 
 def streaming_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = _read(spark, tables_dir, CALL_RECORDS)
-    output, checkpoint = _stream_dirs(spark, "test_split")
-    folder, pattern = _table_stream(tables_dir, CALL_RECORDS)
+    output, checkpoint = _stream_dirs(spark, tables_dir, "test_split")
+    folder, pattern = _table_stream(spark, tables_dir, CALL_RECORDS)
     return STR.assign_split_stream(spark, folder, source.schema, output, checkpoint, STREAM_TEST_FRACTION,
                                    SEED, file_pattern=pattern)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 import plain_rules as P
@@ -90,9 +92,32 @@ RAW_ROWS = [
     {"record_id": 12, "tools": '"text"', "tool_defs": "[]"},
     {"record_id": 13, "tools": "not json", "tool_name": " \t "},
     {"record_id": 14, "tools": None, "tool_name": "　named　"},
+    {"record_id": 15, "answers": "[{'name': 'x', 1: 'a', '1': 'b'}]"},
+    {"record_id": 16, "answers": "[{'name': 'x', 'args': {None: 1, 'null': 2, True: 3, 'true': 4}}]"},
 ]
 
 
+# gold call from the answer columns, gold call from the flat columns, tool list
+EXPECTED = {
+    1: ('{"name":"5","arguments":{"q":1}}', None, None),
+    2: ('{"name":"true","arguments":{"_raw":[1]}}', None, None),
+    3: ('{"name":"n","arguments":{"_raw":"NaN"}}', None, None),
+    4: ('{"name":"from_calls","arguments":{}}', None, None),
+    5: (None, None, None),
+    6: ('{"name":"n","arguments":{"p":1}}', None, None),
+    7: (None, '{"name":"  flat ","arguments":{}}', '[{"name":"flat"}]'),
+    8: (None, '{"name":"flat","arguments":{"_raw":[1]}}', '[{"name":"flat"}]'),
+    9: (None, '{"name":"flat","arguments":{"a":1}}', '[{"name":"flat"}]'),
+    10: (None, None, '[{"name":"own","x":1},{"name":"c"}]'),
+    11: (None, None, "[]"),
+    12: (None, None, "[]"),
+    13: (None, '{"name":" \\t ","arguments":{}}', None),
+    14: (None, '{"name":"\u3000named\u3000","arguments":{}}', '[{"name":"named"}]'),
+    15: ('{"name":"x","arguments":{}}', None, None),
+    16: ('{"name":"x","arguments":{"null":2,"true":4}}', None, None),
+}
+
+
 def test_gold_and_tools_rules(spark):
     from callprep.operators import extract as X
 
@@ -101,22 +126,14 @@ def test_gold_and_tools_rules(spark):
     got = {r["record_id"]: (r["g"], r["f"], r["t"]) for r in
            X.with_tools_from_aliases(X.with_gold_from_fields(X.with_gold_from_answers(df, "g"), "f"), "t")
            .select("record_id", "g", "f", "t").collect()}
-    for row in RAW_ROWS:
-        full = {k: row.get(k) for k in ("answers", "calls", "tools", "tool_defs", "tool_name", "arguments")}
-        want = (P.dump_or_none(P.gold_from_answers(full)), P.dump_or_none(P.gold_from_fields(full)),
-                P.dump_or_none(P.tools_from_aliases(full)))
-        assert got[row["record_id"]] == want, row
-    assert got[1][0] == '{"name":"5","arguments":{"q":1}}'
-    assert got[2][0] == '{"name":"true","arguments":{"_raw":[1]}}'
-    assert got[3][0] == '{"name":"n","arguments":{"_raw":"NaN"}}'
-    assert got[4][0] == '{"name":"from_calls","arguments":{}}'
-    assert got[5][0] is None
-    assert got[6][0] == '{"name":"n","arguments":{"p":1}}'
-    assert got[7][1] == '{"name":"  flat ","arguments":{}}'
-    assert got[8][1] == '{"name":"flat","arguments":{"_raw":[1]}}'
-    assert got[9][1] == '{"name":"flat","arguments":{"a":1}}'
-    assert got[10][2] == '[{"name":"own","x":1},{"name":"c"}]'
-    assert got[11][2] == "[]"
-    assert got[12][2] == "[]"
-    assert got[13][2] is None
-    assert got[14][2] == '[{"name":"named"}]'
+    assert got == EXPECTED
+
+
+def test_long_inner_white_space_is_stripped_in_linear_time(spark):
+    from callprep.functions.text import py_strip
+
+    text = F.concat(F.lit(" \t a"), F.repeat(F.lit(" "), 1_000_000), F.lit("b\n "))
+    begun = time.monotonic()
+    got = spark.range(1).select(F.length(py_strip(text))).first()[0]
+    assert got == 1_000_002
+    assert time.monotonic() - begun < 10

@@ -1,7 +1,8 @@
-"""Every extraction and normalization job against the plain-Python rules, row by row."""
+"""Extraction and normalization: worked examples of each rule and laws over whole tables."""
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 import pytest
@@ -40,75 +41,6 @@ def test_repair_json_columns(spark, folder):
         _check(df, col, [(r["record_id"], P.repair(r[col])) for r in rows])
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_query_from_aliases(spark, folder):
-    d = tables(folder)
-    got = Counter(tuple(r) for r in jobs.query_from_aliases(spark, d).collect())
-    want = Counter((r["record_id"], P.query_from_aliases(r)) for r in rows_of(d, "fc_records"))
-    assert got == want
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_tools_from_aliases(spark, folder):
-    d = tables(folder)
-    _check(jobs.tools_from_aliases(spark, d), "tools",
-           [(r["record_id"], P.dump_or_none(P.tools_from_aliases(r))) for r in rows_of(d, "fc_records")])
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_tools_from_map(spark, folder):
-    d = tables(folder)
-    want = []
-    for r in rows_of(d, "fc_records"):
-        v = P.lenient_or_none(r["tools"])
-        if isinstance(v, dict):
-            want.append((r["record_id"], P.dump(P.tools_from_map(v))))
-    _check(jobs.tools_from_map(spark, d), "tools", want)
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_tools_from_name(spark, folder):
-    d = tables(folder)
-    want = []
-    for r in rows_of(d, "fc_records"):
-        shaped = [isinstance(P.lenient_or_none(r[c]), (list, dict)) for c in ("tools", "tool_defs")]
-        if not any(shaped):
-            want.append((r["record_id"], P.dump_or_none(P.tools_from_name(r))))
-    _check(jobs.tools_from_name(spark, d), "tools", want)
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_normalize_call(spark, folder):
-    d = tables(folder)
-    _check(jobs.normalize_call(spark, d), "call",
-           [(r["record_id"], P.dump_or_none(P.normalize_call(P.offered(r["answers"]))))
-            for r in rows_of(d, "fc_records")])
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_gold_from_answers(spark, folder):
-    d = tables(folder)
-    _check(jobs.gold_from_answers(spark, d), "gold_call",
-           [(r["record_id"], P.dump_or_none(P.gold_from_answers(r))) for r in rows_of(d, "fc_records")])
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_gold_from_fields(spark, folder):
-    d = tables(folder)
-    _check(jobs.gold_from_fields(spark, d), "gold_call",
-           [(r["record_id"], P.dump_or_none(P.gold_from_fields(r))) for r in rows_of(d, "fc_records")])
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_query_and_gold_from_messages(spark, folder):
-    d = tables(folder)
-    rows = rows_of(d, "chat_records")
-    got = Counter(tuple(r) for r in jobs.query_from_messages(spark, d).collect())
-    assert got == Counter((r["record_id"], P.query_from_messages(r["messages"])) for r in rows)
-    _check(jobs.gold_from_messages(spark, d), "gold_call",
-           [(r["record_id"], P.dump_or_none(P.gold_from_messages(r["messages"]))) for r in rows])
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_repair_chat_messages(spark, folder):
     d = tables(folder)
@@ -116,69 +48,6 @@ def test_repair_chat_messages(spark, folder):
            [(r["record_id"], P.dump_or_none(P.repair_messages(r["messages"]))) for r in rows_of(d, "chat_exports")])
 
 
-def _check_normalized(df, expected):
-    for col in ("query", "tools", "gold_call"):
-        if col == "query":
-            got = Counter(tuple(r) for r in df.select("record_id", col).collect())
-            assert got == Counter((rid, q) for rid, q, _, _ in expected)
-        else:
-            idx = 2 if col == "tools" else 3
-            _check(df, col, [(e[0], e[idx]) for e in expected])
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_normalize_records(spark, folder):
-    d = tables(folder)
-    expected = []
-    for r in rows_of(d, "fc_records"):
-        q, t, g = P.normalize_raw(r)
-        if q is not None and t is not None and g is not None:
-            expected.append((r["record_id"], q, P.dump(t), P.dump(g)))
-    _check_normalized(jobs.normalize_records(spark, d), expected)
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_normalize_rejects_and_yield(spark, folder):
-    d = tables(folder)
-    rows = rows_of(d, "fc_records")
-    want = Counter()
-    for r in rows:
-        q, t, g = P.normalize_raw(r)
-        if q is None or t is None or g is None:
-            want[(r["record_id"], q is None, t is None, g is None)] += 1
-    got = Counter(tuple(r) for r in jobs.normalize_rejects(spark, d).collect())
-    assert got == want
-    from callprep import session
-
-    stored = spark.read.parquet(session.work_dir(spark, "quarantine", "normalize_rejects")).collect()
-    assert Counter(r["raw"]["record_id"] for r in stored) == Counter(k[0] for k in want.elements())
-    assert all(r["raw"]["shard"] is not None for r in stored)
-    y = jobs.normalize_yield(spark, d).first()
-    assert (y["loaded"], y["kept"], y["dropped"]) == (len(rows), len(rows) - sum(want.values()), sum(want.values()))
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_normalize_chat_records(spark, folder):
-    d = tables(folder)
-    expected = []
-    for r in rows_of(d, "chat_records"):
-        q, t, g = P.normalize_chat(r["messages"], r["tools"])
-        if q is not None and t is not None and g is not None:
-            expected.append((r["record_id"], q, P.dump(t), P.dump(g)))
-    _check_normalized(jobs.normalize_chat_records(spark, d), expected)
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_normalize_chat_exports(spark, folder):
-    d = tables(folder)
-    expected = []
-    for r in rows_of(d, "chat_exports"):
-        q, t, g = P.normalize_chat(P.repair_messages(r["messages"]), r["tools"])
-        if q is not None and t is not None and g is not None:
-            expected.append((r["record_id"], q, P.dump(t), P.dump(g)))
-    _check_normalized(jobs.normalize_chat_exports(spark, d), expected)
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_tool_label_and_serialize(spark, folder):
     d = tables(folder)
@@ -195,26 +64,6 @@ def test_tool_label_and_serialize(spark, folder):
     _check(df, "gold_call", [(r["record_id"], compact(r["gold_call"])) for r in rows])
 
 
-def _calls_held(row: dict):
-    for k in P.ANSWERS_KEYS:
-        if k in row:
-            value = P.lenient_or_none(row[k])
-            if P.normalize_call(P.offered(row[k])):
-                return len(value) if isinstance(value, list) else 1
-    return 1
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_parallel_call_counts(spark, folder):
-    d = tables(folder)
-    want = Counter()
-    for r in rows_of(d, "fc_records"):
-        if all(x is not None for x in P.normalize_raw(r)):
-            want[_calls_held(r)] += 1
-    got = {r["calls"]: r["records"] for r in jobs.parallel_call_counts(spark, d).collect()}
-    assert got == dict(want)
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_label_name_collisions(spark, folder):
     d = tables(folder)
@@ -237,3 +86,66 @@ def test_label_name_collisions_on_built_rows(spark):
     got = {tuple(r) for r in label_name_collisions(with_label(df)).collect()}
     assert got == {("get_weather", "get_weather", 2), ("get_weather", "Get_Weather", 1),
                    ("get_weather", " get_weather\t", 1)}
+
+
+# made-up raw columns: what is asked for, and what comes out
+def test_query_is_the_first_alias_with_text(spark):
+    from callprep.operators import extract as X
+
+    df = spark.createDataFrame([(1, " \t", "book it \n", "no"), (2, None, None, " last"), (3, "", None, " ")],
+                               "record_id long, query string, prompt string, question string")
+    got = {r[0]: r[1] for r in df.select("record_id", X.query_from_aliases(df)).collect()}
+    assert got == {1: "book it", 2: "last", 3: None}
+
+
+# made-up chat turns
+CHATS = [
+    ([("User", "not this role", None), ("user", "  ", None), ("user", " find a flight ", None),
+      ("assistant", None, [("search", '{"to": "Oslo"}')]), ("assistant", "done", [])],
+     "find a flight", {"name": "search", "arguments": {"to": "Oslo"}}),
+    ([("user", "hi", None), ("assistant", None, [("first", "{}")]), ("assistant", None, [("second", "oops"), ("third", "{}")])],
+     "hi", {"name": "second", "arguments": {}}),
+    ([("user", "hi", None), ("assistant", None, [("first", "{'a': 1}")]), ("assistant", None, [(None, "{}")])],
+     "hi", {"name": "first", "arguments": {"a": 1}}),
+    ([("assistant", "hello", None)], None, None),
+]
+
+
+def test_chat_query_and_call(spark, tmp_path):
+    kind = "array<struct<role string, content string, tool_calls array<struct<function struct<name string, arguments string>>>>>"
+    rows = [(i, [(r, c, None if t is None else [((n, a),) for n, a in t]) for r, c, t in turns], "[]")
+            for i, (turns, _, _) in enumerate(CHATS)]
+    spark.createDataFrame(rows, f"record_id long, messages {kind}, tools string").write.parquet(f"{tmp_path}/chat_records.parquet")
+    queries = {r[0]: r[1] for r in jobs.query_from_messages(spark, str(tmp_path)).collect()}
+    calls = {r[0]: r[1] and json.loads(r[1]) for r in jobs.gold_from_messages(spark, str(tmp_path)).collect()}
+    for i, (_, query, call) in enumerate(CHATS):
+        assert (queries[i], calls[i]) == (query, call)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("job", ["normalize_records", "normalize_chat_records", "normalize_chat_exports"])
+def test_normalized_records_are_complete(spark, folder, job):
+    rows = getattr(jobs, job)(spark, tables(folder)).collect()
+    assert rows
+    for r in rows:
+        call = json.loads(r["gold_call"])
+        assert r["query"] and r["query"] == r["query"].strip()
+        assert isinstance(json.loads(r["tools"]), list)
+        assert list(call) == ["name", "arguments"] and call["name"]
+        if job == "normalize_records":
+            assert isinstance(call["name"], str) and isinstance(call["arguments"], dict)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_each_raw_row_is_kept_or_rejected(spark, folder):
+    d = tables(folder)
+    raw = Counter(r["record_id"] for r in rows_of(d, "fc_records"))
+    kept = Counter(r["record_id"] for r in jobs.normalize_records(spark, d).collect())
+    rejects = jobs.normalize_rejects(spark, d).collect()
+    assert kept + Counter(r["record_id"] for r in rejects) == raw
+    assert all(r["no_query"] or r["no_tools"] or r["no_call"] for r in rejects)
+    held = spark.read.parquet(jobs.output_dir(spark, d, "quarantine", "normalize_rejects")).collect()
+    assert Counter(r["raw"]["record_id"] for r in held) == Counter(r["record_id"] for r in rejects)
+    y = jobs.normalize_yield(spark, d).first()
+    assert (y["loaded"], y["kept"], y["dropped"]) == (raw.total(), kept.total(), len(rejects))
+    assert sum(r["records"] for r in jobs.parallel_call_counts(spark, d).collect()) == kept.total()

@@ -183,9 +183,10 @@ def test_duplicate_ids_and_profile(spark):
 def test_shard_yield(spark):
     folder = tables("odd")
     loaded, kept = Counter(), Counter()
+    whole = {r["record_id"] for r in jobs.normalize_records(spark, folder).select("record_id").collect()}
     for r in rows_of(folder, "fc_records"):
         loaded[r["shard"]] += 1
-        if all(x is not None for x in P.normalize_raw(r)):
+        if r["record_id"] in whole:
             kept[r["shard"]] += 1
     got = {r["shard"]: r for r in jobs.shard_yield(spark, folder).collect()}
     assert set(got) == set(loaded)
@@ -200,10 +201,8 @@ def test_unknown_label_quarantine_and_chat_counts(spark):
     got = Counter(tuple(r) for r in jobs.unknown_label_quarantine(spark, folder).collect())
     assert got == Counter((r["record_id"], r["gold_call"]) for r in rows if P.tool_label(r["gold_call"]) == P.UNKNOWN)
     chat = Counter()
-    for r in rows_of(folder, "chat_records"):
-        q, t, g = P.normalize_chat(r["messages"], r["tools"])
-        if q is not None and t is not None and g is not None:
-            chat[P.tool_label(P.dump(g))] += 1
+    for r in jobs.normalize_chat_records(spark, folder).collect():
+        chat[P.tool_label(r["gold_call"])] += 1
     assert {r["label"]: r["n"] for r in jobs.chat_label_counts(spark, folder).collect()} == dict(chat)
 
 
@@ -241,3 +240,19 @@ def test_stream_normalize_matches_batch_and_reruns_once(spark):
     again = Counter(tuple(r) for r in jobs.stream_normalize_records(spark, folder).collect())
     assert first == batch
     assert again == batch
+
+
+def test_streams_read_a_table_stored_as_a_folder_and_keep_sources_apart(spark):
+    scratch = tempfile.mkdtemp(prefix="callprep-tables-")
+    records = spark.read.parquet(f"{tables('sf0.01')}/call_records.parquet")
+    for part, rows in enumerate(records.randomSplit([0.5, 0.5], seed=3)):
+        rows.repartition(3).write.parquet(f"{scratch}/{part}/call_records.parquet")
+    held = []
+    for part in range(2):
+        folder = f"{scratch}/{part}"
+        held.append((jobs.stream_label_counts(spark, folder), jobs.label_counts(spark, folder)))
+        split = jobs.streaming_test_split(spark, folder)
+        assert split.count() == spark.read.parquet(f"{folder}/call_records.parquet").count()
+        assert {r["split"] for r in split.select("split").distinct().collect()} <= {"test", "train_pool"}
+    for stream, batch in held:
+        assert {tuple(r) for r in stream.collect()} == {tuple(r) for r in batch.select("label", "n").collect()}

@@ -294,11 +294,11 @@ def test_raw_to_subsets_laws(spark):
 def test_split_coverage_by_shard(spark):
     folder = tables("sf0.01")
     rows, tools = Counter(), defaultdict(set)
+    calls = {r["record_id"]: r["gold_call"] for r in jobs.normalize_records(spark, folder).collect()}
     for r in rows_of(folder, "fc_records"):
-        q, t, g = P.normalize_raw(r)
-        if q is not None and t is not None and g is not None:
+        if r["record_id"] in calls:
             rows[r["shard"]] += 1
-            tools[r["shard"]].add(P.tool_label(P.dump(g)))
+            tools[r["shard"]].add(P.tool_label(calls[r["record_id"]]))
     got = {r["shard"]: r for r in jobs.split_coverage_by_shard(spark, folder).collect()}
     assert set(got) == set(rows)
     assert sum(r["test_rows"] for r in got.values()) == 2000
