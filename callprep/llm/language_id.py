@@ -142,10 +142,10 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     without languages.  Ties go to the first language by name.  Other columns
     are ignored and repeated rows are kept.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vars(model).values()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+        m = Model(*shared.value)
         known: dict[str, int] = {}
         table = np.zeros((KEPT_WORDS, len(m.languages)))
         for whole in batches:

@@ -9,8 +9,9 @@ sets can differ, so that at least one part of both is equal.
 
 Documents under one index key are first compared with a single one of them.
 Only pairs that this leaves in different groups are compared further.  A bit
-sketch, which never rejects a linked pair, is compared within the join; pairs
-that pass it are verified on the whole sets.
+sketch, which never rejects a linked pair, is compared within the join.  It says
+little about long texts, so these also compare how many tokens fall into each of
+a few hundred bins.  Pairs that pass are verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ COUNTED_TOKENS = 2_000_000
 FREQUENT_IN_COUNT = 12
 MAX_FREQUENT = 500_000
 SKETCH_WORDS = 16
+LONG_SET = 1000
+BINS = 512
 POWERS = np.cumprod(np.full(1 << 16, 0x5851F42D4C957F2D, np.uint64)) | np.uint64(1)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -126,6 +129,13 @@ def _sketch(tokens: np.ndarray) -> np.ndarray:
     return np.packbits((hits & 1).astype(np.uint8)).view(np.int64)
 
 
+def _bins(tokens: np.ndarray) -> bytes | None:
+    """How many tokens of a long set fall into each bin, modulo 256."""
+    if len(tokens) < LONG_SET:
+        return None
+    return np.bincount((tokens >> np.uint64(33)).astype(np.int64) % BINS, minlength=BINS).astype(np.uint8).tobytes()
+
+
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs`` (``doc_id``, ``text``).
 
@@ -155,11 +165,12 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
                     [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(names.view(np.int64)),
                      pa.array([r for _, r in keys], pa.int64()),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([k for k, _ in keys]).view(np.int64))),
+                     pa.array([_bins(s) for s in sets], pa.binary()),
                      *(pa.array(np.ascontiguousarray(sketches[:, i])) for i in range(SKETCH_WORDS))],
-                    ["doc_id", "n", "set_id", "rare", "keys", *bits])
+                    ["doc_id", "n", "set_id", "rare", "keys", "bins", *bits])
 
     rows = stored(docs.select("doc_id", "text").mapInArrow(
-        index, f"doc_id {id_type}, n long, set_id long, rare long, keys array<long>, " + ", ".join(f"{b} long" for b in bits)))
+        index, f"doc_id {id_type}, n long, set_id long, rare long, keys array<long>, bins binary, " + ", ".join(f"{b} long" for b in bits)))
     # copies have one set: from here on sets are compared
     sets = rows.where("n > 0").groupBy("set_id").agg(F.first("n").alias("n"), *[F.first(b).alias(b) for b in bits])
     keyed = rows.where("n > 0").select(F.explode("keys").alias("key"), "set_id", "rare")
@@ -175,9 +186,25 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         return ((100 + percent) * apart <= (100 - percent) * total) & (
             100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n"))
 
+    long_sets = stored(rows.where("bins IS NOT NULL").groupBy("set_id").agg(F.first("n").alias("n"), F.first("bins").alias("bins")))
+
+    def near_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs but for those whose bins alone differ in too many tokens."""
+        for batch in batches:
+            keep = []
+            for n, x, m, y in zip(*(batch.column(i) for i in range(2, 6))):
+                apart = 0
+                if x.is_valid and y.is_valid:
+                    x, y = (np.frombuffer(v.as_buffer(), np.uint8) for v in (x, y))
+                    apart = int(np.abs((x - y).view(np.int8).astype(np.int64)).sum())
+                keep.append(apart == 0 or (100 + percent) * apart <= (100 - percent) * (n.as_py() + m.as_py()))
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` of sets that are linked."""
-        pairs = stored(pairs)
+        binned = (pairs.join(long_sets.toDF("a", "n", "x"), "a", "left").join(long_sets.toDF("b", "m", "y"), "b", "left")
+                  .select("a", "b", "n", "x", "m", "y"))
+        pairs = stored(binned.mapInArrow(near_bins, "a long, b long"))
         asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         holders = stored(rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(asked, "set_id"))
 
