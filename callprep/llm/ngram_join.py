@@ -33,7 +33,7 @@ from .hashing import BYTE_NAMES, mixed, pair, text_bytes
 COUNTED_TOKENS = 2_000_000
 FREQUENT_IN_COUNT = 12
 MAX_FREQUENT = 500_000
-SKETCH_WORDS = 16
+SKETCH_WORDS = 8
 LONG_SET = 1000
 BINS = 512
 POWERS = np.cumprod(np.full(1 << 16, 0x5851F42D4C957F2D, np.uint64)) | np.uint64(1)
