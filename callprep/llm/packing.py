@@ -8,7 +8,10 @@ bucket needs no padding and no token attends to another document.
 
 from __future__ import annotations
 
+import os
+import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from tokenizers import Tokenizer
 
 CONTEXT = 4096
 BATCH_BYTES = 4 << 20
-KEPT_WORDS = 200_000
+KEPT_WORDS = 1_000_000
 # White space of Unicode, at which the tokenizer's own pattern always cuts.
 WHITE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 
@@ -28,34 +31,40 @@ class WordEncoder:
     """Token ids of texts, each distinct word encoded once.
 
     This equals encoding whole texts for tokenizers that cut at white space and
-    drop it.  At most ``KEPT_WORDS`` encoded words are kept between batches.
+    drop it.  Encoded words are kept between batches, up to ``KEPT_WORDS``.
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[str, np.ndarray] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(words))))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
         parts = pc.split_pattern_regex(texts, f"[{WHITE}]+")
         coded = parts.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
-        new = [w for w in words if w not in self.ids]
-        if len(self.ids) + len(new) > KEPT_WORDS:
-            self.ids, new = {}, words
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.ids.update((w, np.array(e.ids, np.uint32)) for w, e in zip(new, found))
-        each = [self.ids[w] for w in words]
-        sizes = np.array([len(x) for x in each] or [0], np.int64)
-        flat = np.concatenate(each) if each else np.empty(0, np.uint32)
-        starts = np.cumsum(sizes) - sizes
-        which = coded.indices.to_numpy()
-        lengths = sizes[which]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = flat[np.arange(total) + np.repeat(starts[which] - (ends - lengths), lengths)]
-        upto = np.concatenate(([0], ends))[parts.offsets.to_numpy() - parts.offsets[0].as_py()]
-        return ids, np.diff(upto)
+        new = [w for w in words if w not in self.rows]
+        if len(self.rows) + len(new) > KEPT_WORDS:
+            self.forget()
+            new = words
+        self.learn(new)
+        rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
+        lengths = self.ends[rows + 1] - self.ends[rows]
+        upto = np.concatenate(([0], np.cumsum(lengths)))
+        ids = self.ids[np.arange(upto[-1]) + np.repeat(self.ends[rows] - upto[:-1], lengths)]
+        return ids, np.diff(upto[parts.offsets.to_numpy() - parts.offsets[0].as_py()])
 
 
 def piece_lengths(n: int, context: int = CONTEXT) -> list[int]:
@@ -65,12 +74,14 @@ def piece_lengths(n: int, context: int = CONTEXT) -> list[int]:
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, context: int = CONTEXT) -> DataFrame:
-    """One row per piece: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
+    """One row per piece: ``doc_id, start, length, ids, ids_crc32, doc_tokens, sequence_id, offset``.
 
     ``tokenizer`` is the path of a ``tokenizers`` file, readable by every
     executor, that cuts at white space and drops it.  ``context`` is a power of
     two.  Each document (null text: empty) ends with ``end_id``, so none is
-    without a piece, and every id lies in one piece.  ``length`` also names the
+    without a piece, and every id lies in one piece.  ``ids_crc32`` is the checksum
+    of the ids as little-endian 32-bit numbers, by which readers can verify a
+    piece.  ``length`` also names the
     bucket; a sequence holds one piece from ``offset`` 0 and needs no padding.
     ``sequence_id`` is unique and the same whenever the input is read in the
     same partitions.  Extra columns of ``docs`` are ignored.
@@ -90,7 +101,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, context: int = CONTEXT) -
 
     def pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         ends = np.cumsum(counts)
-        ids = np.insert(ids, ends, end_id).astype(np.uint32)
+        ids = np.insert(ids, ends, end_id).astype("<u4")
         totals = counts + 1
         lengths = [piece_lengths(int(n), context) for n in totals]
         per_doc = np.array([len(x) for x in lengths])
@@ -98,12 +109,15 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, context: int = CONTEXT) -
         offsets = np.concatenate(([0], np.cumsum(length)))
         starts = offsets[:-1] - np.repeat(np.cumsum(totals) - totals, per_doc)
         owner = np.repeat(np.arange(len(totals)), per_doc)
+        data, edges = memoryview(ids.tobytes()), (offsets * 4).tolist()
+        sums = [zlib.crc32(data[a:b]) for a, b in zip(edges, edges[1:])]
         return pa.RecordBatch.from_arrays(
             [doc_ids.take(pa.array(owner)), pa.array(starts), pa.array(length),
-             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32))),
-             pa.array(totals[owner])], ["doc_id", "start", "length", "ids", "doc_tokens"])
+             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view(np.int32))),
+             pa.array(sums, pa.int64()), pa.array(totals[owner])],
+            ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens"])
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, length long, ids array<int>, doc_tokens long"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, length long, ids array<int>, ids_crc32 long, doc_tokens long"
     return (docs.select("doc_id", "text").mapInArrow(cut, schema)
             .withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long")))
 
@@ -111,10 +125,3 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, context: int = CONTEXT) -
 def write_buckets(pieces: DataFrame, path: str) -> None:
     """Write the sequences with one folder per length, ready to be batched by length."""
     pieces.write.partitionBy("length").mode("error").parquet(path)
-
-
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """``pieces`` with ``ids_crc32``, the CRC-32 of each piece's ids as little-endian 32-bit numbers, instead of ``ids``."""
-    hexes = F.transform("ids", lambda x: F.lpad(F.hex(x), 8, "0"))
-    little = F.transform(hexes, lambda h: F.concat(*[F.substring(h, i, 2) for i in (7, 5, 3, 1)]))
-    return pieces.withColumn("ids_crc32", F.crc32(F.unhex(F.array_join(little, "")))).drop("ids")

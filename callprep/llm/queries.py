@@ -48,7 +48,7 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document cut into training sequences; ids are given by their checksum."""
     pieces = packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_path(), END_ID)
-    return packing.with_checksums(pieces).select(
+    return pieces.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

@@ -147,8 +147,7 @@ def test_pack_gives_every_id_back(spark, texts):
         assert [x for p in own for x in p["ids"]] == want
         assert all(p["length"] == len(p["ids"]) <= 1024 and p["length"].bit_count() == 1 and p["offset"] == 0 for p in own)
         assert [p["start"] for p in own] == [sum(q["length"] for q in own[:k]) for k in range(len(own))]
-    first = packing.with_checksums(spark.createDataFrame([(1, [5, 70000])], "doc_id int, ids array<int>")).first()
-    assert first["ids_crc32"] == zlib.crc32((5).to_bytes(4, "little") + (70000).to_bytes(4, "little"))
+    assert all(p["ids_crc32"] == zlib.crc32(b"".join(x.to_bytes(4, "little") for x in p["ids"])) for p in pieces)
 
 
 def test_language_of_held_out_documents(spark):
