@@ -9,9 +9,11 @@ bucket needs no padding and no token attends to another document.
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from collections.abc import Iterator
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +69,20 @@ class WordEncoder:
         return ids, np.diff(upto[parts.offsets.to_numpy() - parts.offsets[0].as_py()])
 
 
+def process_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python process and tokenizer file.
+
+    Spark runs many tasks in one process but sends this module's code anew with
+    each, so the encoders, and the words they know, are held as a module of their own.
+    """
+    file = os.stat(path)
+    held = vars(sys.modules.setdefault("callprep_word_encoders", ModuleType("callprep_word_encoders")))
+    name = f"{path}:{file.st_size}:{file.st_mtime_ns}"
+    if name not in held:
+        held[name] = WordEncoder(path)
+    return held[name]
+
+
 def piece_lengths(n: int, context: int = CONTEXT) -> list[int]:
     """Powers of two that add up to ``n``, longest first, none above ``context``."""
     rest = n % context
@@ -90,7 +106,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, context: int = CONTEXT) -
         raise ValueError("context must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = process_encoder(tokenizer)
         for batch in batches:
             doc_ids, texts = batch.column(0), batch.column(1).fill_null("")
             filled = np.cumsum(pc.binary_length(texts).to_numpy())
