@@ -13,8 +13,9 @@ gives exact JSON for every entry without leaving the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 OBJECT, ARRAY, STRING, BOOLEAN, NULL, NUMBER = (
     "object", "array", "string", "boolean", "null", "number",
@@ -125,6 +126,35 @@ def first_item(c: Column) -> Column:
     return F.get(items(c), 0)
 
 
+def _finite(c: Column, kind: T.DataType) -> Column:
+    """A typed value with NaN and infinities as NULL, at every depth."""
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
+    if isinstance(kind, T.ArrayType):
+        return F.transform(c, lambda x: _finite(x, kind.elementType))
+    if isinstance(kind, T.MapType):
+        return F.transform_values(c, lambda _, x: _finite(x, kind.valueType))
+    if isinstance(kind, T.StructType):
+        return F.when(c.isNotNull(), F.struct(*[_finite(c[f.name], f.dataType).alias(f.name) for f in kind]))
+    return c
+
+
+def is_nested(kind: T.DataType) -> bool:
+    return isinstance(kind, (T.ArrayType, T.MapType, T.StructType))
+
+
+def from_typed(c: Column, kind: T.DataType) -> Column:
+    """Compact JSON of a nested cell of type ``kind``; null fields are written, NaN and infinities are null."""
+    floats = any(x in kind.simpleString() for x in ("double", "float"))
+    return F.to_json(_finite(c, kind) if floats else c, {"ignoreNullFields": "false"})
+
+
+def flat_cells(df: DataFrame) -> DataFrame:
+    """``df`` with every nested column as JSON text."""
+    return df.select(*[from_typed(F.col(f.name), f.dataType).alias(f.name) if is_nested(f.dataType) else F.col(f.name)
+                       for f in df.schema])
+
+
 def build_object(pairs: list[tuple[str, Column]]) -> Column:
     """Compact JSON object from (key, exact JSON value) pairs, in order."""
     parts = []

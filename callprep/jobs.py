@@ -14,9 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from . import session
+from .functions import json_values as J
 from .functions.json_repair import repair_json, repair_messages
 from .operators import allocation as A
 from .operators import extract as X
@@ -41,7 +41,8 @@ FC_RECORDS = "fc_records"
 CALL_RECORDS = "call_records"
 CHAT_RECORDS = "chat_records"
 CHAT_EXPORTS = "chat_exports"
-RAW_TABLES = (FC_RECORDS, CHAT_RECORDS, CHAT_EXPORTS)
+TYPED_RECORDS = "typed_records"
+RAW_TABLES = (FC_RECORDS, CHAT_RECORDS, CHAT_EXPORTS, TYPED_RECORDS)
 TEST_SIZE = SP.DEFAULT_TEST_SIZE
 SEED = S.DEFAULT_SEED
 SIZES = list(SB.DEFAULT_SIZES)
@@ -77,15 +78,16 @@ def _materialize(df: DataFrame, path: str, partition_by: list[str] | None = None
 # ------------------------------------------------------------ sources and sinks
 
 def ingest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the raw snapshot as a flat raw table (nested cells as JSON text) and read it back."""
+    """Save the raw snapshot as a raw table of declared columns and read it back."""
     raw = IO.read_records(spark, table_path(tables_dir, FC_RECORDS), schema=IO.RAW_SCHEMA)
     session.prepare(spark)
-    flat = raw.select(*[
-        F.to_json(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(f.name)
-        for f in raw.schema.fields
-    ])
-    return _materialize(flat, output_dir(spark, tables_dir, "raw", FC_RECORDS))
+    return _materialize(raw, output_dir(spark, tables_dir, "raw", FC_RECORDS))
+
+
+def ingest_typed_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save a snapshot stored with nested types as a flat raw table, nested cells as JSON text."""
+    typed = _read(spark, tables_dir, TYPED_RECORDS)
+    return _materialize(J.flat_cells(typed), output_dir(spark, tables_dir, "raw", TYPED_RECORDS))
 
 
 def load_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,6 +232,11 @@ def normalize_chat_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _normalize_and_write(spark, tables_dir, _read(spark, tables_dir, CHAT_EXPORTS), CHAT_EXPORTS)
 
 
+def normalize_typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalize a snapshot whose tools, answers, transcripts and arguments are nested values."""
+    return _normalize_and_write(spark, tables_dir, _read(spark, tables_dir, TYPED_RECORDS), TYPED_RECORDS)
+
+
 def normalize_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows that normalization drops, with which parts were missing.
 
@@ -361,6 +368,12 @@ def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _materialize(split, output_dir(spark, tables_dir, "split", "assignment", uuid.uuid4().hex))
 
 
+def _split_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids, labels and sides of the default split, written once without the records' texts."""
+    labels = SP.split_labels(_read(spark, tables_dir, CALL_RECORDS), TEST_SIZE, SEED)
+    return _materialize(labels, output_dir(spark, tables_dir, "split", "labels", uuid.uuid4().hex))
+
+
 def _split_counts(split: DataFrame) -> DataFrame:
     return St.group_label_counts(split, "split")
 
@@ -379,23 +392,23 @@ def train_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = St.with_full(_split_counts(_split(spark, tables_dir)), "split")
+    counts = St.with_full(_split_counts(_split_labels(spark, tables_dir)), "split")
     return St.distribution(counts, "split")
 
 
 def split_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cover = St.coverage(St.with_full(_split_counts(_split(spark, tables_dir)), "split"), "split")
+    cover = St.coverage(St.with_full(_split_counts(_split_labels(spark, tables_dir)), "split"), "split")
     full_tools = F.max(F.when(F.col("split") == St.FULL, F.col("tools"))).over(Window.partitionBy())
     return cover.select("split", "rows", "tools", (F.col("tools") / full_tools).cast("double").alias("coverage"))
 
 
 def approx_tool_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    split = _split(spark, tables_dir)
+    split = _split_labels(spark, tables_dir)
     return K.distinct_labels_estimate(split, "split")
 
 
 def split_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = R.split_report(_split_counts(_split(spark, tables_dir)))
+    lines = R.split_report(_split_counts(_split_labels(spark, tables_dir)))
     W.write_report(lines, output_dir(spark, tables_dir, "split", "report"))
     return lines
 

@@ -8,6 +8,8 @@ rule below is a Spark expression over canonical JSON text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,8 +66,8 @@ def json_cell(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
     if isinstance(dtype, T.StringType):
         return repair_json(F.col(name))
-    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(F.col(name))
+    if J.is_nested(dtype):
+        return J.from_typed(F.col(name), dtype)
     return F.lit(None).cast("string")
 
 
@@ -149,13 +151,25 @@ def tools_from_map(tools: Column) -> Column:
     return J.array_of(F.transform(staged, spec))
 
 
+def _flat_name(df: DataFrame, number: Callable[[Column], Column]) -> Column:
+    """The first truthy flat name column; where that holds a number, ``number`` of it."""
+    chosen = F.lit(None).cast("string")
+    for n in reversed(_present(df, FLAT_NAME_COLUMNS)):
+        c, dtype = F.col(n), df.schema[n].dataType
+        if isinstance(dtype, T.StringType):
+            chosen = F.when(is_truthy_text(c), c).otherwise(chosen)
+        elif isinstance(dtype, T.NumericType):
+            chosen = F.when(c != 0, number(c)).otherwise(chosen)
+    return chosen
+
+
 def tools_from_name(df: DataFrame) -> Column:
     """``[{"name": n}]`` from the first truthy flat name column, stripped.
 
     White space alone is truthy and wins, then strips to nothing, giving NULL.
+    A number other than 0 wins, too, but names no tool.
     """
-    candidate = first_truthy_text([F.col(n) for n in _present(df, FLAT_NAME_COLUMNS, strings_only=True)])
-    name = non_blank(candidate)
+    name = non_blank(_flat_name(df, lambda _: F.lit(None).cast("string")))
     return F.when(name.isNotNull(), F.concat(F.lit('[{"name":'), J.quote(name), F.lit("}]")))
 
 
@@ -271,22 +285,24 @@ def with_gold_from_fields(df: DataFrame, out: str = "gold_call", only_if: Column
     """Add the gold call built from flat tool-name and argument columns.
 
     Name: first truthy of ``tool_name``, ``function_name``, ``name``, kept as
-    is.  Arguments: first truthy of ``arguments``, ``args``, ``parameters``,
-    parsed leniently; falsy or unparsable gives ``{}``, a truthy non-object
-    gives ``{"_raw": value}``.  ``only_if`` limits the work to rows that still
+    is, numbers as text.  Arguments: first truthy of ``arguments``, ``args``,
+    ``parameters``, text parsed leniently and nested values taken as they are;
+    falsy or unparsable gives ``{}``, a truthy non-object gives ``{"_raw": value}``.  ``only_if`` limits the work to rows that still
     need this fallback.
     """
     tmp = _Temp(out)
     name, parsed = tmp("name"), tmp("parsed")
-    candidate = first_truthy_text([F.col(n) for n in _present(df, FLAT_NAME_COLUMNS, strings_only=True)])
+    candidate = _flat_name(df, lambda c: c.cast("string"))
     arg_text = first_truthy_text([F.col(n) for n in _present(df, FLAT_ARGUMENT_COLUMNS, strings_only=True)])
     staged = df.withColumn(name, candidate if only_if is None else F.when(only_if, candidate))
-    arg_columns = _present(df, FLAT_ARGUMENT_COLUMNS, strings_only=True)
-    if all(PARSED_PREFIX + n in df.columns for n in arg_columns):
-        # the first truthy text, as parsed up front (NULL and JSON null both give {})
+    types = {n: df.schema[n].dataType for n in _present(df, FLAT_ARGUMENT_COLUMNS)}
+    types = {n: t for n, t in types.items() if isinstance(t, T.StringType) or J.is_nested(t)}
+    if all(PARSED_PREFIX + n in df.columns or J.is_nested(t) for n, t in types.items()) or any(map(J.is_nested, types.values())):
+        # the first truthy cell as JSON (NULL and JSON null both give {})
         chosen = F.lit(None).cast("string")
-        for n in reversed(arg_columns):
-            chosen = F.when(is_truthy_text(F.col(n)), F.col(PARSED_PREFIX + n)).otherwise(chosen)
+        for n, t in reversed(types.items()):
+            truthy = is_truthy_text(F.col(n)) if isinstance(t, T.StringType) else J.is_truthy(json_cell(df, n))
+            chosen = F.when(truthy, json_cell(df, n)).otherwise(chosen)
         staged = staged.withColumn(parsed, F.when(F.col(name).isNotNull(), chosen))
     else:
         staged = staged.withColumn(parsed, repair_json_value(F.when(F.col(name).isNotNull(), arg_text)))
@@ -382,7 +398,7 @@ def with_message_view(df: DataFrame, out: str = "view", name: str = MESSAGES_COL
         return df.withColumn(out, _typed_message_view(F.col(name)))
     tmp = _Temp(out)
     as_json = tmp("json")
-    staged = df.withColumn(as_json, F.to_json(F.col(name)))
+    staged = df.withColumn(as_json, J.from_typed(F.col(name), dtype))
     return staged.withColumn(out, _json_message_view(F.col(as_json))).drop(*tmp.names)
 
 

@@ -80,6 +80,17 @@ def stratified_sample(labelled: DataFrame, k: int, seed: int = S.DEFAULT_SEED, l
     return S.draw_prefixes(keys, limits, label, id_col, seed, stage, max_total=k)
 
 
+def split_labels(records: DataFrame, test_size: int = DEFAULT_TEST_SIZE, seed: int = S.DEFAULT_SEED,
+                 id_col: str = "record_id") -> DataFrame:
+    """``id, label, split`` of the same split as :func:`train_test_split`, for counting.
+
+    Only ids and labels are moved, never the records' texts.
+    """
+    check_columns(records)
+    keys, test_ids = _draw_test(with_label(records), test_size, seed, id_col, "label", True)
+    return _with_split(keys, test_ids, id_col, test_size)
+
+
 def train_test_split(records: DataFrame, test_size: int = DEFAULT_TEST_SIZE, seed: int = S.DEFAULT_SEED,
                      tool_key: str = DEFAULT_TOOL_KEY, id_col: str = "record_id",
                      label: str = "label", check_ids: bool = True) -> DataFrame:
@@ -91,6 +102,13 @@ def train_test_split(records: DataFrame, test_size: int = DEFAULT_TEST_SIZE, see
     """
     check_columns(records)
     labelled = with_label(records, tool_key=tool_key, out=label)
+    _, test_ids = _draw_test(labelled, test_size, seed, id_col, label, check_ids)
+    return _with_split(labelled, test_ids, id_col, test_size)
+
+
+def _draw_test(labelled: DataFrame, test_size: int, seed: int, id_col: str, label: str,
+               check_ids: bool) -> tuple[DataFrame, DataFrame]:
+    """The ``(id, label)`` table of all records and the ids drawn into the test set."""
     keys = label_keys(labelled, id_col, label)
     counts = A.label_counts(keys, label)
     total = checked_total(keys, id_col) if check_ids else A.total_rows(counts)
@@ -99,8 +117,11 @@ def train_test_split(records: DataFrame, test_size: int = DEFAULT_TEST_SIZE, see
     quotas = A.allocate_quotas(counts, test_size, label, total=total)
     limits = quotas.select(label, "n", F.col("quota").alias("limit")).checkpoint(eager=True)
     drawn = S.draw_prefixes(keys, limits, label, id_col, seed, S.SPLIT_STAGE, max_total=test_size)
-    test_ids = drawn.select(id_col, F.lit(TEST).alias("split"))
-    return join_bounded(labelled, test_ids, id_col, "left", test_size).withColumn(
+    return keys, drawn.select(id_col, F.lit(TEST).alias("split"))
+
+
+def _with_split(rows: DataFrame, test_ids: DataFrame, id_col: str, test_size: int) -> DataFrame:
+    return join_bounded(rows, test_ids, id_col, "left", test_size).withColumn(
         "split", F.coalesce(F.col("split"), F.lit(TRAIN_POOL))
     )
 
