@@ -8,7 +8,7 @@ stage reads all that the stage before kept and is written out before the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callprep.llm import mixing, ngram_join, packing, quality, suffix_dedup
@@ -19,30 +19,49 @@ from callprep.llm.queries import END_ID, tokenizer_path
 PASSAGE_BYTES = 250
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a unique ``doc_id``; ids may be null or repeated and stay in ``own_id``."""
+    return stored(docs.withColumnRenamed("doc_id", "own_id").withColumn("doc_id", F.monotonically_increasing_id()))
+
+
+def with_own_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.drop("doc_id").withColumnRenamed("own_id", "doc_id").select(columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return docs.join(quality.judge(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    rows = with_keys(docs)
+    good = quality.judge(rows).where("kept").select("doc_id")
+    return with_own_ids(rows.join(good, "doc_id", "left_semi"), docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group whose runs of five words agree by four fifths."""
-    groups = ngram_join.near_copies(docs, size=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """The first document of each group whose runs of five words agree by four fifths; null ids come last."""
+    rows = with_keys(docs)
+    groups = ngram_join.near_copies(rows, size=5, percent=80).join(rows.select("doc_id", "own_id"), "doc_id")
+    first = F.min(F.struct(F.isnull("own_id").alias("unnamed"), "own_id", "doc_id")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first.doc_id")
+    return with_own_ids(rows.join(kept, "doc_id", "left_semi"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that others, or they themselves, repeat; none without a word is left."""
-    cut = suffix_dedup.remove_repeats(docs, PASSAGE_BYTES, whole_characters=True).withColumn("text", F.decode("kept", "UTF-8"))
+    cut = suffix_dedup.remove_repeats(with_keys(docs), PASSAGE_BYTES, whole_characters=True).withColumn("text", F.decode("kept", "UTF-8"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    return with_own_ids(cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as many times as the mix takes it."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-            .select(docs.columns))
+    # the mix draws by key, so keys follow from the rows alone: the same documents give the same mix
+    content = F.xxhash64("text", "source")
+    alike = Window.partitionBy("doc_id", content).orderBy(content)
+    key = F.concat_ws(":", F.col("doc_id").cast("string"), content.cast("string"), F.row_number().over(alike).cast("string"))
+    rows = stored(docs.withColumn("own_id", F.col("doc_id")).withColumn("doc_id", key))
+    copies = mixing.mix(rows).where("copies > 0").select("doc_id", "copies")
+    taken = rows.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return with_own_ids(taken, docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

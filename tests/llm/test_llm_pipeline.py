@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import corpus_pipeline
 from callprep.llm.common import read_table, stored
@@ -20,3 +21,19 @@ def test_stages_keep_the_columns_and_run_through(spark):
             left = docs.count()
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert pieces.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_repeated_and_null_ids_lose_no_document(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("aeinorst", k=rng.randint(2, 8))) for _ in range(500)]
+    texts = [" ".join(rng.choices(words, k=120)) for _ in range(8)]  # made up for the test
+    # a row stored twice, one id for two texts, null ids with and without a copy
+    ids = [(0, 0), (0, 0), (1, 1), (1, 2), (None, 3), (None, 4), (None, 4), (5, 5), (None, 5), (6, 6), (7, 7)]
+    docs = spark.createDataFrame([(i, texts[k], "xx", "web") for i, k in ids], "doc_id long, text string, lang string, source string")
+    want = sorted([(0, 0), (1, 1), (1, 2), (None, 3), (None, 4), (5, 5), (6, 6), (7, 7)], key=lambda x: x[1])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, ""))
+        if name != "quality":
+            assert sorted(((r["doc_id"], texts.index(r["text"])) for r in docs.collect()), key=lambda x: x[1]) == want, name
+        else:
+            assert docs.count() == len(ids)
