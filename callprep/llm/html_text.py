@@ -35,7 +35,6 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 HOLDERS = set("ul ol dl table div article section main body td th blockquote".split())
 
 SECTIONS = set("body article main section div td center".split())
-DEPTH = 64
 
 NEVER = set("""head script style template noscript nav footer aside form button select textarea input iframe object
 svg canvas video audio dialog menu title noframes xmp noembed""".split())
@@ -53,7 +52,8 @@ PUNCTUATION = re.compile(r"[.,;:!?。，、！？；：]")
 class Element:
     tag: str
     path: str
-    line: tuple[tuple[int, str], ...]  # number and tag of the innermost elements around it, itself last
+    number: int  # in the order of opening tags
+    parent: Element | None
     boilerplate: bool
     linked: bool
 
@@ -84,7 +84,7 @@ def _boilerplate(tag: str, rest: str, parents: set[str]) -> tuple[bool, str]:
 
 def blocks(page: str) -> Iterator[Block]:
     """The text blocks of a page in order, white space collapsed; broken markup is read as browsers do."""
-    stack = [Element("", "", ((0, "body"),), False, False)]
+    stack = [Element("", "", 0, None, False, False)]
     parts: list[str] = []
     linked, numbers, at = 0, 0, 0
     owner = stack[0]
@@ -141,7 +141,7 @@ def blocks(page: str) -> Iterator[Block]:
             marked, names = _boilerplate(tag, found["rest"], {x.tag for x in stack})
             numbers += 1
             path = top.path if tag in INLINE else f"{top.path}/{tag}" + "".join(f".{n}" for n in names.split()[:2])
-            stack.append(Element(tag, path, (*top.line, (numbers, tag))[-DEPTH:], top.boilerplate or marked,
+            stack.append(Element(tag, path, numbers, top, top.boilerplate or marked,
                                  top.linked or tag == "a"))
         if tag not in INLINE:
             owner = stack[-1]
@@ -174,21 +174,30 @@ def main_text(page: str | None) -> str:
     if not found:
         return ""
     chosen = content_paths(found)
-    weight: dict[tuple[int, str], int] = {}
+    around: dict[int, Element] = {}  # all elements that hold a block
+    weight: dict[int, int] = {}
     for b in found:
-        if b.element.path in chosen:
-            for x in b.element.line:
-                if x[1] in SECTIONS:
-                    weight[x] = weight.get(x, 0) + len(b.text)
-    if not weight:
-        return "\n\n".join(b.text for b in found)
-    # the innermost section that still holds nearly all of the most that one holds
-    most = 0.9 * max(weight.values())
-    article = max(x for x, w in weight.items() if w >= most)
-    line = next(b.element.line for b in found if article in b.element.line)
-    outer = [x for x in line[:line.index(article) + 1] if x[1] == "article"]
-    article = outer[-1] if outer else article
-    return "\n\n".join(b.text for b in found if article in b.element.line)
+        x = b.element
+        if x.path in chosen:
+            weight[x.number] = weight.get(x.number, 0) + len(b.text)
+        while x and x.number not in around:
+            around[x.number] = x
+            x = x.parent
+    order = sorted(around)
+    for n in reversed(order[1:]):
+        outer = around[n].parent.number
+        weight[outer] = weight.get(outer, 0) + weight.get(n, 0)
+    # the innermost section that still holds nearly all of the text on the selected paths
+    article = max(n for n in order if (not n or around[n].tag in SECTIONS) and weight.get(n, 0) >= 0.9 * weight[0])
+    x = around[article]
+    while x:
+        article = x.number if x.tag == "article" else article
+        x = x.parent
+    inside = {article}
+    for n in order:
+        if n and around[n].parent.number in inside:
+            inside.add(n)
+    return "\n\n".join(b.text for b in found if b.element.number in inside)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -88,6 +88,13 @@ def test_main_text(spark):
     assert len(got) == len(odd)
 
 
+@pytest.mark.parametrize("tag", ["<font>", "<a name=x>", "<div>"])
+def test_main_text_at_any_depth(tag):
+    parts = [f"Paragraph {i}, with some text; it goes on for a while." for i in range(200)]
+    page = "<body><article>" + "".join(f"{tag}<p>{x}</p>" for x in parts) + "</article><div>Elsewhere.</div>"
+    assert html_text.main_text(page) == "\n\n".join(parts)
+
+
 def test_warc_derivatives(spark, tmp_path):
     # made-up responses
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-A: 1\r\nx-a: 2\r\n\r\n<title>T\xe9</title><p>caf\xe9 <a href='b?x=1&amp;y'>go</a>"
