@@ -4,15 +4,17 @@ All text below one path of tags, such as ``body > article > p``, plays the same
 part in a page.  For each path the text length and the punctuation are summed
 and set against the number of text blocks and the length of linked text.  The
 two ratios are smoothed over neighbouring paths, fused and compared with a
-threshold.  The element that holds most of the text on the selected paths is
-the article; its blocks make up the main text, without the parts that tags and
-class names mark as boilerplate.
+threshold.  The article is the ``<article>`` that holds nearly all text on the
+selected paths, or else the innermost element around all of it and all headings.
+Its blocks make up the main text, without the parts that tags and class names
+mark as boilerplate.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,6 +37,7 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 HOLDERS = set("ul ol dl table div article section main body td th blockquote".split())
 
 SECTIONS = set("body article main section div td center".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 NEVER = set("""head script style template noscript nav footer aside form button select textarea input iframe object
 svg canvas video audio dialog menu title noframes xmp noembed""".split())
@@ -175,29 +178,40 @@ def main_text(page: str | None) -> str:
         return ""
     chosen = content_paths(found)
     around: dict[int, Element] = {}  # all elements that hold a block
-    weight: dict[int, int] = {}
+    weight: Counter[int] = Counter()  # text on the selected paths in each element
+    marks: Counter[int] = Counter()  # blocks on the selected paths and headings in each element
     for b in found:
         x = b.element
-        if x.path in chosen:
-            weight[x.number] = weight.get(x.number, 0) + len(b.text)
+        selected = x.path in chosen
+        weight[x.number] += selected * len(b.text)
+        marks[x.number] += selected or x.tag in HEADINGS
         while x and x.number not in around:
             around[x.number] = x
             x = x.parent
     order = sorted(around)
     for n in reversed(order[1:]):
         outer = around[n].parent.number
-        weight[outer] = weight.get(outer, 0) + weight.get(n, 0)
-    # the innermost section that still holds nearly all of the text on the selected paths
-    article = max(n for n in order if (not n or around[n].tag in SECTIONS) and weight.get(n, 0) >= 0.9 * weight[0])
-    x = around[article]
-    while x:
-        article = x.number if x.tag == "article" else article
-        x = x.parent
-    inside = {article}
-    for n in order:
-        if n and around[n].parent.number in inside:
-            inside.add(n)
-    return "\n\n".join(b.text for b in found if b.element.number in inside)
+        weight[outer] += weight[n]
+        marks[outer] += marks[n]
+
+    def within(top: int) -> set[int]:
+        inside = {top}
+        for n in order:
+            if n and around[n].parent.number in inside:
+                inside.add(n)
+        return inside
+
+    # a page that tags its article says where it ends
+    nearly_all = [n for n in order if weight[n] >= 0.9 * weight[0]]
+    tagged = [n for n in nearly_all if around[n].tag == "article"]
+    if tagged:
+        inside = within(tagged[0])
+        return "\n\n".join(b.text for b in found if b.element.number in inside)
+    # else it reaches as far as selected text and headings do; around its core, other blocks of links are navigation
+    core = max(n for n in nearly_all if not n or around[n].tag in SECTIONS)
+    inside, central = within(min(core, max(n for n in order if marks[n] == marks[0]))), within(core)
+    return "\n\n".join(b.text for b in found if b.element.number in inside and (
+        b.element.number in central or b.element.path in chosen or b.element.tag in HEADINGS or b.linked < len(b.text)))
 
 
 def extract(pages: DataFrame) -> DataFrame:

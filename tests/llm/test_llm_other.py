@@ -95,6 +95,15 @@ def test_main_text_at_any_depth(tag):
     assert html_text.main_text(page) == "\n\n".join(parts)
 
 
+@pytest.mark.parametrize("paragraphs", [1, 5, 100])
+def test_main_text_keeps_the_opening_of_long_articles(paragraphs):
+    lead = "The lead says what it is about, in one sentence, and why it matters."
+    body = [f"Paragraph {i}, with some text; it goes on for a while, as they do." for i in range(paragraphs)]
+    page = (f"<body><div><a href=/>Start</a></div><main><h1>Headline</h1><p>{lead}</p><div>"
+            + "".join(f"<p>{x}</p>" for x in body) + "</div></main><footer>Imprint</footer>")
+    assert html_text.main_text(page) == "\n\n".join(["Headline", lead, *body])
+
+
 def test_warc_derivatives(spark, tmp_path):
     # made-up responses
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-A: 1\r\nx-a: 2\r\n\r\n<title>T\xe9</title><p>caf\xe9 <a href='b?x=1&amp;y'>go</a>"
