@@ -2,12 +2,14 @@
 
 A word that the training texts hold often enough is scored by its frequency in
 each language.  An unseen word is read as character n-grams: the longest known
-one counts, then the longest where that one ends, and so on; each step down to a
-shorter n-gram costs a fixed penalty.  A text's score is the sum over its words.
+one counts, then the longest where that one ends, and so on.  A step down to a
+shorter n-gram would cost all languages the same, so it isn't charged.  A text's
+score is the sum over its words.
 
 Training counts the words of all labelled texts as a Spark aggregation.  The
-model keeps a fixed number of words and n-grams per language, so its size, and
-that of its broadcast, doesn't depend on the corpus.
+model keeps a fixed number of words and n-grams per language, and scores only
+for the languages that have them.  So its size, and that of its broadcast, grows
+with the number of languages but not with the corpus.
 """
 
 from __future__ import annotations
@@ -24,48 +26,69 @@ from pyspark.sql import functions as F
 
 from .common import stored
 
-MAX_LANGUAGES = 100
 WORDS_PER_LANGUAGE = 20_000
 GRAMS_PER_LANGUAGE = 20_000
 LONGEST_GRAM = 4
-STEP_DOWN = np.log(0.4)
 COUNTED_WORDS = 500_000
-KEPT_WORDS = 400_000
+KEPT_SCORES = 4_000_000
+SCORES_AT_ONCE = 2_000_000
 LONGEST_WORD = 40
 
 
+@dataclass
+class Scores:
+    """Log likelihood of items by language: ``unseen``, and what an item adds where it was seen."""
+
+    place: dict[str, int]
+    starts: np.ndarray  # of each item in the next two, and their length
+    langs: np.ndarray
+    gains: np.ndarray
+    unseen: np.ndarray
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of all ranges, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 @dataclass
 class Model:
     languages: list[str]
-    words: dict[str, int]  # row in `word_scores`
-    word_scores: np.ndarray
-    grams: dict[str, int]  # row in `gram_scores`, whose last row is for characters never seen
-    gram_scores: np.ndarray
+    words: Scores
+    grams: Scores
 
     def grams_of(self, word: str) -> list[int]:
         """Rows of the n-grams a word is read as, each the longest known one where the last ended."""
         text, found, i = f" {word} ", [], 0
         while i < len(text):
             for size in range(LONGEST_GRAM, 0, -1):
-                row = self.grams.get(text[i:i + size])
+                row = self.grams.place.get(text[i:i + size])
                 if row is not None:
                     break
-            found.append(-1 if row is None else row)
+            found.append(len(self.grams.place) if row is None else row)
             i += size
         return found
 
-    def score(self, words: list[str]) -> np.ndarray:
-        """Log likelihood of each word in each language; 0 for an empty word."""
-        scores = np.zeros((len(words), len(self.languages)))
-        rows = np.array([self.words.get(w, -1) for w in words], np.int64)
-        scores[rows >= 0] = self.word_scores[rows[rows >= 0]]
-        new = [i for i, w in enumerate(words) if rows[i] < 0 and w]
-        if new:
-            parts = [self.grams_of(words[i]) for i in new]
-            sizes = np.array([len(p) for p in parts])
-            flat = self.gram_scores[np.fromiter((x for p in parts for x in p), np.int64, sizes.sum())]
-            scores[new] = np.add.reduceat(flat, np.cumsum(sizes) - sizes) / sizes[:, None]
-        return scores
+    def score(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """How many languages each word gains in, these languages, the gains, and whether it is read as n-grams."""
+        rows = np.array([self.words.place.get(w, -1) for w in words], np.int64)
+        new = (rows < 0) & np.array([bool(w) for w in words], bool)
+        parts = [self.grams_of(words[i]) for i in np.flatnonzero(new)]
+        lengths = np.array([len(p) for p in parts], np.int64)
+        gram = np.fromiter((x for p in parts for x in p), np.int64, lengths.sum())
+        owners, langs, gains = [], [], []
+        for of, row, owner, share in ((self.words, rows[rows >= 0], np.flatnonzero(rows >= 0), None),
+                                      (self.grams, gram, np.repeat(np.flatnonzero(new), lengths), np.repeat(1 / lengths, lengths))):
+            sizes = of.starts[row + 1] - of.starts[row]
+            at = spread(of.starts[row], sizes)
+            owners.append(np.repeat(owner, sizes))
+            langs.append(of.langs[at])
+            gains.append(of.gains[at] if share is None else of.gains[at] * np.repeat(share, sizes))
+        # a language's gains from several n-grams of a word are summed
+        keys, which = np.unique(np.concatenate(owners) * len(self.languages) + np.concatenate(langs), return_inverse=True)
+        owner, lang = np.divmod(keys, max(1, len(self.languages)))
+        return (np.bincount(owner, minlength=len(words)), lang.astype(np.int32),
+                np.bincount(which, np.concatenate(gains), len(keys)), new)
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:
@@ -104,34 +127,33 @@ def count_words(labelled: DataFrame) -> DataFrame:
 def train(labelled: DataFrame) -> Model:
     """A model of the languages in ``labelled`` (``lang``, ``text``); rows with a null in either are left out."""
     counts = stored(count_words(labelled.where("lang IS NOT NULL AND text IS NOT NULL")))
-    sizes = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()}
-    languages = sorted(sizes)
+    languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
 
     def most_frequent(items: DataFrame, most: int) -> DataFrame:
         # Spark cuts each task's list before the exchange
         best = Window.partitionBy("lang").orderBy(F.desc("n"), "item")
         return items.withColumn("r", F.row_number().over(best)).where(F.col("r") <= most).drop("r")
 
-    words = stored(most_frequent(counts.where(F.col("lang").isin(languages)).withColumnRenamed("word", "item"),
-                                 WORDS_PER_LANGUAGE))
+    words = stored(most_frequent(counts.withColumnRenamed("word", "item"), WORDS_PER_LANGUAGE))
     padded = F.concat(F.lit(" "), "item", F.lit(" "))
     at = F.sequence(F.lit(1), F.length(padded))
     grams = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(LONGEST_GRAM)), lambda size: F.transform(
         F.filter(at, lambda i: i + size - 1 <= F.length(padded)), lambda i: F.substring(padded, i, size))))
     of_words = words.select("lang", "n", F.explode(grams).alias("item")).groupBy("lang", "item").agg(F.sum("n").alias("n"))
 
-    def table(items: DataFrame) -> tuple[dict[str, int], np.ndarray]:
-        rows = items.select("lang", "item", "n").toPandas()
-        place = {x: i for i, x in enumerate(sorted(set(rows["item"])))}
-        n = np.zeros((len(place) + 1, len(languages)))
-        n[rows["item"].map(place).to_numpy(int), rows["lang"].map(languages.index).to_numpy(int)] = rows["n"]
-        return place, np.log((n + 0.5) / (n.sum(axis=0) + 1))
+    def table(items: DataFrame) -> Scores:
+        rows = items.select("lang", "item", "n").toArrow().combine_chunks()
+        coded = rows["item"].combine_chunks().dictionary_encode() if len(rows) else pa.array([], pa.string()).dictionary_encode()
+        item, n = coded.indices.to_numpy(), rows["n"].to_numpy()
+        lang = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
+        order = np.argsort(item, kind="stable")
+        # one item more, for all that was never seen
+        starts = np.concatenate(([0], np.cumsum(np.bincount(item, minlength=len(coded.dictionary) + 1))))
+        unseen = np.log(0.5 / (np.bincount(lang, n, len(languages)) + 1))
+        return Scores({x: i for i, x in enumerate(coded.dictionary.to_pylist())}, starts,
+                      lang[order].astype(np.int32), np.log(2 * n[order] + 1), unseen)
 
-    known, word_scores = table(words)
-    seen, gram_scores = table(most_frequent(of_words, GRAMS_PER_LANGUAGE))
-    gram_scores += np.array([(LONGEST_GRAM - len(g)) * STEP_DOWN for g in seen] + [LONGEST_GRAM * STEP_DOWN])[:, None]
-    return Model(languages, known, word_scores, seen, gram_scores)
+    return Model(languages, table(words), table(most_frequent(of_words, GRAMS_PER_LANGUAGE)))
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:
@@ -142,31 +164,44 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     without languages.  Ties go to the first language by name.  Other columns
     are ignored and repeated rows are kept.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(vars(model).values()))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = Model(*shared.value)
+        m = shared.value
+        width = len(m.languages)
+        rows = max(1, min(1000, SCORES_AT_ONCE // max(1, width)))
         known: dict[str, int] = {}
-        table = np.zeros((KEPT_WORDS, len(m.languages)))
+        cache = [np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0), np.zeros(0, bool)]
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for at in range(0, whole.num_rows, rows):
+                batch = whole.slice(at, rows)
                 lists = split_words(batch.column(1).fill_null(""))
                 coded = lists.flatten().dictionary_encode()
                 words = coded.dictionary.to_pylist()
+                if len(cache[1]) + len(known) > KEPT_SCORES:
+                    known, cache = {}, [x[:0] for x in cache]
                 new = [w for w in words if w not in known]
-                if len(known) + len(new) > len(table):
-                    known, new = {}, words
-                    table = np.zeros((max(KEPT_WORDS, len(new)), len(m.languages)))
-                table[len(known):len(known) + len(new)] = m.score(new)
-                known.update(zip(new, range(len(known), len(known) + len(new))))
-                scores = table[[known[w] for w in words]] if words else table[:0]
+                if new:
+                    known.update(zip(new, range(len(known), len(known) + len(new))))
+                    cache = [np.concatenate(x) for x in zip(cache, m.score(new))]
+                    starts = np.cumsum(cache[0]) - cache[0]
                 letters = np.array([bool(w) for w in words], bool)
                 which = coded.indices.to_numpy()
                 ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-                upto = np.vstack([np.zeros(len(m.languages)), np.cumsum(scores[which], axis=0, dtype=np.float64)])
-                sums = np.diff(upto[ends], axis=0)
-                some = np.diff(np.concatenate(([0], np.cumsum(letters[which])))[ends]) > 0
+                word = np.array([known[w] for w in words], np.int64)[which]
+                doc = np.repeat(np.arange(len(batch)), np.diff(ends))
+                by_grams = np.bincount(doc, cache[3][word], len(batch))
+                with_letters = np.bincount(doc, letters[which], len(batch))
+                sums = np.outer(with_letters - by_grams, m.words.unseen) + np.outer(by_grams, m.grams.unseen)
+                # gains are added in blocks, so that long texts don't need much memory
+                upto = np.cumsum(cache[0][word])
+                cuts = np.searchsorted(upto, np.arange(SCORES_AT_ONCE, upto[-1] if len(upto) else 0, SCORES_AT_ONCE))
+                for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(word)]):
+                    sizes = cache[0][word[a:b]]
+                    gain = spread(starts[word[a:b]], sizes) if b > a else np.zeros(0, np.int64)
+                    place = np.repeat(doc[a:b] * width, sizes) + cache[1][gain]
+                    sums += np.bincount(place, cache[2][gain], sums.size).reshape(sums.shape)
+                some = with_letters > 0
                 if m.languages:
                     sums -= sums.max(axis=1, keepdims=True)
                     best = sums.argmax(axis=1)

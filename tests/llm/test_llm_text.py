@@ -169,6 +169,14 @@ def test_language_of_odd_texts(spark):
     assert all(0 <= s <= 1 for _, s in got.values())
 
 
+def test_every_labelled_language_is_learned(spark):
+    rng = random.Random(6)
+    own = {f"l{k:03d}": ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(4)] for k in range(130)}  # made up
+    model = language_id.train(spark.createDataFrame([(" ".join(w), k) for k, w in own.items()], "text string, lang string"))
+    got = {r["doc_id"]: r["lang_pred"] for r in language_id.predict(documents(spark, [" ".join(w[:3]) for w in own.values()]), model).collect()}
+    assert [got[i * 3] for i in range(len(own))] == list(own)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).limit(0)
     model = language_id.train(docs)
