@@ -31,7 +31,6 @@ COMMON_WORDS = {
     "es": "de la que el en y a los se del las un por con no una",
 }
 LETTERS = "ABCDEFGHIJKLMNOP"
-MAX_LANGUAGES = 256
 WINDOW = 8
 
 
@@ -130,15 +129,14 @@ def judge(docs: DataFrame, max_class_distance: float = 0.25, max_word_distance:
     their words in repeated runs of eight; they are never kept.  Others are kept
     unless their characters are farther than ``max_class_distance`` from their
     language's or, from ``min_common_words`` words on, their common words farther
-    than ``max_word_distance``.  Languages without a list of common words, and
-    those beyond the ``MAX_LANGUAGES`` largest, skip the comparison they lack.
-    An empty table gives an empty result.
+    than ``max_word_distance``.  Languages without a list of common words skip that
+    comparison.  An empty table gives an empty result.
     """
     measured = stored(measures(docs))
     pooled = lambda name, n: F.array(*[F.sum(F.col(name)[i]) for i in range(n)]).alias(f"ref_{name}")
-    languages = (measured.groupBy("lang").agg(
-        F.sum("n_words").alias("size"), pooled("classes", len(CLASSES) + 1), pooled("common", len(LETTERS) + 1))
-        .orderBy(F.desc("size"), "lang").limit(MAX_LANGUAGES).drop("size"))
+    # stored, so that Spark knows the size and sends the references out while they are small
+    languages = stored(measured.groupBy("lang").agg(
+        pooled("classes", len(CLASSES) + 1), pooled("common", len(LETTERS) + 1)))
     listed = F.col("lang").isin(list(COMMON_WORDS)) & (F.col("n_words") >= min_common_words)
     distances = F.struct(
         js_distance(F.col("classes"), F.col("ref_classes")).alias("class_distance"),
@@ -150,6 +148,6 @@ def judge(docs: DataFrame, max_class_distance: float = 0.25, max_word_distance:
     verdict = bound(distances, lambda d: F.struct(
         failed.alias("base_failed"), (~failed & near(d)).alias("kept"),
         d["class_distance"].alias("class_distance"), d["word_distance"].alias("word_distance")))
-    return (measured.join(F.broadcast(languages), "lang", "left").select(
+    return (measured.join(languages, "lang", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", verdict.alias("v"))
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "v.*"))

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from callprep.llm import language_id, mixing, ngram_join, packing, quality, queries, suffix_dedup
@@ -113,6 +114,12 @@ def test_quality_rejects_what_diverges(spark):
     assert not got.pop(90) and all(got.values())
 
 
+def test_quality_compares_documents_of_every_language(spark):
+    rng = random.Random(9)
+    docs = documents(spark, [made_up_text(rng, 30) for _ in range(300)]).withColumn("lang", F.col("doc_id").cast("string"))
+    assert quality.judge(docs).where("class_distance IS NULL").count() == 0
+
+
 def test_mix(spark, texts):
     docs = documents(spark, texts * 4, ["b", None, "a", "c", "d"])
     rows = mixing.mix(docs).collect()
