@@ -41,6 +41,8 @@ HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 NEVER = set("""head script style template noscript nav footer aside form button select textarea input iframe object
 svg canvas video audio dialog menu title noframes xmp noembed""".split())
+# Of these, the ones whose text a browser does show.
+SHOWN = set("nav footer aside form button".split())
 MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banners?|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alerts?|popups?|modal|"
     r"overlay|sidebars?|menus?|nav\w*|breadcrumbs?|headers?|masthead|footers?|copyright|comments?|disqus|repl(?:y|ies)|"
@@ -54,11 +56,12 @@ PUNCTUATION = re.compile(r"[.,;:!?。，、！？；：]")
 @dataclass
 class Element:
     tag: str
-    path: str
+    path: int  # the same number for all elements below one line of tags and class names
     number: int  # in the order of opening tags
     parent: Element | None
     boilerplate: bool
     linked: bool
+    unseen: bool
 
 
 @dataclass
@@ -68,9 +71,9 @@ class Block:
     linked: int
 
 
-def _boilerplate(tag: str, rest: str, parents: set[str]) -> tuple[bool, str]:
+def _boilerplate(tag: str, rest: str, within: Counter[str]) -> tuple[bool, str]:
     """Whether the tag marks boilerplate, and its class names."""
-    if tag in NEVER or tag == "header" and not parents & {"article", "main"}:
+    if tag in NEVER or tag == "header" and not within["article"] and not within["main"]:
         return True, ""
     names = ""
     for key, *values in ATTRIBUTE.findall(rest):
@@ -87,7 +90,9 @@ def _boilerplate(tag: str, rest: str, parents: set[str]) -> tuple[bool, str]:
 
 def blocks(page: str) -> Iterator[Block]:
     """The text blocks of a page in order, white space collapsed; broken markup is read as browsers do."""
-    stack = [Element("", "", 0, None, False, False)]
+    stack = [Element("", 0, 0, None, False, False, False)]
+    within: Counter[str] = Counter()  # tags of the elements on the stack
+    paths: dict[tuple[int, str], int] = {}
     parts: list[str] = []
     linked, numbers, at = 0, 0, 0
     owner = stack[0]
@@ -124,14 +129,17 @@ def blocks(page: str) -> Iterator[Block]:
         if tag not in INLINE:
             yield from done()
         if found["end"]:
-            if any(x.tag == tag for x in stack):
-                while stack.pop().tag != tag:
-                    pass
+            if within[tag]:
+                closed = None
+                while closed != tag:
+                    closed = stack.pop().tag
+                    within[closed] -= 1
         elif tag not in VOID:
             if tag not in INLINE:
                 close = SIBLINGS.get(tag, set()) | {"p"}
-                for k in range(len(stack) - 1, 0, -1):
+                for k in range(len(stack) - 1, 0, -1) if any(within[t] for t in close) else ():
                     if stack[k].tag in close:
+                        within.subtract(x.tag for x in stack[k:])
                         del stack[k:]
                         break
                     if stack[k].tag in HOLDERS and stack[k].tag not in close:
@@ -141,19 +149,21 @@ def blocks(page: str) -> Iterator[Block]:
                 at = end.end() if end else len(page)
                 continue
             top = stack[-1]
-            marked, names = _boilerplate(tag, found["rest"], {x.tag for x in stack})
+            marked, names = _boilerplate(tag, found["rest"], within)
             numbers += 1
-            path = top.path if tag in INLINE else f"{top.path}/{tag}" + "".join(f".{n}" for n in names.split()[:2])
-            stack.append(Element(tag, path, numbers, top, top.boilerplate or marked,
-                                 top.linked or tag == "a"))
+            step = ".".join([tag, *names.split()[:2]])
+            path = top.path if tag in INLINE else paths.setdefault((top.path, step), len(paths) + 1)
+            stack.append(Element(tag, path, numbers, top, top.boilerplate or marked, top.linked or tag == "a",
+                                 top.unseen or tag in NEVER - SHOWN))
+            within[tag] += 1
         if tag not in INLINE:
             owner = stack[-1]
     yield from done()
 
 
-def content_paths(found: list[Block], threshold: float = 0.5) -> set[str]:
+def content_paths(found: list[Block], threshold: float = 0.5) -> set[int]:
     """Paths whose fused ratio reaches ``threshold`` times the mean over all text."""
-    stats: dict[str, list[float]] = {}
+    stats: dict[int, list[float]] = {}
     for b in found:
         s = stats.setdefault(b.element.path, [0, 0, 0, 0])
         for k, x in enumerate((len(b.text), len(PUNCTUATION.findall(b.text)), 1, b.linked)):

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .html_text import NEVER, blocks
+from .html_text import blocks
 
 SCHEMA = """record_id string, warc_type string, refers_to string, target_uri string, date string, content_type string,
 source_headers map<string,string>, source_digest string, block_digest string, content_length long, block string"""
@@ -59,8 +59,7 @@ def decoded(body: bytes, content_type: str) -> str:
 
 
 def visible_text(page: str) -> str:
-    hidden = NEVER - {"nav", "footer", "aside", "form", "button"}
-    return "\n".join(b.text for b in blocks(page) if not hidden & {tag for _, tag in b.element.line})
+    return "\n".join(b.text for b in blocks(page) if not b.element.unseen)
 
 
 def link_metadata(page: str, base: str) -> str:
