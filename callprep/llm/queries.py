@@ -12,17 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import cover_tree, html_text, language_id, mixing, ngram_join, packing, quality, sharding, suffix_dedup
+from . import (cover_tree, html_text, language_id, line_dedup, mixing, ngram_join, packing, quality, sharding,
+               suffix_dedup, token_alignment, whitening)
 from .common import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_LEVEL = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 END_ID = 2
 OUTPUT_SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file, in the folder that ``TOKENIZER_DIR`` names on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(file: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,3 +81,25 @@ def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose runs of three words agree by nine tenths."""
     return ngram_join.near_copies(read_table(spark, tables_dir, "documents"), size=3, percent=90)
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer agree on each document; the groups are given by their digest."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align(docs, tokenizer_path(BYTE_LEVEL), tokenizer_path(PIECES))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counted = token_alignment.with_popularity(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the lines that earlier documents hold."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four main components of every embedding, uncorrelated and of variance one."""
+    white = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
