@@ -13,6 +13,7 @@ from __future__ import annotations
 import ast
 import json
 import math
+import re
 import sys
 
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from .json_values import NUMBER_MARK, as_written
 from .text import py_strip
 
 # Ship this module's code with the UDFs so executors need not install the package.
@@ -30,6 +32,36 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NULL_JSON = "null"
 
 
+JSON_NUMBER = re.compile(r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?")
+LINE_END = re.compile(rb"\r\n|\r|\n")
+
+
+class Spelled:
+    """A number that Python would write differently, such as ``1.10``, ``1e2``, ``-0`` or ``1e400``.
+
+    Spark's JSON functions would write it differently, too, so it travels through
+    them as a string marked by ``NUMBER_MARK``.
+    """
+
+    def __init__(self, text: str):
+        self.text = text
+
+
+def _number(text: str) -> float | Spelled:
+    value = float(text)
+    return value if repr(value) == text else Spelled(text)
+
+
+def _whole_number(text: str) -> int | Spelled:
+    return Spelled(text) if text == "-0" or len(text) > 4000 else int(text)
+
+
+def _parse_json(text: str, constant):
+    # whole numbers only differ from Python's spelling in these rare cases, and the hook for them is slow
+    unusual = "-0" in text or len(text) > 4000
+    return json.loads(text, parse_constant=constant, parse_float=_number, parse_int=_whole_number if unusual else None)
+
+
 def _no_constant(_: str):
     raise ValueError("NaN and Infinity are not JSON")
 
@@ -38,32 +70,71 @@ def _key(key) -> str:
     """The text of an object key as JSON spells it: Python literals may hold numbers, True or None."""
     if isinstance(key, str):
         return key
+    if isinstance(key, Spelled):
+        return key.text
     if key is None or isinstance(key, (bool, int, float)):
         return json.dumps(key)
     raise ValueError(f"{type(key).__name__} is not an object key")
 
 
-def _plain(value):
-    """Recursively turn a parsed value into one JSON can express, or raise."""
-    if value is None or isinstance(value, (bool, str, int)):
-        return value
-    if isinstance(value, float):
-        return value if math.isfinite(value) else None
-    if isinstance(value, (list, tuple)):
-        return [_plain(v) for v in value]
+def _parse_python(text: str):
+    """The value of one Python literal made of what JSON can express, or raise."""
+    data = text.encode()
+    lines = [0, *(end.end() for end in LINE_END.finditer(data))]
+
+    def number(node: ast.Constant, sign: str):
+        if isinstance(node.value, float):
+            start, end = (lines[line - 1] + at for line, at in ((node.lineno, node.col_offset), (node.end_lineno, node.end_col_offset)))
+            written = sign + data[start:end].decode()
+            if JSON_NUMBER.fullmatch(written):
+                return _number(written)
+            return float(sign + repr(node.value)) if math.isfinite(node.value) else None
+        return Spelled("-0") if sign and node.value == 0 else -node.value if sign else node.value
+
+    def value(node: ast.expr):
+        if isinstance(node, ast.Constant):
+            if node.value is None or isinstance(node.value, (bool, str)):
+                return node.value
+            if isinstance(node.value, (int, float)):
+                return number(node, "")
+        elif isinstance(node, ast.UnaryOp) and isinstance(node.op, (ast.USub, ast.UAdd)):
+            inner = node.operand
+            if isinstance(inner, ast.Constant) and type(inner.value) in (int, float):
+                return number(inner, "-" if isinstance(node.op, ast.USub) else "")
+        elif isinstance(node, (ast.List, ast.Tuple)):
+            return [value(x) for x in node.elts]
+        elif isinstance(node, ast.Dict) and None not in node.keys:
+            # keys that become equal, such as 1 and '1', keep the last value
+            return {_key(value(k)): value(v) for k, v in zip(node.keys, node.values)}
+        raise ValueError("not a JSON value")
+
+    body = ast.parse(text, mode="eval").body
+    if isinstance(body, ast.Tuple):
+        raise ValueError("a top-level tuple is not a list")
+    return value(body)
+
+
+def _write(value) -> str:
+    """Compact JSON of a value that may hold :class:`Spelled` numbers."""
+    if isinstance(value, Spelled):
+        return f'"{NUMBER_MARK}{value.text}"'
+    if isinstance(value, list):
+        return f"[{','.join(map(_write, value))}]"
     if isinstance(value, dict):
-        # keys that become equal, such as 1 and '1', keep the last value
-        return {_key(k): _plain(v) for k, v in value.items()}
-    raise ValueError(f"{type(value).__name__} is not a JSON value")
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_write(v)}" for k, v in value.items()) + "}"
+    return json.dumps(value, ensure_ascii=False)
 
 
 def _dump(value) -> str:
-    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+    try:
+        text = json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+    except TypeError:
+        text = _write(value)
     try:
         text.encode("utf-8")
     except UnicodeEncodeError:
-        # lone surrogates from \ud800-style escapes: keep them escaped
-        text = json.dumps(value, ensure_ascii=True, separators=(",", ":"), allow_nan=False)
+        # lone surrogates from \ud800-style escapes: write them escaped again
+        text = "".join(f"\\u{ord(c):04x}" if "\ud800" <= c <= "\udfff" else c for c in text)
     return text
 
 
@@ -71,16 +142,13 @@ def lenient_value(text):
     """Parse text as JSON (NaN/Infinity -> null), else as one Python literal.
 
     Returns the parsed value, or raises when the text is neither.  A top-level
-    tuple, sets, bytes and other non-JSON literals raise.
+    tuple, sets, bytes and other non-JSON literals raise.  Numbers keep their
+    spelling where JSON allows it.
     """
     try:
-        return _plain(json.loads(text, parse_constant=lambda _: None))
+        return _parse_json(text, lambda _: None)
     except (ValueError, RecursionError):
-        pass
-    value = ast.literal_eval(text)
-    if isinstance(value, tuple):
-        raise ValueError("a top-level tuple is not a list")
-    return _plain(value)
+        return _parse_python(text)
 
 
 def repair_text(text) -> str | None:
@@ -102,7 +170,7 @@ def strict_text(text) -> str | None:
     if text is None:
         return None
     try:
-        return _dump(_plain(json.loads(text, parse_constant=_no_constant)))
+        return _dump(_parse_json(text, _no_constant))
     except Exception:
         return None
 
@@ -156,26 +224,32 @@ _strict_udf = _strict.asNondeterministic()
 _messages_udf = _messages.asNondeterministic()
 
 
-def repair_json_value(col: Column) -> Column:
+# Each of these functions returns final JSON text; with ``marked``, numbers stay marked for further steps.
+
+def _finished(c: Column, marked: bool) -> Column:
+    return c if marked else as_written(c)
+
+
+def repair_json_value(col: Column, marked: bool = False) -> Column:
     """Lenient parse of a text column; canonical JSON, 'null' for a JSON null.
 
     Blank cells never reach Python: they are NULL before the UDF.
     """
     stripped = F.nullif(py_strip(col.cast("string")), F.lit(""))
-    return _repair_udf(stripped)
+    return _finished(_repair_udf(stripped), marked)
 
 
-def repair_json(col: Column) -> Column:
+def repair_json(col: Column, marked: bool = False) -> Column:
     """Lenient parse; canonical JSON text or NULL (JSON null included)."""
-    return F.nullif(repair_json_value(col), F.lit(NULL_JSON))
+    return F.nullif(repair_json_value(col, marked), F.lit(NULL_JSON))
 
 
-def strict_json_value(col: Column) -> Column:
+def strict_json_value(col: Column, marked: bool = False) -> Column:
     """Canonical JSON when the text is one strict JSON value ('null' included)."""
-    return _strict_udf(col.cast("string"))
+    return _finished(_strict_udf(col.cast("string")), marked)
 
 
-def repair_messages(col: Column) -> Column:
+def repair_messages(col: Column, marked: bool = False) -> Column:
     """Canonical JSON array of messages with text ``tool_calls`` parsed, or NULL."""
     stripped = F.nullif(py_strip(col.cast("string")), F.lit(""))
-    return _messages_udf(stripped)
+    return _finished(_messages_udf(stripped), marked)

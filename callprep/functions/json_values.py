@@ -22,6 +22,17 @@ OBJECT, ARRAY, STRING, BOOLEAN, NULL, NUMBER = (
 )
 
 
+# First character of strings that stand for numbers whose spelling Spark's JSON functions would change.
+# It is one of the code points that Unicode sets aside for use inside programs.
+NUMBER_MARK = "\ufdd0"
+
+
+def as_written(c: Column) -> Column:
+    """JSON text with marked numbers as numbers again."""
+    plain = F.regexp_replace(c, f'"{NUMBER_MARK}(-?[0-9][0-9.eE+-]*)"', "$1")
+    return F.when(c.contains(NUMBER_MARK), plain).otherwise(c)
+
+
 def kind(c: Column) -> Column:
     """JSON type of a JSON text, from its first character; NULL for NULL."""
     first = F.substring(c, 1, 1)
@@ -29,7 +40,7 @@ def kind(c: Column) -> Column:
         F.when(c.isNull(), F.lit(None).cast("string"))
         .when(first == "{", OBJECT)
         .when(first == "[", ARRAY)
-        .when(first == '"', STRING)
+        .when(is_string(c), STRING)
         .when(first.isin("t", "f"), BOOLEAN)
         .when(first == "n", NULL)
         .otherwise(NUMBER)
@@ -48,7 +59,7 @@ def is_array(c: Column) -> Column:
 
 
 def is_string(c: Column) -> Column:
-    return c.startswith('"')
+    return c.startswith('"') & ~c.startswith(f'"{NUMBER_MARK}')
 
 
 def is_truthy(c: Column) -> Column:
@@ -56,8 +67,8 @@ def is_truthy(c: Column) -> Column:
     return (
         F.when(c.isNull(), F.lit(False))
         .when(c.isin("{}", "[]", '""', "false", "null"), F.lit(False))
-        .when(c.startswith("{") | c.startswith("[") | c.startswith('"') | c.startswith("t"), F.lit(True))
-        .otherwise(F.coalesce(c.try_cast("double") != 0, F.lit(True)))
+        .when(c.startswith("{") | c.startswith("[") | is_string(c) | c.startswith("t"), F.lit(True))
+        .otherwise(F.coalesce(F.translate(c, f'"{NUMBER_MARK}', "").try_cast("double") != 0, F.lit(True)))
     )
 
 
@@ -81,7 +92,7 @@ def unquote(c: Column) -> Column:
 
 def as_text(c: Column) -> Column:
     """A JSON value as text: strings unquoted, anything else as its JSON."""
-    return F.when(is_string(c), unquote(c)).otherwise(c)
+    return F.when(is_string(c), unquote(c)).otherwise(as_written(c))
 
 
 def _exact(raw: Column, typed: Column) -> Column:

@@ -161,7 +161,7 @@ def tools_from_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tools_from_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _read(spark, tables_dir, FC_RECORDS)
-    parsed = raw.select("record_id", repair_json(F.col("tools")).alias("_tools"))
+    parsed = raw.select("record_id", repair_json(F.col("tools"), marked=True).alias("_tools"))
     objects = parsed.filter(F.substring("_tools", 1, 1) == "{")
     return objects.select("record_id", X.tools_from_map(F.col("_tools")).alias("tools"))
 
@@ -175,7 +175,7 @@ def tools_from_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_call(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _read(spark, tables_dir, FC_RECORDS).withColumn("_answers", repair_json(F.col("answers")))
+    raw = _read(spark, tables_dir, FC_RECORDS).withColumn("_answers", repair_json(F.col("answers"), marked=True))
     offered = raw.withColumn("_offered", X.offered_call(F.col("_answers")))
     return X.with_normalized_call(offered, "_offered", "call").select("record_id", "call")
 

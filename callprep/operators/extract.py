@@ -65,7 +65,7 @@ def json_cell(df: DataFrame, name: str) -> Column:
         return F.col(PARSED_PREFIX + name)
     dtype = df.schema[name].dataType
     if isinstance(dtype, T.StringType):
-        return repair_json(F.col(name))
+        return repair_json(F.col(name), marked=True)
     if J.is_nested(dtype):
         return J.from_typed(F.col(name), dtype)
     return F.lit(None).cast("string")
@@ -80,9 +80,9 @@ def with_parsed_cells(df: DataFrame) -> DataFrame:
     added ``__json_<name>`` columns are picked up by the extraction rules.
     """
     names = _present(df, TOOLS_ALIASES + ANSWER_ALIASES + FLAT_ARGUMENT_COLUMNS, strings_only=True)
-    cells = {PARSED_PREFIX + n: repair_json(F.col(n)) for n in names}
+    cells = {PARSED_PREFIX + n: repair_json(F.col(n), marked=True) for n in names}
     if MESSAGES_COLUMN in df.columns and isinstance(df.schema[MESSAGES_COLUMN].dataType, T.StringType):
-        cells[PARSED_PREFIX + MESSAGES_COLUMN] = repair_messages(F.col(MESSAGES_COLUMN))
+        cells[PARSED_PREFIX + MESSAGES_COLUMN] = repair_messages(F.col(MESSAGES_COLUMN), marked=True)
     return df.withColumns(cells) if cells else df
 
 
@@ -148,7 +148,7 @@ def tools_from_map(tools: Column) -> Column:
             F.size(rest) > 0, F.concat(head, F.lit(","), F.array_join(rest, ","), F.lit("}"))
         ).otherwise(F.concat(head, F.lit("}")))
 
-    return J.array_of(F.transform(staged, spec))
+    return J.as_written(J.array_of(F.transform(staged, spec)))
 
 
 def _flat_name(df: DataFrame, number: Callable[[Column], Column]) -> Column:
@@ -188,7 +188,7 @@ def with_tools_from_aliases(df: DataFrame, out: str = "tools") -> DataFrame:
         F.lit(None).cast("string"),
     ))
     c = F.col(chosen)
-    staged = staged.withColumn(out, F.when(J.is_array(c), c)
+    staged = staged.withColumn(out, F.when(J.is_array(c), J.as_written(c))
                                .when(J.is_object(c), tools_from_map(c))
                                .otherwise(tools_from_name(df)))
     return staged.drop(*tmp.names)
@@ -224,7 +224,7 @@ def with_normalized_calls(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFr
         stage2[args] = J.first_truthy([F.try_element_at(m, F.lit(k)) for k in CALL_ARGUMENT_KEYS])
     staged = staged.withColumns(stage2)
     staged = staged.withColumns({
-        parsed: strict_json_value(F.when(J.is_string(F.col(args)), J.unquote(F.col(args))))
+        parsed: strict_json_value(F.when(J.is_string(F.col(args)), J.unquote(F.col(args))), marked=True)
         for _, _, args, parsed in names
     })
     outputs = {}
@@ -239,7 +239,7 @@ def with_normalized_calls(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFr
         )
         outputs[out] = F.when(
             F.col(name).isNotNull(),
-            J.build_object([("name", J.quote(J.as_text(F.col(name)))), ("arguments", arguments)]),
+            J.as_written(J.build_object([("name", J.quote(J.as_text(F.col(name)))), ("arguments", arguments)])),
         )
     return staged.withColumns(outputs).drop(*tmp.names)
 
@@ -305,7 +305,7 @@ def with_gold_from_fields(df: DataFrame, out: str = "gold_call", only_if: Column
             chosen = F.when(truthy, json_cell(df, n)).otherwise(chosen)
         staged = staged.withColumn(parsed, F.when(F.col(name).isNotNull(), chosen))
     else:
-        staged = staged.withColumn(parsed, repair_json_value(F.when(F.col(name).isNotNull(), arg_text)))
+        staged = staged.withColumn(parsed, repair_json_value(F.when(F.col(name).isNotNull(), arg_text), marked=True))
     p = F.col(parsed)
     arguments = (
         F.when(J.is_object(p), p)
@@ -313,7 +313,7 @@ def with_gold_from_fields(df: DataFrame, out: str = "gold_call", only_if: Column
         .otherwise(F.lit(EMPTY_OBJECT))
     )
     staged = staged.withColumn(out, F.when(
-        F.col(name).isNotNull(), J.build_object([("name", J.quote(F.col(name))), ("arguments", arguments)])
+        F.col(name).isNotNull(), J.as_written(J.build_object([("name", J.quote(F.col(name))), ("arguments", arguments)]))
     ))
     return staged.drop(*tmp.names)
 
@@ -392,7 +392,7 @@ def with_message_view(df: DataFrame, out: str = "view", name: str = MESSAGES_COL
     if isinstance(dtype, T.StringType):
         tmp = _Temp(out)
         repaired = tmp("json")
-        staged = df.withColumn(repaired, repair_messages(F.col(name)))
+        staged = df.withColumn(repaired, repair_messages(F.col(name), marked=True))
         return staged.withColumn(out, _json_message_view(F.col(repaired))).drop(*tmp.names)
     if _is_standard_typed(dtype):
         return df.withColumn(out, _typed_message_view(F.col(name)))
@@ -440,7 +440,7 @@ def with_gold_from_messages(df: DataFrame, view: str, out: str = "gold_call",
     )
     staged = df.withColumn(last, chosen if only_if is None else F.when(only_if, chosen))
     args = F.col(last)["args"]
-    staged = staged.withColumn(parsed, repair_json_value(F.when(J.is_string(args), J.unquote(args))))
+    staged = staged.withColumn(parsed, repair_json_value(F.when(J.is_string(args), J.unquote(args)), marked=True))
     p = F.col(parsed)
     arguments = (
         F.when(J.is_string(args), F.when(J.is_truthy(p), p).otherwise(F.lit(EMPTY_OBJECT)))
@@ -448,6 +448,6 @@ def with_gold_from_messages(df: DataFrame, view: str, out: str = "gold_call",
         .otherwise(F.lit(EMPTY_OBJECT))
     )
     staged = staged.withColumn(out, F.when(
-        F.col(last).isNotNull(), J.build_object([("name", F.col(last)["name"]), ("arguments", arguments)])
+        F.col(last).isNotNull(), J.as_written(J.build_object([("name", F.col(last)["name"]), ("arguments", arguments)]))
     ))
     return staged.drop(*tmp.names)

@@ -10,6 +10,7 @@ import plain_rules as P
 from callprep import session
 from callprep.functions.json_repair import repair_json
 from callprep.operators.labels import with_label
+from callprep.plans.normalize import normalize_records, serialize_records
 from pyspark.sql import functions as F
 
 # made-up cells covering the spellings the rules must tell apart
@@ -26,7 +27,16 @@ REPAIR_CASES = [
     ("  [\"café\", \"東京\", \"\U0001F600\"]\r\n", '["café","東京","\U0001F600"]'),
     ("'just text'", '"just text"'),
     ("oops", None),
-    ("1e2", "100.0"),
+    ("1e2", "1e2"),
+    ("[1.10, 1e2, -0, 1e400, 1E+5, 0.0, -0.0, 12]", "[1.10,1e2,-0,1e400,1E+5,0.0,-0.0,12]"),
+    ("{'a': 1.10, 'b': [1e2, -0, 1e400, -1.50, +2.0], 3: -7,}", '{"a":1.10,"b":[1e2,-0,1e400,-1.50,2.0],"3":-7}'),
+    ("['é', 2.50,\n 0x10, 1_000, .5, 1.]", '["é",2.50,16,1000,0.5,1.0]'),
+    ("{1.10: 'x', True: None}", '{"1.10":"x","true":null}'),
+    ('["\\ud800é", 1.0]', '["\\ud800é",1.0]'),
+    ("[set()]", None),
+    ("{**{}}", None),
+    ("f'x'", None),
+    ("1j", None),
     ("[]", "[]"),
 ]
 
@@ -36,7 +46,20 @@ def test_repair_json(spark, text, want):
     session.prepare(spark)
     df = spark.createDataFrame([(text,)], "t string")
     got = df.select(repair_json(F.col("t"))).first()[0]
-    assert got == want == P.repair(text)
+    assert got == want
+
+
+# made-up records whose numbers are not spelled as Python would
+def test_numbers_stay_as_written_through_normalization(spark):
+    session.prepare(spark)
+    call = '{"name": 1.10, "arguments": {"x": 1e400, "y": [1.10, -0, {"z": 1e2}]}}'
+    want = '{"name":"1.10","arguments":{"x":1e400,"y":[1.10,-0,{"z":1e2}]}}'
+    tools = '[{"name": "t", "default": 2.50}]'
+    raw = spark.createDataFrame([(1, "q", tools, call), (2, "q", tools, f"[{call}]")], "record_id long, query string, tools string, answers string")
+    for r in normalize_records(raw).collect():
+        assert (r["tools"], r["gold_call"]) == ('[{"name":"t","default":2.50}]', want)
+    stored = spark.createDataFrame([(1, "q", tools, call)], "record_id long, query string, tools string, gold_call string")
+    assert serialize_records(stored).first()["gold_call"] == '{"name":1.10,"arguments":{"x":1e400,"y":[1.10,-0,{"z":1e2}]}}'
 
 
 LABEL_CASES = [

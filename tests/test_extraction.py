@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ast
 import json
 from collections import Counter
 
@@ -14,54 +15,60 @@ from callprep import jobs
 FOLDERS = ["sf0.01", "odd"]
 
 
-def _multiset(pairs):
-    return Counter((rid, P.canon(v)) for rid, v in pairs)
-
-
-def _spark_pairs(df, column):
-    return [(r[0], r[1]) for r in df.select("record_id", column).collect()]
-
-
-def _diff(got: Counter, want: Counter):
-    return list((got - want).items())[:5], list((want - got).items())[:5]
-
-
-def _check(df, column, expected):
-    got, want = _multiset(_spark_pairs(df, column)), _multiset(expected)
-    extra, missing = _diff(got, want)
-    assert not extra and not missing, f"extra={extra}\nmissing={missing}"
+def _same_value(written: str | None, cell: str | None) -> bool:
+    """Whether ``written`` says what ``cell`` does; JSON cells keep key order and number spelling."""
+    cell = (cell or "").strip()
+    try:
+        value = P.canon(cell)
+    except ValueError:
+        try:
+            value = ast.literal_eval(cell)
+            value = None if isinstance(value, tuple) else json.loads(json.dumps(value))
+        except (ValueError, SyntaxError, TypeError):
+            value = None
+        return (written and json.loads(written)) == value
+    return (written and P.canon(written)) == value
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_repair_json_columns(spark, folder):
     d = tables(folder)
-    df = jobs.repair_json_columns(spark, d)
-    rows = rows_of(d, "fc_records")
-    for col in jobs.REPAIRED_COLUMNS:
-        _check(df, col, [(r["record_id"], P.repair(r[col])) for r in rows])
+    cells = {(r["record_id"], c): r[c] for r in rows_of(d, "fc_records") for c in jobs.REPAIRED_COLUMNS}
+    written = [((r["record_id"], c), r[c]) for r in jobs.repair_json_columns(spark, d).collect() for c in jobs.REPAIRED_COLUMNS]
+    assert {k for k, _ in written} == set(cells)
+    assert [(k, v, cells[k]) for k, v in written if not _same_value(v, cells[k])] == []
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_repair_chat_messages(spark, folder):
     d = tables(folder)
-    _check(jobs.repair_chat_messages(spark, d), "messages",
-           [(r["record_id"], P.dump_or_none(P.repair_messages(r["messages"]))) for r in rows_of(d, "chat_exports")])
+    cells = {r["record_id"]: r["messages"] for r in rows_of(d, "chat_exports")}
+    for r in jobs.repair_chat_messages(spark, d).collect():
+        if r["messages"] is None:
+            assert _same_value(None, cells[r["record_id"]])
+            continue
+        messages = json.loads(r["messages"])
+        assert not any(isinstance(m.get("tool_calls"), str) for m in messages)
+        for m in messages:
+            m.pop("tool_calls", None)
+        try:
+            raw = json.loads(cells[r["record_id"]])
+        except ValueError:
+            raw = ast.literal_eval(cells[r["record_id"]].strip())
+        assert messages == [{k: v for k, v in m.items() if k != "tool_calls"} for m in raw]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_tool_label_and_serialize(spark, folder):
     d = tables(folder)
-    rows = rows_of(d, "call_records")
-    got = Counter(tuple(r) for r in jobs.tool_label(spark, d).collect())
-    assert got == Counter((r["record_id"], P.tool_label(r["gold_call"])) for r in rows)
-
-    def compact(text):
-        v = P.strict(text)
-        return None if v is P._FAIL else P.dump(v)
-
-    df = jobs.serialize_records(spark, d)
-    _check(df, "tools", [(r["record_id"], compact(r["tools"])) for r in rows])
-    _check(df, "gold_call", [(r["record_id"], compact(r["gold_call"])) for r in rows])
+    rows = {r["record_id"]: r for r in rows_of(d, "call_records")}
+    got = {r[0]: r[1] for r in jobs.tool_label(spark, d).collect()}
+    assert got == {i: P.tool_label(r["gold_call"]) for i, r in rows.items()}
+    for r in jobs.serialize_records(spark, d).collect():
+        for column in ("tools", "gold_call"):
+            cell = rows[r["record_id"]][column]
+            strict = P.strict(cell) is not P._FAIL
+            assert (r[column] is not None) == strict and (not strict or P.canon(r[column]) == P.canon(cell))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
