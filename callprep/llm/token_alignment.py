@@ -18,6 +18,7 @@ import os
 import re
 import sys
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 from types import ModuleType
 
@@ -34,8 +35,8 @@ from tokenizers import Tokenizer
 from ..operators.joins import join_bounded
 from .common import stored
 
-BATCH_BYTES = 4 << 20
-KEPT_LINKS = 4_000_000
+BATCH_BYTES = 1 << 20
+KEPT_LINKS = 1_000_000
 LONG_WINDOW = 16
 SCHEMA = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<a:int,b:int,n:int>>"
 
@@ -51,8 +52,7 @@ class ByteLevel:
     """A byte-level BPE tokenizer file: ``encode`` a text, and the bytes of each id in ``tokens``."""
 
     def __init__(self, path: str):
-        self.careful = Tokenizer.from_file(path)
-        self.careful.encode_special_tokens = True
+        self.path = path
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         others = [b for b in range(256) if b not in PRINTABLE]
@@ -64,6 +64,12 @@ class ByteLevel:
             self.tokens[i] = token
         self.fast = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens={})
 
+    @cached_property
+    def careful(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def encode(self, text: str) -> list[int]:
         if LONG_SPACE.search(text):
             return self.careful.encode(text, add_special_tokens=False).ids
