@@ -8,6 +8,7 @@ Jobs that write outputs put them under the shared work folder of
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import logging
 import uuid
@@ -31,6 +32,7 @@ from .plans import normalize as N
 from .plans import reports as R
 from .plans import split as SP
 from .plans import subsets as SB
+from .plans import tool_choice as TC
 from .sources import readers as IO
 from .sources import writers as W
 from .streaming import jobs as STR
@@ -530,6 +532,55 @@ def split_coverage_by_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return St.shard_test_coverage(_normalized_assignment(spark, tables_dir))
 
 
+def _drawn_subsets(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The default split of all normalized raw records, and the members of its nested training subsets."""
+    split = _normalized_assignment(spark, tables_dir)
+    pool = SP.train_pool(split)
+    plan, clamped, _ = SB.subset_plan(pool, SIZES)
+    return split, SB.nested_members(pool, plan, clamped, SEED, id_col=ROW_ID).checkpoint()
+
+
+def tool_learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tool predicted for every test record after learning from each training subset.
+
+    The share of right answers per subset size is written as a small table.
+    """
+    split, members = _drawn_subsets(spark, tables_dir)
+    rows = split.select(ROW_ID, "query", "tools")
+    # every size adds at most its own number of rows
+    train = join_bounded(rows, members, ROW_ID, "inner", members.count())
+    test = split.where(F.col("split") == St.TEST)
+    predicted = TC.answers(train, test.select(ROW_ID, "query", "tools"), ROW_ID)
+    curve = _materialize(
+        test.select(ROW_ID, "record_id", "label").join(predicted, ROW_ID).select("size", ROW_ID, "record_id", "label", "predicted"),
+        output_dir(spark, tables_dir, "learning_curve", "answers"))
+    W.write_table(TC.right_answers(curve).coalesce(1), output_dir(spark, tables_dir, "learning_curve", "right_answers"))
+    return curve
+
+
+def leak_free_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split normalized raw records so that near-equal requests stay on one side.
+
+    Writes both sides as three-column outputs and each label's distance from its quota.
+    """
+    normalized = _normalized_with_ids(spark, tables_dir)
+    split, distances = SP.leak_free_split(normalized, TEST_SIZE, SEED, ROW_ID)
+    assigned = _materialize(split.join(normalized.select(ROW_ID, "record_id", *W.NORMALIZED_COLUMNS), ROW_ID),
+                            output_dir(spark, tables_dir, "leak_free_split", "assignment", uuid.uuid4().hex))
+    W.write_partitions(assigned, output_dir(spark, tables_dir, "leak_free_split", "outputs"), "split")
+    W.write_table(distances.coalesce(1), output_dir(spark, tables_dir, "leak_free_split", "distances"))
+    return assigned.select(ROW_ID, "record_id", "label", "group_id", "split")
+
+
+def tool_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tool offered or called in any raw snapshot: records offering it, calling it, or calling it unoffered."""
+    # one snapshot after the other: each plan is large, and only its counts are needed
+    counted = [St.tool_catalog(with_label(N.normalize_records(_read(spark, tables_dir, name), keep=[]))).checkpoint()
+               for name in RAW_TABLES]
+    return functools.reduce(DataFrame.unionByName, counted).groupBy("tool").agg(
+        *[F.sum(c).alias(c) for c in ("offered", "called", "called_unoffered")])
+
+
 def raw_to_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records to test set, train pool and nested training subsets."""
     normalized = _normalized_with_ids(spark, tables_dir)

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import py_strip
 from ..sources.readers import RAW_SCHEMA
+from .tool_lists import offered_names
 
 FULL = "full"
 TEST = "test"
@@ -123,3 +124,18 @@ def _profile_select(name: str, text: bool) -> str:
 RAW_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     _profile_select(f.name, isinstance(f.dataType, T.StringType)) for f in RAW_SCHEMA.fields
 )
+
+
+def tool_catalog(labelled: DataFrame) -> DataFrame:
+    """``(tool, offered, called, called_unoffered)`` over normalized records with their ``label``.
+
+    A record counts once for each name it offers and once for the tool it calls.
+    """
+    named = labelled.select(F.col("label").alias("tool"), offered_names(F.col("tools")).alias("names"))
+    unoffered = F.when(F.array_contains("names", F.col("tool")), 0).otherwise(1)
+    roles = F.concat(
+        F.array(F.struct("tool", F.lit(0).alias("offered"), F.lit(1).alias("called"), unoffered.alias("called_unoffered"))),
+        F.transform("names", lambda name: F.struct(
+            name.alias("tool"), F.lit(1).alias("offered"), F.lit(0).alias("called"), F.lit(0).alias("called_unoffered"))))
+    return named.select(F.inline(roles)).groupBy("tool").agg(
+        *[F.sum(c).alias(c) for c in ("offered", "called", "called_unoffered")])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import session
@@ -10,10 +10,12 @@ from ..operators import allocation as A
 from ..operators import sampling as S
 from ..operators.joins import join_bounded
 from ..operators.labels import DEFAULT_TOOL_KEY, with_label
+from ..operators.near_requests import near_equal_groups
 from ..operators.stats import TEST, TRAIN_POOL
 from ..sources.readers import check_columns
 
 DEFAULT_TEST_SIZE = 2000
+GROUP_STAGE = "groups"
 
 # The record ids of a raw snapshot that cannot serve as row identity.
 DUPLICATE_RECORD_IDS_SQL = """
@@ -129,3 +131,54 @@ def _with_split(rows: DataFrame, test_ids: DataFrame, id_col: str, test_size: in
 def train_pool(split: DataFrame) -> DataFrame:
     """Records not drawn into the test set (matched by id only)."""
     return split.filter(F.col("split") == TRAIN_POOL).drop("split")
+
+
+def draw_groups(groups: DataFrame, quotas: DataFrame, seed: int = S.DEFAULT_SEED, label: str = "label",
+                groups_per_bucket: int = S.ROWS_PER_BUCKET) -> DataFrame:
+    """The ``group_id`` of whole groups whose rows come nearest to each label's quota.
+
+    ``groups`` holds ``group_id``, ``label`` and ``size``, ``quotas`` holds ``label`` and
+    ``quota``.  Groups are taken in seeded order; the one that crosses the quota is taken
+    if that ends nearer to it, so a label misses its quota by at most half a group.
+    Labels with many groups are added up in buckets of that order.
+    """
+    order = S.order_hash(seed, GROUP_STAGE, "group_id")
+    placed = groups.withColumn("_h", order).withColumn("_u", S.uniform_of(F.col("_h")))
+    buckets = groups.groupBy(label).agg(F.ceil(F.count(F.lit(1)) / F.lit(groups_per_bucket)).alias("_buckets"))
+    placed = placed.join(buckets, label).withColumn("_bucket", F.floor(F.col("_u") * F.col("_buckets")))
+    earlier = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy(label, "_bucket").agg(F.sum("size").alias("_rows"))
+               .withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows"))
+    within = Window.partitionBy(label, "_bucket").orderBy("_h", "group_id").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.col("_offset") + F.col("_upto") - F.col("size")
+    return (placed.withColumn("_upto", F.sum("size").over(within)).join(offsets, [label, "_bucket"]).join(quotas, label)
+            .where((F.col("quota") - before) * 2 > F.col("size")).select("group_id"))
+
+
+def leak_free_split(records: DataFrame, test_size: int = DEFAULT_TEST_SIZE, seed: int = S.DEFAULT_SEED,
+                    id_col: str = "record_id") -> tuple[DataFrame, DataFrame]:
+    """A stratified split that keeps near-equal requests on one side.
+
+    Returns ``(id, label, group_id, split)`` of every record, and how far each label's
+    test rows are from its quota: ``(label, quota, test_rows, distance)``.  A group
+    counts under its most frequent label; quotas share ``test_size`` by the rows of the
+    groups under each label.  Fails unless there are more than ``test_size`` records.
+    """
+    check_columns(records)
+    labels = session.stored(with_label(records).select(id_col, "label", "query"))
+    total = labels.count()
+    if not 0 < test_size < total:
+        raise ValueError(f"test size must be in (0, {total}), got {test_size}")
+    rows = session.stored(labels.drop("query").join(near_equal_groups(labels, id_col), id_col))
+    groups = session.stored(
+        rows.groupBy("group_id", "label").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("group_id").agg(F.sum("n").alias("size"), F.min_by("label", F.struct(-F.col("n"), "label")).alias("label")))
+    counts = groups.groupBy("label").agg(F.sum("size").alias("n"))
+    quotas = A.allocate_quotas(counts, test_size, total=total).checkpoint()
+    taken = session.stored(draw_groups(groups, quotas.select("label", "quota"), seed))
+    split = rows.join(taken.withColumn("split", F.lit(TEST)), "group_id", "left").select(
+        id_col, "label", "group_id", F.coalesce("split", F.lit(TRAIN_POOL)).alias("split"))
+    drawn = groups.join(taken, "group_id").groupBy("label").agg(F.sum("size").alias("test_rows"))
+    distances = quotas.join(drawn, "label", "left").select(
+        "label", "quota", F.coalesce("test_rows", F.lit(0)).alias("test_rows")).withColumn("distance", F.col("test_rows") - F.col("quota"))
+    return split, distances

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "callprep.output.dir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
@@ -52,6 +53,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's shared checkpoint folder and read back.
+
+    This cuts the lineage, so a lost executor costs a re-read and never a
+    recomputation, and what follows sees one fixed result.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/callprep-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared output root for job outputs.
 
