@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from callprep.llm import mixing, ngram_join, packing, quality, suffix_dedup
 from callprep.llm.common import read_table, stored
 from callprep.llm.queries import END_ID, tokenizer_path
+from callprep.operators.joins import join_bounded
 
 # Passages of some fifty words.
 PASSAGE_BYTES = 250
@@ -28,20 +29,25 @@ def with_own_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.drop("doc_id").withColumnRenamed("own_id", "doc_id").select(columns)
 
 
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` but for those whose ``doc_id`` is in ``dropped``; texts only move when too many ids are dropped to send out."""
+    dropped = stored(dropped.select("doc_id"))
+    return join_bounded(rows, dropped, "doc_id", "left_anti", dropped.count())
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     rows = with_keys(docs)
-    good = quality.judge(rows).where("kept").select("doc_id")
-    return with_own_ids(rows.join(good, "doc_id", "left_semi"), docs.columns)
+    return with_own_ids(without_rows(rows, quality.judge(rows).where("NOT kept")), docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of each group whose runs of five words agree by four fifths; null ids come last."""
     rows = with_keys(docs)
-    groups = ngram_join.near_copies(rows, size=5, percent=80).join(rows.select("doc_id", "own_id"), "doc_id")
+    groups = stored(ngram_join.near_copies(rows, size=5, percent=80).join(rows.select("doc_id", "own_id"), "doc_id"))
     first = F.min(F.struct(F.isnull("own_id").alias("unnamed"), "own_id", "doc_id")).alias("first")
     kept = groups.groupBy("component_id").agg(first).select("first.doc_id")
-    return with_own_ids(rows.join(kept, "doc_id", "left_semi"), docs.columns)
+    return with_own_ids(without_rows(rows, groups.join(kept, "doc_id", "left_anti")), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
