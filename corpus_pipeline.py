@@ -8,6 +8,7 @@ stage reads all that the stage before kept and is written out before the next.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +22,21 @@ PASSAGE_BYTES = 250
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a unique ``doc_id``; ids may be null or repeated and stay in ``own_id``."""
-    return stored(docs.withColumnRenamed("doc_id", "own_id").withColumn("doc_id", F.monotonically_increasing_id()))
+    """``docs`` with a unique ``doc_id``; ids may be null or repeated and stay in ``own_id``.
+
+    The key is the row's place in its file, which is the same however often and in
+    whatever splits the file is read.  Documents that don't come straight from files
+    are stored first.
+    """
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    try:
+        docs.select(*place)
+    except AnalysisException:
+        docs = stored(docs)
+    # one row per file, in the order of their names
+    files = docs.select(place[0]).distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")).cast("long"))
+    placed = docs.select("*", *place).withColumnRenamed("doc_id", "own_id").join(F.broadcast(files), "_file")
+    return placed.withColumn("doc_id", F.shiftleft("_number", 40) + F.col("_row")).drop("_file", "_row", "_number")
 
 
 def with_own_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
