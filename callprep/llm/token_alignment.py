@@ -35,8 +35,8 @@ from tokenizers import Tokenizer
 from ..operators.joins import join_bounded
 from .common import stored
 
-BATCH_BYTES = 1 << 20
-KEPT_LINKS = 1_000_000
+BATCH_BYTES = 2 << 20
+KEPT_LINKS = 2_500_000
 LONG_WINDOW = 16
 SCHEMA = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<a:int,b:int,n:int>>"
 
@@ -70,10 +70,10 @@ class ByteLevel:
         tokenizer.encode_special_tokens = True
         return tokenizer
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         if LONG_SPACE.search(text):
-            return self.careful.encode(text, add_special_tokens=False).ids
-        return self.fast.encode_ordinary(text)
+            return np.array(self.careful.encode(text, add_special_tokens=False).ids, np.int64)
+        return self.fast.encode_to_numpy(text)
 
 
 class Pieces:
@@ -85,8 +85,8 @@ class Pieces:
         self.tokens = [bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode()
                        for i, name in enumerate(names)]
 
-    def encode(self, text: str) -> list[int]:
-        return self.model.encode(text)
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.model.encode(text), np.int64)
 
 
 class Spelling:
@@ -144,8 +144,9 @@ class Aligner:
 
     def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of all texts on both sides, and how many each text has; none for texts that a side spells differently."""
-        found = [(self.a.encode(f" {t}"), self.b.encode(t)) if t else ((), ()) for t in texts]
-        ids = [np.fromiter(chain.from_iterable(f[side] for f in found), np.int64) for side in (0, 1)]
+        none = np.empty(0, np.int64)
+        found = [(self.a.encode(f" {t}"), self.b.encode(t)) if t else (none, none) for t in texts]
+        ids = [np.concatenate([none, *(f[side] for f in found)]).astype(np.int64) for side in (0, 1)]
         counts = [np.array([len(f[side]) for f in found], np.int64) for side in (0, 1)]
         good = np.ones(len(texts), bool)
         for side in (0, 1):
