@@ -24,10 +24,13 @@ from .operators import extract as X
 from .operators import sampling as S
 from .operators import sketches as K
 from .operators import stats as St
+from .operators.call_checks import with_violations
+from .operators.cover import covering_order
 from .operators.labels import UNKNOWN_LABEL, with_label
 from .operators.labels import label_name_collisions as spelling_collisions
 from .operators.joins import join_bounded
 from .operators.rowid import ROW_ID, assign_row_id
+from .operators.tool_lists import called_names
 from .plans import normalize as N
 from .plans import reports as R
 from .plans import split as SP
@@ -572,6 +575,69 @@ def leak_free_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assigned.select(ROW_ID, "record_id", "label", "group_id", "split")
 
 
+def _records_once(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
+    """Normalized raw records without repeated ids (rows of one id are copies), written once."""
+    normalized = N.normalize_records(_read(spark, tables_dir, FC_RECORDS), keep)
+    return session.stored(normalized.dropDuplicates(["record_id"]))
+
+
+def invalid_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where gold calls break the definition of the tool they call: ``(record_id, tool, path, rule)``.
+
+    Writes the records with valid calls as a three-column table, the others with their
+    violations to a quarantine table, and the number of violations per rule.
+    """
+    checked = session.stored(with_violations(_records_once(spark, tables_dir, ["record_id"])))
+    valid = F.size("violations") == 0
+    W.write_table(checked.where(valid).select(*W.NORMALIZED_COLUMNS), output_dir(spark, tables_dir, "checked_calls", "valid"))
+    W.write_table(checked.where(~valid), output_dir(spark, tables_dir, "quarantine", "invalid_calls"))
+    broken = checked.select("record_id", "tool", F.inline("violations"))
+    W.write_table(broken.groupBy("rule").agg(F.count(F.lit(1)).alias("violations")).coalesce(1),
+                  output_dir(spark, tables_dir, "checked_calls", "violations_per_rule"))
+    return broken
+
+
+def grown_snapshot_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carry the test split of all but the last shard over to the whole snapshot.
+
+    The earlier split is written and read back, as if the last shard had arrived later.  Writes both
+    sides as three-column outputs, and how many test records stayed, left and joined.
+    """
+    records = _records_once(spark, tables_dir, ["record_id", "shard"])
+    last = _read(spark, tables_dir, FC_RECORDS).agg(F.max("shard")).first()[0]
+    earlier = _materialize(SP.split_labels(records.where(F.col("shard") != last), TEST_SIZE, SEED),
+                           output_dir(spark, tables_dir, "grown_split", "earlier", uuid.uuid4().hex))
+    split = _materialize(SP.grown_split(with_label(records), earlier, TEST_SIZE, SEED),
+                         output_dir(spark, tables_dir, "grown_split", "assignment", uuid.uuid4().hex))
+    W.write_partitions(records.join(split, "record_id"), output_dir(spark, tables_dir, "grown_split", "outputs"), "split")
+    was_test, is_test = F.col("was") == St.TEST, F.col("split") == St.TEST
+    W.write_table(split.agg(F.count_if(was_test & is_test).alias("stayed"), F.count_if(was_test & ~is_test).alias("left"),
+                            F.count_if(~was_test & is_test).alias("joined")),
+                  output_dir(spark, tables_dir, "grown_split", "changes"))
+    return split.select("record_id", "label", "was", "split")
+
+
+def covering_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transcripts that show the most tools in the fewest examples, in order.
+
+    Writes the whole transcripts of each nested set, and how many of all called tools each set shows.
+    """
+    chats = _read(spark, tables_dir, CHAT_RECORDS)
+    called = session.stored(chats.select("record_id", called_names(F.col("messages")).alias("items")))
+    order = covering_order(called, max(SIZES))
+    places = spark.createDataFrame([(n, *row) for n, row in enumerate(order, 1)],
+                                   "position long, record_id long, round long, new_tools long")
+    sizes = F.filter(F.array(*[F.lit(s).cast("long") for s in SIZES]), lambda size: size >= F.col("position"))
+    members = places.select("record_id", "position", F.explode(sizes).alias("size"))
+    W.write_table(chats.join(F.broadcast(members), "record_id"), output_dir(spark, tables_dir, "covering", "outputs"), ["size"])
+    tools = F.count_distinct("tool").alias("tools")
+    all_tools = called.select(F.explode("items").alias("tool")).agg(tools).first()[0]
+    shown = called.join(F.broadcast(members), "record_id").select("size", F.explode_outer("items").alias("tool"))
+    W.write_table(shown.groupBy("size").agg(tools).withColumn("share", F.col("tools") / F.lit(max(1, all_tools))).coalesce(1),
+                  output_dir(spark, tables_dir, "covering", "coverage"))
+    return places
+
+
 def tool_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tool offered or called in any raw snapshot: records offering it, calling it, or calling it unoffered."""
     # one snapshot after the other: each plan is large, and only its counts are needed

@@ -1,4 +1,4 @@
-"""The tools a record offers, read from its JSON tool list."""
+"""The tools a record offers or a chat transcript calls."""
 
 from __future__ import annotations
 
@@ -19,6 +19,15 @@ def offered_names(tools: Column) -> Column:
     return F.coalesce(F.array_distinct(F.filter(names, lambda name: name.isNotNull())), F.array().cast("array<string>"))
 
 
+def called_names(messages: Column) -> Column:
+    """Distinct non-empty names of all tools that a typed transcript's assistant turns call, in any of their calls."""
+    def names_of(turn: Column) -> Column:
+        return F.coalesce(F.transform(turn["tool_calls"], lambda call: call["function"]["name"]), F.array().cast("array<string>"))
+
+    names = F.flatten(F.transform(F.filter(messages, lambda turn: turn["role"] == "assistant"), names_of))
+    return F.coalesce(F.array_distinct(F.filter(names, lambda name: name != "")), F.array().cast("array<string>"))
+
+
 def words(text: Column) -> Column:
     """Distinct runs of letters and digits, lower-cased; ``get_user_id`` has three."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))

@@ -16,6 +16,8 @@ from ..sources.readers import check_columns
 
 DEFAULT_TEST_SIZE = 2000
 GROUP_STAGE = "groups"
+GROWN_STAGE = "grown"
+NEW = "new"
 
 # The record ids of a raw snapshot that cannot serve as row identity.
 DUPLICATE_RECORD_IDS_SQL = """
@@ -182,3 +184,28 @@ def leak_free_split(records: DataFrame, test_size: int = DEFAULT_TEST_SIZE, seed
     distances = quotas.join(drawn, "label", "left").select(
         "label", "quota", F.coalesce("test_rows", F.lit(0)).alias("test_rows")).withColumn("distance", F.col("test_rows") - F.col("quota"))
     return split, distances
+
+
+def grown_split(labels: DataFrame, earlier: DataFrame, test_size: int = DEFAULT_TEST_SIZE, seed: int = S.DEFAULT_SEED,
+                id_col: str = "record_id") -> DataFrame:
+    """``(id, label, was, split)``: a split carried over to a snapshot that has grown.
+
+    ``labels`` holds ``id`` and ``label`` of all records, ``earlier`` holds ``id`` and ``split`` of
+    those already split; the others are ``new``.  Quotas are drawn up afresh for all records.  Each
+    label fills its quota from its earlier test records, then from new ones, and only then from the
+    earlier train pool, so no more records change sides than the quotas require.  Which records of
+    a kind are taken depends on ``seed`` and their ids alone.
+    """
+    rows = session.stored(labels.select(id_col, "label").join(earlier.select(id_col, F.col("split").alias("was")), id_col, "left")
+                          .withColumn("was", F.coalesce("was", F.lit(NEW))))
+    kinds = rows.groupBy("label", "was").agg(F.count(F.lit(1)).alias("n"))
+    quotas = A.allocate_quotas(kinds.groupBy("label").agg(F.sum("n").alias("n")), test_size).select("label", "quota")
+    turn = F.array_position(F.array(*[F.lit(was) for was in (TEST, NEW, TRAIN_POOL)]), F.col("was"))
+    before = Window.partitionBy("label").orderBy(turn).rowsBetween(Window.unboundedPreceding, -1)
+    open_places = F.col("quota") - F.coalesce(F.sum("n").over(before), F.lit(0))
+    # a label and what its records were make one class to draw from
+    of_kind = F.concat("was", F.lit(":"), "label").alias("kind")
+    limits = kinds.join(quotas, "label").select(
+        of_kind, "n", F.greatest(F.lit(0), F.least("n", open_places)).alias("limit")).checkpoint()
+    drawn = S.draw_prefixes(rows.select(id_col, of_kind), limits, "kind", id_col, seed, GROWN_STAGE, max_total=test_size)
+    return _with_split(rows, drawn.select(id_col, F.lit(TEST).alias("split")), id_col, test_size)
