@@ -24,7 +24,7 @@ from .operators import extract as X
 from .operators import sampling as S
 from .operators import sketches as K
 from .operators import stats as St
-from .operators.call_checks import with_violations
+from .operators.call_checks import call_violations
 from .operators.cover import covering_order
 from .operators.labels import UNKNOWN_LABEL, with_label
 from .operators.labels import label_name_collisions as spelling_collisions
@@ -587,11 +587,12 @@ def invalid_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes the records with valid calls as a three-column table, the others with their
     violations to a quarantine table, and the number of violations per rule.
     """
-    checked = session.stored(with_violations(_records_once(spark, tables_dir, ["record_id"])))
+    records = _records_once(spark, tables_dir, ["record_id"])
+    checked = session.stored(records.withColumn("violations", call_violations(F.col("tools"), F.col("gold_call"))))
     valid = F.size("violations") == 0
     W.write_table(checked.where(valid).select(*W.NORMALIZED_COLUMNS), output_dir(spark, tables_dir, "checked_calls", "valid"))
     W.write_table(checked.where(~valid), output_dir(spark, tables_dir, "quarantine", "invalid_calls"))
-    broken = checked.select("record_id", "tool", F.inline("violations"))
+    broken = checked.select("record_id", F.inline("violations"))
     W.write_table(broken.groupBy("rule").agg(F.count(F.lit(1)).alias("violations")).coalesce(1),
                   output_dir(spark, tables_dir, "checked_calls", "violations_per_rule"))
     return broken

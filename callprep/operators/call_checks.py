@@ -5,8 +5,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
@@ -39,9 +38,8 @@ def misfits(value, kind, path: str) -> list[str]:
     return found
 
 
-def broken_rules(tools: str, gold_call: str) -> list[tuple[str, str]]:
+def broken_rules(tools: str, call: dict) -> list[tuple[str, str]]:
     """``(path, rule)`` for everything in a call that its tool's definition doesn't allow."""
-    call = _load(gold_call)
     offered = _load(tools)
     offered = offered if isinstance(offered, list) else []
     tool = next((t for t in offered if isinstance(t, dict) and t.get("name") == call["name"]), None)
@@ -59,16 +57,18 @@ def broken_rules(tools: str, gold_call: str) -> list[tuple[str, str]]:
     return list(dict.fromkeys(found))
 
 
-VIOLATIONS = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("rule", T.StringType())]))
+VIOLATIONS = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in ("tool", "path", "rule")]))
 
 
 @pandas_udf(VIOLATIONS)
-def _broken_rules(tools: pd.Series, gold_calls: pd.Series) -> pd.Series:
-    return pd.Series([[{"path": p, "rule": r} for p, r in broken_rules(*row)] for row in zip(tools, gold_calls)], dtype=object)
+def _violations(tools: pd.Series, gold_calls: pd.Series) -> pd.Series:
+    calls = gold_calls.map(_load)
+    return pd.Series([[{"tool": call["name"], "path": path, "rule": rule} for path, rule in broken_rules(offered, call)]
+                      for offered, call in zip(tools, calls)], dtype=object)
 
 
 def call_violations(tools: Column, gold_call: Column) -> Column:
-    """``array<struct<path, rule>>`` of what is wrong with a normalized gold call; empty for a valid one.
+    """``array<struct<tool, path, rule>>`` of what is wrong with a normalized gold call; empty for a valid one.
 
     The call is checked against the first offered tool of exactly its name:
 
@@ -80,9 +80,4 @@ def call_violations(tools: Column, gold_call: Column) -> Column:
 
     Tools that don't describe each parameter by an object are checked by name only.
     """
-    return _broken_rules.asNondeterministic()(tools, gold_call)
-
-
-def with_violations(records: DataFrame) -> DataFrame:
-    """Normalized records with their ``violations`` and the name of the called ``tool``."""
-    return records.withColumns({"tool": F.get_json_object("gold_call", "$.name"), "violations": call_violations(F.col("tools"), F.col("gold_call"))})
+    return _violations.asNondeterministic()(tools, gold_call)

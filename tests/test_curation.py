@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import plain_rules as P
 from callprep import jobs, session
-from callprep.operators.call_checks import with_violations
+from callprep.operators.call_checks import call_violations
 from callprep.operators.cover import covering_order
 from callprep.plans import split as SP
 
@@ -23,6 +23,11 @@ LOOKUP = {"name": "lookup", "parameters": {
     "any": {"type": "Path", "default": None}, "free": {"default": 0}}}
 
 
+def violations(spark, tools: str, call: str) -> list[tuple]:
+    records = spark.createDataFrame([(tools, call)], "tools string, gold_call string")
+    return [tuple(v) for v in records.select(call_violations(F.col("tools"), F.col("gold_call"))).first()[0]]
+
+
 @pytest.mark.parametrize("arguments, expected", [
     ('{"city":"Bern"}', set()),
     ("{}", {("city", "missing")}),
@@ -38,12 +43,9 @@ LOOKUP = {"name": "lookup", "parameters": {
     ('{"city":"a","any":[null],"free":null}', set()),
 ])
 def test_violations_of_one_call(spark, arguments, expected):
-    session.prepare(spark)
     offered = json.dumps([3, {"name": "other"}, LOOKUP, {"name": "lookup", "parameters": {}}])
     call = '{"name":"lookup","arguments":%s}' % arguments
-    row = with_violations(spark.createDataFrame([(offered, call)], "tools string, gold_call string")).first()
-    assert row["tool"] == "lookup" and {tuple(v) for v in row["violations"]} == expected
-    assert len(row["violations"]) == len(expected)
+    assert sorted(violations(spark, offered, call)) == sorted(("lookup", *v) for v in expected)
 
 
 @pytest.mark.parametrize("tools, expected", [
@@ -52,9 +54,7 @@ def test_violations_of_one_call(spark, arguments, expected):
     ('[{"name":"lookup","parameters":{}}]', [("x", "unknown")]),
 ])
 def test_calls_of_tools_without_usable_parameters(spark, tools, expected):
-    session.prepare(spark)
-    row = with_violations(spark.createDataFrame([(tools, '{"name":"lookup","arguments":{"x":1}}')], "tools string, gold_call string")).first()
-    assert [tuple(v) for v in row["violations"]] == expected
+    assert violations(spark, tools, '{"name":"lookup","arguments":{"x":1}}') == [("lookup", *v) for v in expected]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
