@@ -12,7 +12,7 @@ import os
 import sys
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 from types import ModuleType
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 CONTEXT = 4096
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 KEPT_WORDS = 1_000_000
 # White space of Unicode, at which the tokenizer's own pattern always cuts.
 WHITE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
@@ -57,12 +57,14 @@ class WordEncoder:
         parts = pc.split_pattern_regex(texts, f"[{WHITE}]+")
         coded = parts.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
-        new = [w for w in words if w not in self.rows]
-        if len(self.rows) + len(new) > KEPT_WORDS:
+        found = np.fromiter(map(self.rows.get, words, repeat(-1)), np.int64, len(words))
+        if len(self.rows) + np.count_nonzero(found < 0) > KEPT_WORDS:
             self.forget()
-            new = words
-        self.learn(new)
-        rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
+            found[:] = -1
+        new = np.flatnonzero(found < 0)
+        found[new] = len(self.rows) + np.arange(len(new))
+        self.learn([words[k] for k in new.tolist()])
+        rows = found[coded.indices.to_numpy()]
         lengths = self.ends[rows + 1] - self.ends[rows]
         upto = np.concatenate(([0], np.cumsum(lengths)))
         ids = self.ids[np.arange(upto[-1]) + np.repeat(self.ends[rows] - upto[:-1], lengths)]
