@@ -26,11 +26,12 @@ from .operators import sketches as K
 from .operators import stats as St
 from .operators.call_checks import call_violations
 from .operators.cover import covering_order
+from .operators.distractors import closest_tools, with_more_tools, word_weights
 from .operators.labels import UNKNOWN_LABEL, with_label
 from .operators.labels import label_name_collisions as spelling_collisions
 from .operators.joins import join_bounded
 from .operators.rowid import ROW_ID, assign_row_id
-from .operators.tool_lists import called_names
+from .operators.tool_lists import called_names, offered_names, tool_definitions, words
 from .plans import normalize as N
 from .plans import reports as R
 from .plans import split as SP
@@ -639,6 +640,20 @@ def covering_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places
 
 
+def hard_distractors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five tools most easily mistaken for the right one, for each normalized raw record.
+
+    Writes the records with these tools added to their tool lists.
+    """
+    records = _records_once(spark, tables_dir, ["record_id"])
+    definitions = session.stored(tool_definitions(records))
+    asked = with_label(records).select("record_id", words(F.col("query")).alias("words"),
+                                       F.array_append(offered_names(F.col("tools")), F.col("label")).alias("known"))
+    found = _materialize(closest_tools(asked, word_weights(definitions)), output_dir(spark, tables_dir, "distractors", "tools"))
+    W.write_table(with_more_tools(records, found, definitions), output_dir(spark, tables_dir, "distractors", "records"))
+    return found
+
+
 def tool_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tool offered or called in any raw snapshot: records offering it, calling it, or calling it unoffered."""
     # one snapshot after the other: each plan is large, and only its counts are needed
