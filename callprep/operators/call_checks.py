@@ -46,7 +46,8 @@ def broken_rules(tools: str, call: dict) -> list[tuple[str, str]]:
     if tool is None:
         return [("", NOT_OFFERED)]
     parameters, arguments = tool.get("parameters"), call["arguments"]
-    if not isinstance(parameters, dict) or not all(isinstance(p, dict) for p in parameters.values()):
+    described = isinstance(parameters, dict) and all(isinstance(p, dict) for p in parameters.values())
+    if not described or not isinstance(arguments, dict):
         return []
     found = [(name, UNKNOWN) for name in arguments if name not in parameters]
     for name, parameter in parameters.items():
@@ -63,7 +64,7 @@ VIOLATIONS = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for n
 @pandas_udf(VIOLATIONS)
 def _violations(tools: pd.Series, gold_calls: pd.Series) -> pd.Series:
     calls = gold_calls.map(_load)
-    return pd.Series([[{"tool": call["name"], "path": path, "rule": rule} for path, rule in broken_rules(offered, call)]
+    return pd.Series([[{"tool": call["name"] if isinstance(call["name"], str) else None, "path": path, "rule": rule} for path, rule in broken_rules(offered, call)]
                       for offered, call in zip(tools, calls)], dtype=object)
 
 
@@ -78,6 +79,7 @@ def call_violations(tools: Column, gold_call: Column) -> Column:
     * ``type``: a value that doesn't fit its parameter's type.  ``List[...]`` types are checked
       element by element at any depth; types other than those of ``VALUE_TYPES`` take anything.
 
-    Tools that don't describe each parameter by an object are checked by name only.
+    Tools that don't describe each parameter by an object, and calls whose arguments are no object,
+    are checked by name only.  ``tool`` is null where a call's name is no text.
     """
     return _violations.asNondeterministic()(tools, gold_call)

@@ -57,6 +57,12 @@ def test_calls_of_tools_without_usable_parameters(spark, tools, expected):
     assert violations(spark, tools, '{"name":"lookup","arguments":{"x":1}}') == [("lookup", *v) for v in expected]
 
 
+def test_calls_of_unusual_shape(spark):
+    offered = json.dumps([LOOKUP])
+    assert violations(spark, offered, '{"name":"lookup","arguments":7}') == []
+    assert violations(spark, offered, '{"name":7,"arguments":{}}') == [(None, "", "not_offered")]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_invalid_calls_and_valid_records_make_up_the_table(spark, scale):
     folder = tables(scale)
