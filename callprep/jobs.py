@@ -26,7 +26,9 @@ from .operators import sketches as K
 from .operators import stats as St
 from .operators.call_checks import call_violations
 from .operators.cover import covering_order
+from .operators.chats import chat_messages
 from .operators.distractors import closest_tools, with_more_tools, word_weights
+from .operators.few_shot import closest_examples, prompts
 from .operators.labels import UNKNOWN_LABEL, with_label
 from .operators.labels import label_name_collisions as spelling_collisions
 from .operators.joins import join_bounded
@@ -340,7 +342,7 @@ def nested_quotas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_shuffle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.shuffle_ranks(_labelled(spark, tables_dir), seed=SEED, stage=S.SUBSET_STAGE)
+    return S.shuffle_ranks(SP.label_keys(_labelled(spark, tables_dir)), seed=SEED, stage=S.SUBSET_STAGE)
 
 
 def stratified_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -536,12 +538,78 @@ def split_coverage_by_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return St.shard_test_coverage(_normalized_assignment(spark, tables_dir))
 
 
+def _pool_subsets(pool: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The members of a train pool's nested subsets, and the subsets' sizes."""
+    plan, clamped, _ = SB.subset_plan(pool, SIZES)
+    return SB.nested_members(pool, plan, clamped, SEED, id_col=ROW_ID).checkpoint(), clamped
+
+
 def _drawn_subsets(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The default split of all normalized raw records, and the members of its nested training subsets."""
     split = _normalized_assignment(spark, tables_dir)
+    return split, _pool_subsets(SP.train_pool(split))[0]
+
+
+def prepare_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test set, train pool and nested subsets as CSV, prepared from raw snapshots in CSV with guessed column types.
+
+    Writes both raw snapshots and the normalized table as CSV, one CSV folder per part, and both reports.
+    """
+    place = functools.partial(output_dir, spark, tables_dir, "csv_files")
+    normalized = []
+    for name in (FC_RECORDS, TYPED_RECORDS):
+        W.write_csv(J.flat_cells(_read(spark, tables_dir, name)), place("raw", name))
+        raw = IO.read_csv_guessing_types(spark, place("raw", name))
+        normalized.append(N.normalize_records(IO.spread(raw)))
+    W.write_csv(functools.reduce(DataFrame.unionByName, normalized), place("normalized"))
+    records = assign_row_id(IO.read_checked(spark, place("normalized"), "csv"), ["record_id"])
+    split = session.stored(SP.train_test_split(records, TEST_SIZE, SEED, id_col=ROW_ID))
     pool = SP.train_pool(split)
-    plan, clamped, _ = SB.subset_plan(pool, SIZES)
-    return split, SB.nested_members(pool, plan, clamped, SEED, id_col=ROW_ID).checkpoint()
+    members, clamped = _pool_subsets(pool)
+    subsets = join_bounded(pool, members.drop("label"), ROW_ID, "inner", members.count()).withColumn(
+        "part", F.concat(F.lit("train_"), F.col("size").cast("string")))
+    columns = ["part", *W.NORMALIZED_COLUMNS]
+    W.write_csv(split.withColumnRenamed("split", "part").select(columns).unionByName(subsets.select(columns)), place("parts"), ["part"])
+    W.write_report(R.split_report(_split_counts(split)), place("split_report"))
+    W.write_report(R.subset_report(A.label_counts(pool), St.group_label_counts(members, "size"), clamped), place("subset_report"))
+    return IO.read_records(spark, place("parts"), "csv").select(columns)
+
+
+def _test_and_subset_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of the default test set and of each nested subset, named by ``role``."""
+    split, members = _drawn_subsets(spark, tables_dir)
+    in_subset = members.select(ROW_ID, F.concat(F.lit("train_"), F.col("size").cast("string")).alias("role"))
+    subsets = join_bounded(split, in_subset, ROW_ID, "inner", members.count())
+    test = split.where(F.col("split") == St.TEST).withColumn("role", F.lit(St.TEST))
+    return test.unionByName(subsets).select("role", ROW_ID, *W.NORMALIZED_COLUMNS)
+
+
+def training_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test set and nested training subsets as chat transcripts for fine-tuning a model on tool calls.
+
+    Writes one folder per role, with one JSON object of ``messages`` and ``tools`` per line.
+    """
+    records = _test_and_subset_records(spark, tables_dir)
+    chats = session.stored(records.select("role", ROW_ID, chat_messages(F.col("query"), F.col("gold_call")).alias("messages"), "tools"))
+    lines = chats.select("role", J.build_object([("messages", F.col("messages")), ("tools", F.col("tools"))]).alias("line"))
+    lines.write.mode("overwrite").partitionBy("role").text(output_dir(spark, tables_dir, "training_chats"))
+    return chats
+
+
+def few_shot_prompts(spark: SparkSession, tables_dir: str, shots: int = 5) -> DataFrame:
+    """The solved examples of each training subset most similar to every test request.
+
+    Writes one prompt per size and test record: the examples with their calls, then the
+    record's own tools and request.
+    """
+    split, members = _drawn_subsets(spark, tables_dir)
+    records = split.select(ROW_ID, *W.NORMALIZED_COLUMNS)
+    examples = session.stored(join_bounded(records, members.groupBy(ROW_ID).agg(F.collect_set("size").alias("sizes")),
+                                           ROW_ID, "inner", members.count()))
+    test = split.where(F.col("split") == St.TEST).select(ROW_ID, "query", "tools")
+    found = _materialize(closest_examples(test, examples, ROW_ID, shots), output_dir(spark, tables_dir, "few_shot", "examples"))
+    W.write_table(prompts(test, found, examples, ROW_ID), output_dir(spark, tables_dir, "few_shot", "prompts"), ["size"])
+    return found
 
 
 def tool_learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ Large labels never land in one task:
   threshold a few standard deviations above ``q / n`` (a prefix of the same
   order), then checks that every label kept enough rows and widens the
   threshold for any that did not, so the result stays exact.
-* :func:`shuffle_ranks`, which ranks every row, cuts labels larger than
-  ``rows_per_bucket`` into hash-range buckets, ranks within buckets and adds
-  each bucket's offset.
+* :func:`ranked` cuts labels larger than ``rows_per_bucket`` into hash-range
+  buckets, ranks within buckets and adds each bucket's offset.  Full shuffles
+  and large draws both use it.
 """
 
 from __future__ import annotations
@@ -53,16 +53,24 @@ def shuffle_ranks(df: DataFrame, label: str = "label", id_col: str = "record_id"
                   seed: int = DEFAULT_SEED, stage: str = SUBSET_STAGE,
                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """``(id, label, rank)``: each label's rows ranked 1..n in seeded random order."""
-    keys = keyed(df, label, id_col, seed, stage)
-    counts = keys.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
+    return ranked(keyed(df, label, id_col, seed, stage), label, id_col, rows_per_bucket).select(id_col, label, "rank")
+
+
+def ranked(keys: DataFrame, label: str, id_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Hashed ``keys`` with each row's ``rank`` in its label; no task orders much more than ``rows_per_bucket`` rows.
+
+    Buckets share the range of hashes that a label's rows cover, so they are
+    as even for a prefix of its order as for all its rows.
+    """
+    counts = keys.groupBy(label).agg(F.count(F.lit(1)).alias("_n"), F.max("_u").alias("_top"))
     # at most total / rows_per_bucket labels are large enough to be cut
     hot = counts.filter(F.col("_n") > rows_per_bucket).select(
-        label, F.ceil(F.col("_n") / F.lit(rows_per_bucket)).alias("_buckets")
+        label, "_top", F.ceil(F.col("_n") / F.lit(rows_per_bucket)).alias("_buckets")
     )
     bucketed = keys.join(F.broadcast(hot), label, "left").withColumn(
         "_bucket",
-        F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
-            F.least(F.floor(F.col("_u") * F.col("_buckets")), F.col("_buckets") - 1)
+        F.when(F.col("_buckets").isNull() | (F.col("_top") == 0), F.lit(0)).otherwise(
+            F.least(F.floor(F.col("_u") / F.col("_top") * F.col("_buckets")), F.col("_buckets") - 1)
         ),
     )
     # offsets: rows in earlier buckets of the same label (one row per bucket of a hot label)
@@ -74,14 +82,8 @@ def shuffle_ranks(df: DataFrame, label: str = "label", id_col: str = "record_id"
         .select(label, "_bucket", "_offset")
     )
     local = Window.partitionBy(label, "_bucket").orderBy("_h", id_col)
-    ranked = bucketed.withColumn("_local", F.row_number().over(local))
-    return (
-        ranked.join(F.broadcast(offsets), [label, "_bucket"], "left")
-        .select(
-            id_col, label,
-            (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("long").alias("rank"),
-        )
-    )
+    placed = bucketed.withColumn("_local", F.row_number().over(local)).join(F.broadcast(offsets), [label, "_bucket"], "left")
+    return placed.select(*keys.columns, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("long").alias("rank"))
 
 
 def _threshold(limit: Column, n: Column, sigmas: float) -> Column:
@@ -92,14 +94,15 @@ def _threshold(limit: Column, n: Column, sigmas: float) -> Column:
 
 def draw_prefixes(df: DataFrame, limits: DataFrame, label: str = "label", id_col: str = "record_id",
                   seed: int = DEFAULT_SEED, stage: str = SPLIT_STAGE, max_total: int | None = None,
-                  sigmas: float = 8.0) -> DataFrame:
+                  sigmas: float = 8.0, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """``(id, label, rank)`` of each label's first ``limit`` rows in seeded order.
 
     ``limits`` holds ``(label, n, limit)`` with ``limit <= n``.  ``max_total``
     bounds ``sum(limit)``; it decides whether the per-label thresholds can be
     broadcast.  The few candidate rows are checkpointed once, counted, and
     ranked; labels that kept fewer than their limit (a many-sigma event) are
-    drawn again from all their rows.
+    drawn again from all their rows.  Draws that may take more than
+    ``rows_per_bucket`` rows of one label rank them in buckets.
     """
     wanted = limits.filter(F.col("limit") > 0).select(
         label, "limit", _threshold(F.col("limit"), F.col("n"), sigmas).alias("_t")
@@ -120,9 +123,9 @@ def draw_prefixes(df: DataFrame, limits: DataFrame, label: str = "label", id_col
             .checkpoint(eager=True)
         )
 
-    order = Window.partitionBy(label).orderBy("_h", id_col)
-    return (
-        candidates.withColumn("rank", F.row_number().over(order).cast("long"))
-        .filter(F.col("rank") <= F.col("limit"))
-        .select(id_col, label, "rank")
-    )
+    if max_total is not None and max_total <= rows_per_bucket:
+        order = Window.partitionBy(label).orderBy("_h", id_col)
+        places = candidates.withColumn("rank", F.row_number().over(order).cast("long"))
+    else:
+        places = ranked(candidates, label, id_col, rows_per_bucket)
+    return places.filter(F.col("rank") <= F.col("limit")).select(id_col, label, "rank")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
@@ -55,18 +56,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_records(spark: SparkSession, path: str, fmt: str = "parquet",
-                 schema: T.StructType | None = None) -> DataFrame:
-    """Read a table, failing with a clear error when ``path`` does not exist."""
+                 schema: T.StructType | None = None, infer: bool = False) -> DataFrame:
+    """Read a table, failing with a clear error when ``path`` does not exist; ``infer`` guesses the types of CSV columns."""
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no table at {path}")
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS)
+        reader = reader.options(inferSchema=str(infer).lower(), **CSV_OPTIONS)
     return reader.format(fmt).load(path)
 
 
+def read_csv_guessing_types(spark: SparkSession, path: str) -> DataFrame:
+    """CSV whose columns hold numbers or booleans if all their filled cells do, and text otherwise.
+
+    Dates stay text as written.  Empty cells are null; ``NA`` and the like are text.
+    """
+    guessed = read_records(spark, path, "csv", infer=True).schema
+    plain = (T.NumericType, T.BooleanType)
+    schema = T.StructType([f if isinstance(f.dataType, plain) else T.StructField(f.name, T.StringType()) for f in guessed])
+    cells = read_records(spark, path, "csv", schema)
+    return cells.withColumns({f.name: F.nullif(cells[f"`{f.name}`"], F.lit("")) for f in schema
+                              if isinstance(f.dataType, T.StringType)})
+
+
 def load_source(spark: SparkSession, primary: str, fallback: str, fmt: str = "parquet",
                 schema: T.StructType | None = None) -> DataFrame:
     """Raw records from ``primary``, or from ``fallback`` when ``primary`` does not exist.

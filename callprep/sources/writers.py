@@ -17,7 +17,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """UTF-8 CSV folder with a header and every value quoted, replacing what is there.
 
     Quoting every value keeps outer spaces, line breaks, commas and quotes;
@@ -25,7 +25,10 @@ def write_csv(df: DataFrame, path: str) -> None:
     microseconds.
     """
     options = {k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}
-    df.write.mode("overwrite").options(quoteAll="true", **options).csv(path)
+    writer = df.write.mode("overwrite").options(quoteAll="true", **options)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
 
 
 def write_partitions(df: DataFrame, path: str, by: str) -> None:

@@ -92,8 +92,23 @@ def test_class_shuffle_buckets_hot_labels(spark):
     assert sorted(map(tuple, whole)) == sorted(map(tuple, cut))
 
 
+@pytest.mark.parametrize("limit", [3, 900, 1000])
+def test_large_draws_rank_in_buckets(spark, limit):
+    """Cutting a draw into buckets takes the same rows in the same order as ranking it whole."""
+    rows = spark.range(1100).select(F.col("id").alias("record_id"), F.when(F.col("id") < 1000, "hot").otherwise("rare").alias("label"))
+    limits = spark.createDataFrame([("hot", 1000, limit), ("rare", 100, 2)], "label string, n long, limit long")
+    whole = S.draw_prefixes(rows, limits, max_total=limit + 2).collect()
+    cut = S.draw_prefixes(rows, limits, max_total=limit + 2, rows_per_bucket=7).collect()
+    assert len(whole) == limit + 2 and sorted(map(tuple, whole)) == sorted(map(tuple, cut))
+
+
 def test_train_test_split_default(spark):
     rows = jobs.train_test_split(spark, tables("sf0.1")).collect()
+    # the written parts hold the same records, and the report counts them
+    written = spark.read.parquet(jobs.output_dir(spark, tables("sf0.1"), "split", "outputs"))
+    assert Counter(r["split"] for r in written.select("split").collect()) == Counter(r["split"] for r in rows)
+    report = spark.read.text(jobs.output_dir(spark, tables("sf0.1"), "split", "report")).collect()
+    assert "- test: 2000" in {r["value"] for r in report}
     labels = _labels("sf0.1")
     assert {r["record_id"]: r["label"] for r in rows} == labels
     quotas = P.largest_remainder(P.label_counts(labels.values()), 2000)
