@@ -33,6 +33,7 @@ from .operators.labels import UNKNOWN_LABEL, with_label
 from .operators.labels import label_name_collisions as spelling_collisions
 from .operators.joins import join_bounded
 from .operators.rowid import ROW_ID, assign_row_id
+from .operators.tool_aliases import same_tools as tools_with_twins
 from .operators.tool_lists import called_names, offered_names, tool_definitions, words
 from .plans import normalize as N
 from .plans import reports as R
@@ -722,6 +723,12 @@ def hard_distractors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found
 
 
+def same_tools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tools offered under several names: each name with the first name of its group."""
+    offered = N.normalize_records(_read(spark, tables_dir, FC_RECORDS)).select("tools")
+    return _materialize(tools_with_twins(session.stored(tool_definitions(offered))), output_dir(spark, tables_dir, "same_tools"))
+
+
 def tool_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tool offered or called in any raw snapshot: records offering it, calling it, or calling it unoffered."""
     # one snapshot after the other: each plan is large, and only its counts are needed
@@ -787,3 +794,12 @@ def streaming_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder, pattern = _table_stream(spark, tables_dir, CALL_RECORDS)
     return STR.assign_split_stream(spark, folder, source.schema, output, checkpoint, STREAM_TEST_FRACTION,
                                    SEED, file_pattern=pattern)
+
+
+def streaming_stratified_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stratified sample of exact size from records that arrive as a stream."""
+    source = _read(spark, tables_dir, CALL_RECORDS)
+    output, checkpoint = _stream_dirs(spark, tables_dir, "stratified_sample")
+    folder, pattern = _table_stream(spark, tables_dir, CALL_RECORDS)
+    return STR.stratified_sample_stream(spark, folder, source.schema, output, checkpoint, DRIFT_TEST_SIZE,
+                                        SEED, file_pattern=pattern).select("record_id", "label")

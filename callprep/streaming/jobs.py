@@ -8,12 +8,16 @@ suits scheduled runs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.allocation import allocate_quotas
 from ..operators.labels import with_label
-from ..operators.sampling import SPLIT_STAGE, order_hash, uniform_of
+from ..operators.sampling import SPLIT_STAGE, order_hash, ranked, uniform_of
 from ..operators.stats import TEST, TRAIN_POOL
 from ..plans.normalize import NORMALIZED, normalize_records
 
@@ -109,3 +113,46 @@ def assign_split_stream(spark: SparkSession, source: str, schema: T.StructType,
         T.StructType([schema[id_col], T.StructField("label", T.StringType()),
                       T.StructField("split", T.StringType())])
     ).parquet(output)
+
+
+def stratified_sample_stream(spark: SparkSession, source: str, schema: T.StructType, output: str,
+                             checkpoint: str, k: int, seed: int = 2025, id_col: str = "record_id",
+                             tool_key: str = "tool_name", max_files_per_trigger: int | None = None,
+                             file_pattern: str | None = None) -> DataFrame:
+    """``(id, label, rank)`` of exactly ``k`` of all records that have arrived, each label by its quota.
+
+    The rows are those of a batch draw from the same records.  State holds, per label and
+    range of hashes, how many records came and the ``k`` of them that come first in the
+    seeded order; no label can ever need more.  The ranges spread a frequent label over tasks.
+    Each batch writes the state it changed to a folder of its own, and the newest counts, so
+    a batch that is run again changes nothing.
+    """
+    id_type = schema[id_col].dataType.simpleString()
+    held = f"n long, hashes array<string>, ids array<{id_type}>"
+
+    def keep_first(key: tuple[str, str], frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        n, hashes, ids = state.get if state.exists else (0, [], [])
+        first = list(zip(hashes, ids))
+        for frame in frames:
+            n += len(frame)
+            first = sorted(first + list(zip(frame["hash"].tolist(), frame["id"].tolist())))[:k]
+        hashes, ids = [h for h, _ in first], [i for _, i in first]
+        state.update((n, hashes, ids))
+        yield pd.DataFrame({"label": [key[0]], "part": [key[1]], "n": [n], "hashes": [hashes], "ids": [ids]})
+
+    stream = with_label(read_stream(spark, source, schema, max_files_per_trigger, file_pattern), tool_key=tool_key)
+    keys = stream.select("label", order_hash(seed, SPLIT_STAGE, id_col).alias("hash"), F.col(id_col).alias("id"))
+    reservoirs = keys.withColumn("part", F.substring("hash", 1, 1)).groupBy("label", "part").applyInPandasWithState(
+        keep_first, f"label string, part string, {held}", held, "update", "NoTimeout")
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/epoch={epoch}")
+
+    _run(reservoirs.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint))
+    newest = spark.read.parquet(output).groupBy("label", "part").agg(
+        F.max_by(F.struct("n", "hashes", "ids"), "epoch").alias("held")).select("label", "held.*")
+    quotas = allocate_quotas(newest.groupBy("label").agg(F.sum("n").alias("n")), k).select("label", "quota")
+    rows = newest.select("label", F.explode(F.arrays_zip("hashes", "ids")).alias("row")).select(
+        F.col("row.ids").alias(id_col), "label", F.col("row.hashes").alias("_h"), uniform_of(F.col("row.hashes")).alias("_u"))
+    places = ranked(rows, "label", id_col)
+    return places.join(quotas, "label").where(F.col("rank") <= F.col("quota")).select(id_col, "label", "rank")

@@ -1,4 +1,4 @@
-"""Preparation between CSV files, chat transcripts for fine-tuning and few-shot prompts."""
+"""CSV files, chat transcripts, few-shot prompts, tools of several names, and samples drawn from a stream."""
 
 from __future__ import annotations
 
@@ -14,9 +14,13 @@ from callprep import jobs, session
 from callprep.functions.json_repair import repair_messages
 from callprep.operators.chats import chat_messages
 from callprep.operators.few_shot import closest_examples
+from callprep.operators.labels import with_label
+from callprep.operators.tool_aliases import same_tools
 from callprep.plans import normalize as N
+from callprep.plans import split as SP
 from callprep.sources import readers as IO
 from callprep.sources import writers as W
+from callprep.streaming.jobs import stratified_sample_stream
 
 
 def test_guessed_types(spark, tmp_path):
@@ -111,3 +115,28 @@ def test_few_shot_prompts(spark):
     assert prompts.count() == len(found) / 5
     text = prompts.first()["prompt"]
     assert text.count("\nCall: {") >= 5 and text.endswith("\nCall:")
+
+
+def test_same_tools(spark):
+    # made-up definitions: b is a with reordered parameters and other wording, c has another type, d another description
+    def tool(name, parameters, description="Weather of a city."):
+        return name, description, json.dumps({"name": name, "description": description, "parameters": parameters})
+
+    city, day = {"type": "str", "description": "City."}, {"type": "int", "default": 1}
+    rows = [tool("a", {"city": city, "day": day}), tool("b", {"day": {"default": 1, "type": "int"}, "city": {"type": "str"}}, "weather of a CITY"),
+            tool("c", {"city": city, "day": {"type": "str", "default": 1}}), tool("d", {"city": city, "day": day}, "Rain"),
+            tool("e", {"description": city}), tool("f", {}), tool("g", None), tool("h", {}, None), tool("i", {}, None)]
+    got = same_tools(spark.createDataFrame(rows, "tool string, description string, definition string"))
+    assert {tuple(r) for r in got.collect()} == {("a", "a", 2), ("b", "a", 2), ("f", "f", 2), ("g", "f", 2)}
+
+
+def test_streamed_sample_equals_batch_draw(spark, tmp_path):
+    records = spark.read.parquet(f"{tables('sf0.01')}/call_records.parquet")
+    session.prepare(spark)
+    source, places = tmp_path / "arriving", [str(tmp_path / name) for name in ("output", "state")]
+    for part, rows in enumerate(records.randomSplit([1.0, 2.0], 3)):
+        rows.coalesce(2).write.mode("append").parquet(str(source))
+        # the second run goes on from the first one's state
+        streamed = stratified_sample_stream(spark, str(source), records.schema, *places, k=60, max_files_per_trigger=1)
+        batch = SP.stratified_sample(with_label(spark.read.parquet(str(source))), 60)
+        assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect())), part

@@ -138,7 +138,12 @@ def test_train_test_split_rejects_bad_input(spark):
 
 def test_training_subsets_nested_and_exact(spark):
     folder = tables("sf0.01")
-    rows = jobs.nested_subsets(spark, folder).collect()
+    rows = jobs.training_subsets(spark, folder).collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, jobs.nested_subsets(spark, folder).collect()))
+    written = spark.read.parquet(jobs.output_dir(spark, folder, "subsets", "outputs"))
+    assert Counter(r["size"] for r in written.collect()) == Counter(r["size"] for r in rows)
+    report = spark.read.text(jobs.output_dir(spark, folder, "subsets", "report")).collect()
+    assert {f"## train_{r['size']}" for r in rows} <= {r["value"] for r in report}
     labels = _labels("sf0.01")
     want = P.nested_taken(P.label_counts(labels.values()), jobs.SIZES)
     members = defaultdict(set)
