@@ -7,13 +7,15 @@ shorter n-gram would cost all languages the same, so it isn't charged.  A text's
 score is the sum over its words.
 
 Training counts the words of all labelled texts as a Spark aggregation.  The
-model keeps a fixed number of words and n-grams per language, and scores only
-for the languages that have them.  So its size, and that of its broadcast, grows
-with the number of languages but not with the corpus.
+model keeps the words and n-grams that make up a stated share of their language,
+and scores only for the languages that have them.  One share's inverse bounds how
+many there can be.  So its size, and that of its broadcast, grows with the number
+of languages but not with the corpus.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,13 +23,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import stored
 
-WORDS_PER_LANGUAGE = 20_000
-GRAMS_PER_LANGUAGE = 20_000
+# What a word or n-gram must make up of its language to be known.
+WORD_SHARE = 5e-6
+GRAM_SHARE = 5e-6
 LONGEST_GRAM = 4
 COUNTED_WORDS = 500_000
 KEPT_SCORES = 4_000_000
@@ -129,17 +133,17 @@ def train(labelled: DataFrame) -> Model:
     counts = stored(count_words(labelled.where("lang IS NOT NULL AND text IS NOT NULL")))
     languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
 
-    def most_frequent(items: DataFrame, most: int) -> DataFrame:
-        # Spark cuts each task's list before the exchange
-        best = Window.partitionBy("lang").orderBy(F.desc("n"), "item")
-        return items.withColumn("r", F.row_number().over(best)).where(F.col("r") <= most).drop("r")
+    def known(items: DataFrame, share: float) -> DataFrame:
+        totals = items.groupBy("lang").agg(F.sum("n").alias("total"))
+        # one row per language
+        return items.join(F.broadcast(totals), "lang").where(F.col("n") >= share * F.col("total")).drop("total")
 
-    words = stored(most_frequent(counts.withColumnRenamed("word", "item"), WORDS_PER_LANGUAGE))
+    words = stored(known(counts.withColumnRenamed("word", "item"), WORD_SHARE))
     padded = F.concat(F.lit(" "), "item", F.lit(" "))
     at = F.sequence(F.lit(1), F.length(padded))
     grams = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(LONGEST_GRAM)), lambda size: F.transform(
         F.filter(at, lambda i: i + size - 1 <= F.length(padded)), lambda i: F.substring(padded, i, size))))
-    of_words = words.select("lang", "n", F.explode(grams).alias("item")).groupBy("lang", "item").agg(F.sum("n").alias("n"))
+    of_words = stored(words.select("lang", "n", F.explode(grams).alias("item")).groupBy("lang", "item").agg(F.sum("n").alias("n")))
 
     def table(items: DataFrame) -> Scores:
         rows = items.select("lang", "item", "n").toArrow().combine_chunks()
@@ -153,7 +157,7 @@ def train(labelled: DataFrame) -> Model:
         return Scores({x: i for i, x in enumerate(coded.dictionary.to_pylist())}, starts,
                       lang[order].astype(np.int32), np.log(2 * n[order] + 1), unseen)
 
-    return Model(languages, table(words), table(most_frequent(of_words, GRAMS_PER_LANGUAGE)))
+    return Model(languages, table(words), table(known(of_words, GRAM_SHARE)))
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:
@@ -164,10 +168,11 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     without languages.  Ties go to the first language by name.  Other columns
     are ignored and repeated rows are kept.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # with its class, so executors need not install this package
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+        m = pickle.loads(shared.value)
         width = len(m.languages)
         rows = max(1, min(1000, SCORES_AT_ONCE // max(1, width)))
         known: dict[str, int] = {}
