@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 import plain_rules as P
 from callprep import jobs, session
-from callprep.operators.near_requests import near_equal_groups
+from callprep.operators.near_requests import near_equal_groups, request_sequences
 from callprep.operators.stats import tool_catalog
 from callprep.plans import split as SP
 from callprep.plans import tool_choice as TC
@@ -52,6 +53,14 @@ def test_near_equal_groups(spark, percent):
     assert {r["id"]: r["group_id"] for r in got.collect()} == plain_groups(requests, percent)
 
 
+def test_long_requests_are_split_into_words_once(spark):
+    # splitting again for each sequence would take minutes
+    long = spark.range(1).select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(30_000)), lambda i: i.cast("string")), " ").alias("query"))
+    started = time.monotonic()
+    assert long.select(F.size(request_sequences(F.col("query")))).first()[0] == 29_998
+    assert time.monotonic() - started < 20
+
+
 @pytest.mark.parametrize("per_bucket", [7, 1_000_000])
 def test_draw_groups_comes_near_each_quota(spark, per_bucket):
     rng = random.Random(1)
