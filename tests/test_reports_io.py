@@ -6,11 +6,13 @@ import os
 import tempfile
 from collections import Counter
 
+import pandas as pd
 import pytest
 from conftest import rows_of, tables
+from pyspark.sql import functions as F
 
 import plain_rules as P
-from callprep import jobs
+from callprep import jobs, session
 from callprep.operators import allocation as A
 from callprep.operators import stats as St
 from callprep.plans import reports as R
@@ -154,6 +156,12 @@ def _raw_multiset(rows):
     return Counter(tuple(sorted(r.items())) for r in rows)
 
 
+def test_parser_memory_is_bounded_by_small_batches(spark):
+    session.prepare(spark)
+    batch_rows = F.pandas_udf(lambda cells: pd.Series([len(cells)] * len(cells)), "long")
+    assert spark.range(0, 5000, numPartitions=1).select(batch_rows("id").alias("n")).agg(F.max("n")).first()[0] <= 1000
+
+
 def test_csv_and_snapshot_round_trip(spark):
     folder = tables("odd")
     original = [r.asDict() for r in spark.read.parquet(f"{folder}/fc_records.parquet").collect()]
