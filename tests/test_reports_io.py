@@ -19,6 +19,7 @@ from callprep.plans import reports as R
 from callprep.plans import split as SP
 from callprep.plans import subsets as SB
 from callprep.sources import readers as IO
+from callprep.sources import writers as W
 
 SPLIT_GOLDEN = """# Split Statistics
 Total samples: 10
@@ -156,6 +157,12 @@ def _raw_multiset(rows):
     return Counter(tuple(sorted(r.items())) for r in rows)
 
 
+def test_csv_files_stay_small_enough_to_read_in_parallel(spark, tmp_path):
+    W.write_csv(spark.range(0, 120_000, numPartitions=1), str(tmp_path / "cells"))
+    assert len(list((tmp_path / "cells").glob("*.csv"))) == 3
+    assert IO.read_records(spark, str(tmp_path / "cells"), "csv").distinct().count() == 120_000
+
+
 def test_parser_memory_is_bounded_by_small_batches(spark):
     session.prepare(spark)
     batch_rows = F.pandas_udf(lambda cells: pd.Series([len(cells)] * len(cells)), "long")
