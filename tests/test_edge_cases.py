@@ -160,3 +160,14 @@ def test_long_inner_white_space_is_stripped_in_linear_time(spark):
     got = spark.range(1).select(F.length(py_strip(text))).first()[0]
     assert got == 1_000_002
     assert time.monotonic() - begun < 10
+
+
+def test_strip_takes_every_white_space_of_python_and_looks_at_the_ends_only(spark):
+    from callprep.functions.text import py_strip
+
+    spaces = "".join(c for c in map(chr, range(0x10000)) if c.isspace())
+    texts = [spaces, "", f"{spaces}a{spaces}é{spaces}", "\u200ba\u200b", *(f"{c}x {c}y{c}" for c in spaces)]
+    stripped = py_strip(F.col("text"))
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select("text", stripped.alias("got")).collect()
+    assert [r["got"] for r in got] == [r["text"].strip() for r in got] and len(got) == len(texts)
+    assert "regexp" not in str(stripped)  # a pattern would be tried at every character
