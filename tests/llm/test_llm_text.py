@@ -6,12 +6,14 @@ import hashlib
 import os
 import random
 import re
+import string
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from callprep.llm import language_id, mixing, ngram_join, packing, quality, queries, suffix_dedup
 
@@ -157,6 +159,25 @@ def test_pack_gives_every_id_back(spark, texts):
     assert all(p["ids_crc32"] == zlib.crc32(b"".join(x.to_bytes(4, "little") for x in p["ids"])) for p in pieces)
 
 
+def test_words_and_the_marks_after_them_are_encoded_apart():
+    encoder = packing.WordEncoder(queries.tokenizer_path())
+    encoder.encode(pa.array(["word word, word. word; (word) word!"]))
+    assert set(encoder.rows) == {"word", ",", ".", ";", "(word", ")", "!"}
+    # made up for the test: every mark between and after letters, accents written apart, special tokens
+    odd = [f"{a}{m}{n}{b}" for m in string.punctuation for n in ("", ".", "'", "\u0301") for a in ("It", "e", "é", "7") for b in ("", "s", "RE x", "\u00a0y")]
+    odd += ["a<|endoftext|>b,", "x<|startoftext|>", "don't, 'tis'. we'll!'s", "H\u0331, \u0130. a,\u0301b"]
+    ids, counts = encoder.encode(pa.array(odd))
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in odd]
+    assert ids.tolist() == [i for w in want for i in w] and counts.tolist() == [len(w) for w in want]
+
+
+def test_marks_stay_with_words_where_the_tokenizer_keeps_them():
+    tokenizer = Tokenizer(models.BPE())
+    assert packing.marks_after_words(tokenizer) == ""
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    assert packing.marks_after_words(tokenizer) == ""
+
+
 def test_language_of_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     langs = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").collect()}
