@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -78,6 +79,16 @@ def test_windows_are_remembered_and_forgotten(monkeypatch):
     assert aligner.align(["some words, some more words"]).to_pylist() == first[:1] and len(aligner.known) == known
 
 
+def test_remembered_windows_take_little_memory():
+    aligner = token_alignment.Aligner(*FILES)
+    aligner.align(["a start"])
+    tracemalloc.start()
+    aligner.align([" ".join(f"word{i}" for i in range(20_000))])
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert len(aligner.known) > 20_000 and held < 400 * len(aligner.known)
+
+
 def lines_left(rows, min_length=10, min_docs=2):
     """(id, kept, lines, dropped) of each row; rows without an id are one document after all others."""
     def key(line):
