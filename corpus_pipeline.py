@@ -16,6 +16,7 @@ from callprep.llm import mixing, ngram_join, packing, quality, suffix_dedup
 from callprep.llm.common import read_table, stored
 from callprep.llm.queries import END_ID, tokenizer_path
 from callprep.operators.joins import join_bounded
+from callprep.session import prepare
 
 # Passages of some fifty words.
 PASSAGE_BYTES = 250
@@ -57,6 +58,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of each group whose runs of five words agree by four fifths; null ids come last."""
+    prepare(spark)
     rows = with_keys(docs)
     groups = stored(ngram_join.near_copies(rows, size=5, percent=80).join(rows.select("doc_id", "own_id"), "doc_id"))
     first = F.min(F.struct(F.isnull("own_id").alias("unnamed"), "own_id", "doc_id")).alias("first")
@@ -66,6 +68,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that others, or they themselves, repeat; none without a word is left."""
+    prepare(spark)
     cut = suffix_dedup.remove_repeats(with_keys(docs), PASSAGE_BYTES, whole_characters=True).withColumn("text", F.decode("kept", "UTF-8"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -86,6 +89,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token sequences of lengths that are powers of two."""
+    prepare(spark)
     return packing.pack(docs, tokenizer_path(), END_ID)
 
 

@@ -37,3 +37,13 @@ def test_repeated_and_null_ids_lose_no_document(spark):
             assert sorted(((r["doc_id"], texts.index(r["text"])) for r in docs.collect()), key=lambda x: x[1]) == want, name
         else:
             assert docs.count() == len(ids)
+
+
+def test_stages_send_texts_to_python_in_small_batches(spark):
+    docs = spark.createDataFrame([(1, "some words", "en", "web")], "doc_id long, text string, lang string, source string")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    for name, stage in corpus_pipeline.STAGES:
+        if name in ("near_copies", "repeated_passages", "packing"):
+            spark.conf.set(setting, "10000")
+            stage(spark, docs, "")
+            assert int(spark.conf.get(setting)) <= 1000, name
