@@ -8,9 +8,10 @@ import pytest
 
 import plain_rules as P
 from callprep import session
+from callprep.functions import json_repair as J
 from callprep.functions.json_repair import repair_json
 from callprep.operators.labels import with_label
-from callprep.plans.normalize import normalize_records, serialize_records
+from callprep.plans.normalize import normalize_all, normalize_records, normalize_rejects, serialize_records
 from pyspark.sql import functions as F
 
 # made-up cells covering the spellings the rules must tell apart
@@ -171,3 +172,24 @@ def test_strip_takes_every_white_space_of_python_and_looks_at_the_ends_only(spar
     got = spark.createDataFrame([(t,) for t in texts], "text string").select("text", stripped.alias("got")).collect()
     assert [r["got"] for r in got] == [r["text"].strip() for r in got] and len(got) == len(texts)
     assert "regexp" not in str(stripped)  # a pattern would be tried at every character
+
+
+def test_filtering_normalized_records_does_not_repeat_the_extraction(spark):
+    session.prepare(spark)
+    raw = spark.createDataFrame([], "record_id long, query string, tools string, answers string, calls string, tool_name string, arguments string")
+    plans = [str(df._jdf.queryExecution().optimizedPlan()) for df in (normalize_all(raw), normalize_records(raw), normalize_rejects(raw))]
+    parses = [plan.count("from_json") for plan in plans]
+    assert parses[0] and parses == parses[:1] * 3
+
+
+def test_plain_python_literals_are_read_without_a_syntax_tree(monkeypatch):
+    plain = [text for text, want in REPAIR_CASES if want and "'" in text] + [
+        "[{'name': 'say \"hi\"', \"it's\": [True, False, None, -1.50, 1e400]}]", "{'True': 'None, [', 'é': ''}"]
+    read = {text: J._write(J._parse_syntax(text)) for text in plain}
+    assert {text: J._write(J._parse_python(text)) for text in plain} == read
+    monkeypatch.setattr(J, "_parse_syntax", None)
+    for text in plain[-2:]:
+        assert J._write(J._parse_python(text)) == read[text]
+    for text in ("[true, 'a']", "['a' 'b']", "'''a'''", "[NaN, 'a']", "['a\\n']", f"{'[' * 200}'a'{']' * 200}"):
+        with pytest.raises(TypeError):  # not that plain
+            J._parse_python(text)
