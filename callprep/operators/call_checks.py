@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.pandas.types import to_arrow_type
 
 NOT_OFFERED, UNKNOWN, MISSING, TYPE = "not_offered", "unknown", "missing", "type"
 
@@ -61,11 +62,11 @@ def broken_rules(tools: str, call: dict) -> list[tuple[str, str]]:
 VIOLATIONS = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in ("tool", "path", "rule")]))
 
 
-@pandas_udf(VIOLATIONS)
-def _violations(tools: pd.Series, gold_calls: pd.Series) -> pd.Series:
-    calls = gold_calls.map(_load)
-    return pd.Series([[{"tool": call["name"] if isinstance(call["name"], str) else None, "path": path, "rule": rule} for path, rule in broken_rules(offered, call)]
-                      for offered, call in zip(tools, calls)], dtype=object)
+@arrow_udf(VIOLATIONS)
+def _violations(tools: pa.Array, gold_calls: pa.Array) -> pa.Array:
+    calls = map(_load, gold_calls.to_pylist())
+    return pa.array([[{"tool": call["name"] if isinstance(call["name"], str) else None, "path": path, "rule": rule} for path, rule in broken_rules(offered, call)]
+                     for offered, call in zip(tools.to_pylist(), calls)], to_arrow_type(VIOLATIONS))
 
 
 def call_violations(tools: Column, gold_call: Column) -> Column:
